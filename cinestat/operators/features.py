@@ -141,3 +141,84 @@ def fit_features(train: DataFrame, movies: DataFrame, share=GENRE_SHARE) -> Feat
         .select(*MOVIE_SIDE_COLUMNS)
     )
     return FeatureModel(movie_side=movie_side, user_side=users, genre_lookup=genre_lookup)
+
+
+# ---------------------------------------------------------------------------
+# Feature vectors
+
+
+def complete_feature_rows(df: DataFrame, features=FEATURES) -> DataFrame:
+    cond = None
+    for f in features:
+        cond = F.col(f).isNotNull() if cond is None else cond & F.col(f).isNotNull()
+    return df.where(cond)
+
+
+def feature_moments(train: DataFrame, features=FEATURES) -> DataFrame:
+    """feature, position, n, mean, sd (sample) over complete train rows,
+    in one aggregation."""
+    rows = complete_feature_rows(train, features)
+    aggs = [
+        F.struct(
+            F.lit(f).alias("feature"),
+            F.lit(i + 1).alias("position"),
+            F.count(F.lit(1)).alias("n"),
+            F.avg(F.col(f).cast("double")).alias("mean"),
+            F.stddev_samp(F.col(f).cast("double")).alias("sd"),
+        ).alias(f"m{i}")
+        for i, f in enumerate(features)
+    ]
+    wide = rows.agg(*aggs)
+    out = wide.select(F.explode(F.array(*[F.col(f"m{i}") for i in range(len(features))])).alias("m"))
+    return out.select(
+        F.col("m.feature").alias("feature"),
+        F.col("m.position").cast("int").alias("position"),
+        F.col("m.n").cast("bigint").alias("n"),
+        F.col("m.mean").alias("mean"),
+        F.col("m.sd").alias("sd"),
+    )
+
+
+def moments_lookup(moments: DataFrame) -> list[tuple[str, float, float]]:
+    """(feature, mean, sd) in position order; at most one row per feature."""
+    rows = sorted(moments.collect(), key=lambda r: r["position"])
+    return [(r["feature"], r["mean"], r["sd"]) for r in rows]
+
+
+def standardized_array(lookup) -> "F.Column":
+    """Array of z-scores; a feature with zero (or undefined) train deviation
+    becomes 0, never NaN."""
+    parts = []
+    for name, mean, sd in lookup:
+        x = F.col(name).cast("double")
+        if sd is None or not sd > 0:
+            parts.append(F.when(x.isNotNull(), F.lit(0.0)))
+        else:
+            parts.append((x - F.lit(float(mean))) / F.lit(float(sd)))
+    return F.array(*parts)
+
+
+def standardize(df: DataFrame, lookup, features=FEATURES) -> DataFrame:
+    """event_id, split, rating, features (z-scores) of complete rows."""
+    rows = complete_feature_rows(df, features)
+    return rows.select("event_id", "split", "rating", standardized_array(lookup).alias("features"))
+
+
+def assemble(df: DataFrame, features=FEATURES) -> DataFrame:
+    """event_id, split, label, features (the raw values as doubles) of
+    complete rows."""
+    rows = complete_feature_rows(df, features)
+    return rows.select(
+        "event_id",
+        "split",
+        F.col("rating").alias("label"),
+        F.array(*[F.col(f).cast("double") for f in features]).alias("features"),
+    )
+
+
+def incomplete_count(df: DataFrame, features=FEATURES) -> DataFrame:
+    """split, left_out: rows dropped from the vectors for a NULL feature."""
+    cond = None
+    for f in features:
+        cond = F.col(f).isNull() if cond is None else cond | F.col(f).isNull()
+    return df.groupBy("split").agg(F.count(F.when(cond, 1)).alias("left_out"))

@@ -139,3 +139,78 @@ def interval_by_title_words(spark: SparkSession, folder: str) -> DataFrame:
 def interval_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent genre strings (n >= 0.25 % of ratings) ranked by mean."""
     return stats.genre_interval(load_valid(spark, folder), load_movies(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# All interval tables in one job
+
+_MEAN_ORDER = ("release_year", "rate_month", "rate_day", "rate_wday", "rate_hour", "genres", "title_words")
+
+
+def exploration_tables(valid: DataFrame, movies: DataFrame, exclude_years=EXCLUDED_RATING_YEARS) -> DataFrame:
+    """dimension, value, n, mean, se, lower, upper, position for every
+    exploratory dimension.
+
+    Two aggregations carry all eight tables: ratings per (UTC day, hour),
+    at most 24 rows per calendar day, rolled up into the five calendar
+    dimensions; and ratings per movie, rolled up by release year, title
+    length and genre string.  Both read the same de-duplicated ratings, so
+    Spark reuses that exchange.
+    """
+    from cinestat.functions.calendar import epoch_day, utc_hour
+
+    slots = stats.sums_by(
+        valid.select(epoch_day(F.col("ts")).alias("day"), utc_hour(F.col("ts")).alias("rate_hour"), "rating"),
+        ["day", "rate_hour"],
+    )
+    date = F.date_from_unix_date(F.col("day"))
+    slots = slots.select(
+        F.year(date).alias("rate_year"),
+        F.month(date).alias("rate_month"),
+        F.dayofmonth(date).alias("rate_day"),
+        (F.pmod(F.col("day") + 4, F.lit(7)) + 1).cast("int").alias("rate_wday"),
+        "rate_hour",
+        "n",
+        "total",
+        "total_sq",
+    )
+    if exclude_years:
+        year_slots = slots.where(~F.col("rate_year").isin(list(exclude_years)))
+    else:
+        year_slots = slots
+    per_movie = stats.attribute_sums(valid, movies)
+    tables_ = {
+        "release_year": stats.rollup_sums(per_movie.where(F.col("release_year").isNotNull()), "release_year"),
+        "rate_year": stats.rollup_sums(year_slots, "rate_year"),
+        "rate_month": stats.rollup_sums(slots, "rate_month"),
+        "rate_day": stats.rollup_sums(slots, "rate_day"),
+        "rate_wday": stats.rollup_sums(slots, "rate_wday"),
+        "rate_hour": stats.rollup_sums(slots, "rate_hour"),
+        "title_words": stats.rollup_sums(per_movie.where(F.col("title_words").isNotNull()), "title_words"),
+    }
+    out = None
+    for dim, rolled in tables_.items():
+        t = stats.with_interval(stats.sums_to_moments(rolled, dim))
+        order = ("mean", dim) if dim in _MEAN_ORDER else (dim,)
+        t = stats.with_position(t, *order)
+        t = t.select(
+            F.lit(dim).alias("dimension"),
+            F.col(dim).cast("string").alias("value"),
+            "n", "mean", "se", "lower", "upper", "position",
+        )
+        out = t if out is None else out.unionByName(t)
+    genres = stats.genre_interval(valid, movies).select(
+        F.lit("genres").alias("dimension"), F.col("genres").alias("value"),
+        "n", "mean", "se", "lower", "upper", "position",
+    )
+    return out.unionByName(genres)
+
+
+def exploration_tables_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every interval table in one job, written together as one table."""
+    from cinestat.session import new_run_dir
+    from cinestat.sources.artifacts import load_table, save_table
+
+    path = f"{new_run_dir(spark, 'exploration')}/intervals"
+    save_table(exploration_tables(load_valid(spark, folder), load_movies(spark, folder)), path)
+    return load_table(spark, path)

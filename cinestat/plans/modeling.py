@@ -180,3 +180,61 @@ def rating_density(spark: SparkSession, folder: str) -> DataFrame:
 
     valid = load_valid(spark, folder)
     return density_grid(spark, value_histogram(valid.select(round_half_star(F.col("rating")).alias("v")), "v"))
+
+
+# ---------------------------------------------------------------------------
+# Feature tables, moments and vectors
+
+
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return model_run(spark, folder).table(spark, "features")
+
+
+def feature_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Train mean and sample deviation of each feature over complete rows."""
+    from cinestat.operators.features import feature_moments as moments
+
+    return moments(_features(spark, folder).where(F.col("split") == "train"))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-scores of the 17 features of both splits, with train moments."""
+    from cinestat.operators import features as fx
+
+    feats = _features(spark, folder)
+    lookup = fx.moments_lookup(fx.feature_moments(feats.where(F.col("split") == "train")))
+    return fx.standardize(feats, lookup)
+
+
+def assemble_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 17 features of each complete rating as one ordered array; the
+    count of rows left out for a NULL feature is written beside it."""
+    from cinestat.operators import features as fx
+    from cinestat.sources.artifacts import save_table
+
+    run = model_run(spark, folder)
+    feats = _features(spark, folder)
+    save_table(fx.incomplete_count(feats), run.path("vectors_left_out"))
+    return fx.assemble(feats)
+
+
+def feature_table_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of the train feature table: min, quartiles, mean, max, nulls."""
+    from cinestat.operators.summary import column_summary
+
+    train = _features(spark, folder).where(F.col("split") == "train")
+    return column_summary(train, ["rating", *FEATURES])
+
+
+def rating_log_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact per-column summary of the rating log as stored."""
+    from cinestat.operators.summary import column_summary
+
+    return column_summary(tables.ratings_log(spark, folder), ["user_id", "movie_id", "rating", "ts"])
+
+
+def rating_log_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with sketch quartiles (rank error at most 0.0001 n)."""
+    from cinestat.operators.summary import column_summary
+
+    return column_summary(tables.ratings_log(spark, folder), ["user_id", "movie_id", "rating", "ts"], exact=False)

@@ -1,0 +1,51 @@
+"""Lines of a named member inside many zip archives, read in parallel.
+
+Spark's ``binaryFile`` source lists the archives and packs them into tasks
+by size; each task opens its archives with :mod:`zipfile` inside
+``mapInPandas`` and emits the member's lines with their 1-based numbers.
+An archive is the unit of parallelism (the source reads each file whole,
+up to 2 GB), and lines leave the task in bounded chunks.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+ARCHIVE_LINES_DDL = "archive string, member string, line_no bigint, line string"
+CHUNK_LINES = 50_000
+
+
+def _member_lines(member: str):
+    def read(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    names = [n for n in zf.namelist() if n == member or n.endswith("/" + member)]
+                    for name in names:
+                        text = zf.read(name).decode("utf-8")
+                        lines = text.split("\n")
+                        if lines and lines[-1] == "":
+                            lines.pop()
+                        for start in range(0, len(lines), CHUNK_LINES):
+                            chunk = lines[start : start + CHUNK_LINES]
+                            yield pd.DataFrame(
+                                {
+                                    "archive": path,
+                                    "member": name,
+                                    "line_no": range(start + 1, start + 1 + len(chunk)),
+                                    "line": chunk,
+                                }
+                            )
+
+    return read
+
+
+def scan_archive_lines(spark: SparkSession, pattern: str, member: str) -> DataFrame:
+    """archive, member, line_no, line for every line of ``member`` in the
+    zip archives matching ``pattern`` (a path or glob)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(pattern)
+    return files.select("path", "content").mapInPandas(_member_lines(member), ARCHIVE_LINES_DDL)
