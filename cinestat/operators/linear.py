@@ -2,11 +2,11 @@
 coefficient and fit tables.
 
 Spark computes, over the complete rows, the column means and the centred
-cross-product matrix C of the features and the label in two aggregations
-(one pass for the means, one for the centred products, so large-valued
-columns such as years lose no precision).  Every candidate model is then a
-small solve on C: beta = C[S,S]^-1 C[S,y] and RSS = C[y,y] - beta . C[S,y].
-Forward selection over 17 features therefore scans the data twice instead
+cross-product matrix C of the features and the label in one pass (each task
+summarises its rows, the summaries merge exactly, so large-valued columns
+such as years lose no precision).  Every candidate model is then a small
+solve on C: beta = C[S,S]^-1 C[S,y] and RSS = C[y,y] - beta . C[S,y].
+Forward selection over 17 features therefore scans the data once instead
 of fitting up to 105 models on all rows.
 """
 
@@ -17,12 +17,16 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.numeric import clip
 from cinestat.schema import STAR_MAX, STAR_MIN
 
+_PARTIAL_DDL = "n bigint, mean array<double>, m2 array<double>"
+_PARTIAL_SCHEMA = pa.schema([("n", pa.int64()), ("mean", pa.list_(pa.float64())), ("m2", pa.list_(pa.float64()))])
+
 # A candidate whose variance left after regressing it on the model's terms
 # is below this share of its own variance adds no rank and is skipped.
 RANK_TOLERANCE = 1e-10
@@ -48,27 +52,84 @@ def complete_rows(df: DataFrame, columns) -> DataFrame:
     return df.where(cond)
 
 
+def _partition_moments(cols):
+    """Per task: count, mean vector and centred cross products of its
+    complete rows, accumulated batch by batch with Chan's update."""
+
+    def run(batches):
+        p = len(cols)
+        n, mean, m2 = 0, np.zeros(p), np.zeros((p, p))
+        for batch in batches:
+            x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(p)]).astype(float)
+            if x.shape[0] == 0:
+                continue
+            nb = x.shape[0]
+            mb = x.mean(axis=0)
+            xc = x - mb
+            m2b = xc.T @ xc
+            n, mean, m2 = _merge(n, mean, m2, nb, mb, m2b)
+        yield pa.RecordBatch.from_pydict(
+            {"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]},
+            schema=_PARTIAL_SCHEMA,
+        )
+
+    return run
+
+
+def _merge(na, ma, m2a, nb, mb, m2b):
+    """Combine two (count, mean, centred cross products) summaries."""
+    if na == 0:
+        return nb, mb, m2b
+    if nb == 0:
+        return na, ma, m2a
+    n = na + nb
+    delta = mb - ma
+    mean = ma + delta * (nb / n)
+    m2 = m2a + m2b + np.outer(delta, delta) * (na * nb / n)
+    return n, mean, m2
+
+
+def _merge_frame(p):
+    def run(pdf):
+        n, mean, m2 = 0, np.zeros(p), np.zeros((p, p))
+        for nb, mb, m2b in zip(pdf["n"], pdf["mean"], pdf["m2"]):
+            n, mean, m2 = _merge(n, mean, m2, int(nb), np.asarray(mb, float), np.asarray(m2b, float).reshape(p, p))
+        import pandas as pd
+
+        return pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+
+    return run
+
+
+# Partial summaries are merged in Spark down to at most this many rows
+# before they reach the driver.
+MERGE_FANOUT = 64
+
+
 def compute_moments(df: DataFrame, features, label: str = "rating") -> Moments:
-    """Means and centred cross products over rows with every column set."""
+    """Means and centred cross products over rows with every column set.
+
+    One pass: each task summarises its rows with NumPy (count, mean and
+    centred cross products, merged batch by batch), the per-task summaries
+    are merged in Spark in groups, and at most ``MERGE_FANOUT`` small
+    summaries reach the driver.  The merge is exact up to rounding and,
+    unlike raw sums of products, keeps full precision for large-valued
+    columns such as years.
+    """
     cols = list(features) + [label]
-    rows = complete_rows(df, cols).select(*[F.col(c).cast("double").alias(c) for c in cols])
-    first = rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).first()
-    n = int(first["n"])
-    means = np.array([first[c] if first[c] is not None else 0.0 for c in cols], dtype=float)
     p = len(cols)
-    centred = [F.col(c) - F.lit(float(means[i])) for i, c in enumerate(cols)]
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(centred[i] * centred[j]).alias(f"c_{i}_{j}"))
-    second = rows.agg(*aggs).first() if n > 0 else None
-    cross = np.zeros((p, p))
-    if second is not None:
-        for i in range(p):
-            for j in range(i, p):
-                v = second[f"c_{i}_{j}"] or 0.0
-                cross[i, j] = cross[j, i] = v
-    return Moments(columns=cols, n=n, means=means, cross=cross)
+    rows = complete_rows(df, cols).select(*[F.col(c).cast("double").alias(c) for c in cols])
+    partials = rows.mapInArrow(_partition_moments(cols), _PARTIAL_DDL)
+    merged = (
+        partials.withColumn("g", F.pmod(F.spark_partition_id(), F.lit(MERGE_FANOUT)))
+        .groupBy("g")
+        .applyInPandas(_merge_frame(p), _PARTIAL_DDL)
+        .collect()
+    )
+    n, mean, m2 = 0, np.zeros(p), np.zeros((p, p))
+    for r in merged:
+        n, mean, m2 = _merge(n, mean, m2, int(r["n"]), np.asarray(r["mean"], float), np.asarray(r["m2"], float).reshape(p, p))
+    return Moments(columns=cols, n=int(n), means=mean, cross=m2)
 
 
 @dataclass

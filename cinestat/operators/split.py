@@ -33,7 +33,9 @@ from cinestat.schema import HOLDOUT_SHARE, SPLIT_SEED, as_fraction
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 KEY_HEX_DIGITS = 32
 MAX_BUCKET_DIGITS = 4  # 16**4 = 65,536 buckets per level and bin
-TARGET_ROWS_PER_BUCKET = 16
+# A small remainder gets about 16 buckets per row, so the next level
+# settles it; a large one is split in two levels of equal width.
+SMALL_REMAINDER = 4096
 # Beyond this many distinct label values the quantiles are computed by
 # Spark's exact percentile aggregate instead of from a value histogram.
 MAX_HISTOGRAM_VALUES = 100_000
@@ -61,20 +63,36 @@ def _quantile_from_histogram(values: list[tuple[float, int]], prob: float) -> fl
     return a + frac * (b - a)
 
 
-def strata_edges(df: DataFrame, label: str = "rating") -> list[float]:
-    """Distinct quantile edges of the label, ascending."""
+def label_histogram(df: DataFrame, label: str = "rating"):
+    """Sorted (value, count) of the label, or None when it has more than
+    ``MAX_HISTOGRAM_VALUES`` distinct values."""
     hist = df.groupBy(label).count().limit(MAX_HISTOGRAM_VALUES + 1).collect()
     if len(hist) > MAX_HISTOGRAM_VALUES:
+        return None
+    return sorted((r[label], r["count"]) for r in hist if r[label] is not None)
+
+
+def strata_edges(df: DataFrame, label: str = "rating", hist=None) -> list[float]:
+    """Distinct quantile edges of the label, ascending."""
+    hist = label_histogram(df, label) if hist is None else hist
+    if hist is None:
         row = df.agg(F.percentile(label, list(QUANTILE_PROBS)).alias("q")).first()
         qs = list(row["q"])
     else:
-        values = sorted((r[label], r["count"]) for r in hist if r[label] is not None)
-        if not values:
+        if not hist:
             return []
-        qs = [_quantile_from_histogram(values, p) for p in QUANTILE_PROBS]
+        qs = [_quantile_from_histogram(hist, p) for p in QUANTILE_PROBS]
     return sorted(set(qs))
 
 
+def bin_of(value: float, edges: list[float]) -> int:
+    """The bin of one value, as ``bin_column`` computes it."""
+    for i, e in enumerate(edges[1:-1], start=1):
+        if value <= e:
+            return i
+    return max(len(edges) - 1, 1)
+
+
 def bin_column(label: str, edges: list[float]) -> Column:
     """Right-closed bin number from 1; the first bin includes the minimum."""
     c = F.col(label)
@@ -102,6 +120,13 @@ def draw_key(seed: int, id_col: str = "event_id") -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
+def _bucket_digits(remaining: int) -> int:
+    digits = math.log(max(remaining, 2), 16)
+    if remaining <= SMALL_REMAINDER:
+        return math.ceil(digits) + 1
+    return math.ceil(digits / 2)
+
+
 @dataclass
 class _BinState:
     need: int
@@ -128,7 +153,7 @@ def select_smallest(df: DataFrame, bin_col: str, key_col: str, id_col: str, size
         filt, bucket = None, None
         for b, s in active.items():
             left = KEY_HEX_DIGITS - len(s.prefix)
-            w = max(1, min(MAX_BUCKET_DIGITS, left, math.ceil(math.log(max(s.remaining / TARGET_ROWS_PER_BUCKET, 2), 16))))
+            w = max(1, min(MAX_BUCKET_DIGITS, left, _bucket_digits(s.remaining)))
             widths[b] = w
             cond = (bin_ == b) & key.startswith(s.prefix) if s.prefix else (bin_ == b)
             piece = F.substring(key, len(s.prefix) + 1, w)
@@ -188,9 +213,16 @@ def stratified_draw(df: DataFrame, label: str = "rating", share=HOLDOUT_SHARE, s
     """
     share = as_fraction(share)
     spark = df.sparkSession
-    edges = strata_edges(df, label)
+    hist = label_histogram(df, label)
+    edges = strata_edges(df, label, hist)
     keyed = df.withColumn("bin", bin_column(label, edges)).withColumn("draw_key", draw_key(seed, id_col))
-    sizes = {r["bin"]: r["count"] for r in keyed.groupBy("bin").count().collect()}
+    if hist is None:
+        sizes = {r["bin"]: r["count"] for r in keyed.groupBy("bin").count().collect()}
+    else:
+        sizes = {}
+        for value, count in hist:
+            b = bin_of(value, edges)
+            sizes[b] = sizes.get(b, 0) + count
     quotas = {b: quota(n, share) for b, n in sizes.items()}
     drawn = select_smallest(keyed, "bin", "draw_key", id_col, sizes, quotas)
     rows = keyed.withColumn("drawn", drawn).drop("draw_key")
