@@ -214,3 +214,21 @@ def exploration_tables_run(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'exploration')}/intervals"
     save_table(exploration_tables(load_valid(spark, folder), load_movies(spark, folder)), path)
     return load_table(spark, path)
+
+
+# ---------------------------------------------------------------------------
+# Smoothed trends
+
+
+def movie_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed movie mean rating against movie rating count, with a band."""
+    from cinestat.operators.smooth import trend
+
+    return trend(spark, stats.popularity(load_valid(spark, folder), "movie_id"))
+
+
+def user_activity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed user mean rating against user rating count, with a band."""
+    from cinestat.operators.smooth import trend
+
+    return trend(spark, stats.popularity(load_valid(spark, folder), "user_id"))
