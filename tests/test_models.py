@@ -177,8 +177,10 @@ def test_trend_equals_in_memory_fit(spark, sf_mid):
 
 
 def test_network_gradient_matches_finite_differences():
-    net = neural.Network.glorot((5, 4, 3, 1), seed=3)
     rng = np.random.default_rng(0)
+    sizes = (5, 4, 3, 1)
+    # Random weights and biases keep every unit away from the ReLU kink.
+    net = neural.Network(sizes, rng.normal(size=neural.Network.n_params(sizes)))
     x, y = rng.normal(size=(9, 5)), rng.normal(size=9)
     _, grad = neural.loss_and_gradient(net, net.params, x, y)
     eps = 1e-6
