@@ -6,6 +6,8 @@ with range partitioning, which splits a hot user across several tasks;
 each row's position comes from ``monotonically_increasing_id`` (increasing
 in sort order), and a small table of (user, partition) counts supplies the
 offset of each partition within its user.  Ranks are exact and gap-free.
+The stamped rows are checkpointed to the session's checkpoint folder before
+they are used twice.
 """
 
 from __future__ import annotations
@@ -20,8 +22,13 @@ def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "ran
     """Add ``name`` = 1.. within each ``group`` value following ``order``
     (which must break all ties)."""
     ordered = df.orderBy(F.col(group), *order)
-    pos = ordered.withColumn("_pos", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_pos"), _POSITION_BITS)
+    # The stamped rows are read twice (partition spans and the join back);
+    # checkpointing fixes their positions once, whatever a re-execution or
+    # a different partition coalescing would do.
+    pos = (
+        ordered.withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_pos"), _POSITION_BITS))
+        .checkpoint(eager=True)
     )
     spans = pos.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
