@@ -176,7 +176,9 @@ def test_trend_equals_in_memory_fit(spark, sf_mid):
     assert len(table) == 80 and all(r["lower"] <= r["fit"] <= r["upper"] for r in table)
 
 
-def test_network_gradient_matches_finite_differences():
+def test_network_gradient_matches_finite_differences(monkeypatch):
+    # Finite differences need double precision.
+    monkeypatch.setattr(neural, "COMPUTE_DTYPE", np.float64)
     rng = np.random.default_rng(0)
     sizes = (5, 4, 3, 1)
     # Random weights and biases keep every unit away from the ReLU kink.
