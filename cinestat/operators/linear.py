@@ -358,10 +358,10 @@ def fit_statistics(scored_train: DataFrame, fit: LinearFit) -> DataFrame:
 
     ``scored_train`` holds the model's train rows with a ``raw`` column;
     the quartiles are exact (linear interpolation)."""
-    resid = F.col("rating") - F.col("raw")
-    q = F.percentile(resid, [0.0, 0.25, 0.5, 0.75, 1.0])
-    row = complete_rows(scored_train, fit.terms).agg(q.alias("q")).first()
-    qs = list(row["q"]) if row["q"] is not None else [None] * 5
+    from cinestat.operators.quantiles import exact_quantiles
+
+    resid = complete_rows(scored_train, fit.terms).select((F.col("rating") - F.col("raw")).alias("resid"))
+    qs = exact_quantiles(resid, ["resid"], [0.0, 0.25, 0.5, 0.75, 1.0])["resid"]
     df_ = fit.df
     r2 = 1.0 - fit.rss / fit.tss if fit.tss > 0 else float("nan")
     adj = 1.0 - (1.0 - r2) * (fit.n - 1) / df_ if df_ > 0 else float("nan")

@@ -36,8 +36,8 @@ MAX_BUCKET_DIGITS = 4  # 16**4 = 65,536 buckets per level and bin
 # A small remainder gets about 16 buckets per row, so the next level
 # settles it; a large one is split in two levels of equal width.
 SMALL_REMAINDER = 4096
-# Beyond this many distinct label values the quantiles are computed by
-# Spark's exact percentile aggregate instead of from a value histogram.
+# Beyond this many distinct label values the quantiles are found by the
+# distributed exact search instead of from a value histogram.
 MAX_HISTOGRAM_VALUES = 100_000
 
 
@@ -76,8 +76,9 @@ def strata_edges(df: DataFrame, label: str = "rating", hist=None) -> list[float]
     """Distinct quantile edges of the label, ascending."""
     hist = label_histogram(df, label) if hist is None else hist
     if hist is None:
-        row = df.agg(F.percentile(label, list(QUANTILE_PROBS)).alias("q")).first()
-        qs = list(row["q"])
+        from cinestat.operators.quantiles import exact_quantiles
+
+        qs = exact_quantiles(df, [label], list(QUANTILE_PROBS))[label]
     else:
         if not hist:
             return []

@@ -1,10 +1,10 @@
 """Per-column summaries: minimum, quartiles, mean, maximum and NULL count,
 as one aggregation over the table turned into one row per column.
 
-The exact form uses linear interpolation between order statistics
-(``percentile``), whose final step holds a column's values in memory; the
-approximate form uses ``percentile_approx``, a mergeable sketch with a rank
-error of at most n / accuracy, for tables too large for that.
+The exact form uses linear interpolation between order statistics found by
+a distributed bracket search (see ``quantiles``); the approximate form uses
+``percentile_approx`` alone, a mergeable sketch with a rank error of at
+most n / accuracy, in a single pass.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinestat.operators.quantiles import exact_quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 # Rank error of the approximate quartiles is at most n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10_000
@@ -21,10 +23,15 @@ SUMMARY_DDL = "column string, min double, q1 double, median double, q3 double, m
 
 def column_summary(df: DataFrame, columns, exact: bool = True, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One row per column with min, q1, median, q3, mean, max and nulls."""
+    exact_q = exact_quantiles(df, columns, QUARTILES) if exact else None
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        q = F.percentile(x, QUARTILES) if exact else F.percentile_approx(x, QUARTILES, accuracy)
+        if exact:
+            qs = exact_q[c]
+            q = F.array(*[F.lit(v).cast("double") for v in qs]) if qs[0] is not None else F.lit(None).cast("array<double>")
+        else:
+            q = F.percentile_approx(x, QUARTILES, accuracy)
         aggs.append(
             F.struct(
                 F.lit(c).alias("column"),

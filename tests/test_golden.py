@@ -224,3 +224,21 @@ def test_strata_edges_and_quota():
     assert split.bin_of(1.75, [1.0, 1.75, 2.5, 3.25, 4.0]) == 1
     assert split.bin_of(4.0, [1.0, 1.75, 2.5, 3.25, 4.0]) == 4
     assert split.bin_of(3.0, [3.0]) == 1
+
+
+def test_exact_quantiles_against_numpy(spark):
+    from cinestat.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    # Made-up values: heavy ties, a continuous column and NULLs.
+    ties = rng.integers(0, 7, size=30000).astype(float)
+    cont = rng.standard_cauchy(size=30000)
+    rows = [(float(a), float(b) if i % 13 else None) for i, (a, b) in enumerate(zip(ties, cont))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = exact_quantiles(df, ["a", "b"], probs, accuracy=100, max_collect=50)
+    b = np.array([r[1] for r in rows if r[1] is not None])
+    assert got["a"] == pytest.approx(list(np.quantile(ties, probs)), rel=1e-12)
+    assert got["b"] == pytest.approx(list(np.quantile(b, probs)), rel=1e-12)
+    empty = exact_quantiles(df.where("a < 0"), ["a"], probs)
+    assert empty["a"] == [None] * len(probs)
