@@ -25,14 +25,21 @@ LATE_AFTER_SECONDS = 3600
 
 
 def is_valid_rating() -> Column:
+    """True for a valid record; NULL or False otherwise, so as a filter it
+    keeps exactly the valid rows and every part reaches the Parquet scan."""
     return (
         F.col("user_id").isNotNull()
         & F.col("movie_id").isNotNull()
         & F.col("ts").isNotNull()
-        & F.coalesce(is_star(F.col("rating")), F.lit(False))
+        & is_star(F.col("rating"))
     )
 
 
+def is_invalid_rating() -> Column:
+    """Exact complement of ``is_valid_rating`` (a NULL rating is invalid)."""
+    return ~F.coalesce(is_valid_rating(), F.lit(False))
+
+
 def invalid_reason() -> Column:
     return (
         F.when(F.col("user_id").isNull(), "null_user")
@@ -51,7 +58,7 @@ def valid_ratings(log: DataFrame) -> DataFrame:
 def invalid_events(log: DataFrame) -> DataFrame:
     """One row per invalid event_id with the first reason it fails."""
     return (
-        log.where(~is_valid_rating())
+        log.where(is_invalid_rating())
         .dropDuplicates(["event_id"])
         .select(*LOG_COLUMNS, invalid_reason().alias("reason"))
     )

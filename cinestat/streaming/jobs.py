@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.numeric import sd_from_sums
-from cinestat.operators.clean import LOG_COLUMNS, invalid_reason, is_valid_rating
+from cinestat.operators.clean import LOG_COLUMNS, invalid_reason, is_invalid_rating, is_valid_rating
 from cinestat.schema import RATINGS_LOG, SENTINEL
 
 # Number of hash buckets of the state tables; a batch rewrites only the
@@ -67,7 +67,7 @@ def ingest_stream(stream: DataFrame, table: str, quarantine: str, checkpoint: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(is_valid_rating()).select(*LOG_COLUMNS)
-        invalid = batch.where(~is_valid_rating()).select(*LOG_COLUMNS, invalid_reason().alias("reason"))
+        invalid = batch.where(is_invalid_rating()).select(*LOG_COLUMNS, invalid_reason().alias("reason"))
         _write_batch_partition(valid, batch_id, table)
         _write_batch_partition(invalid, batch_id, quarantine)
 
