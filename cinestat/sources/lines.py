@@ -112,3 +112,28 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
         f2.alias("title"),
         f3.alias("genres"),
     )
+
+
+def read_text_lines(spark, pattern: str) -> DataFrame:
+    """file_name, line_no (1-based), line for every line of the text files
+    matching ``pattern``, e.g. ``ratings.dat`` exports.
+
+    Each file is read whole (the unit of parallelism is the file) and split
+    on newlines, so line numbers are exact; a trailing newline adds no empty
+    last line, and carriage returns stay in the line for the parsers.
+    """
+    files = spark.read.text(pattern, wholetext=True).select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
+        F.regexp_replace(F.col("value"), "\n\\z", "").alias("value"),
+    )
+    return files.where(F.col("value") != "").select(
+        "file_name",
+        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
+    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add a ``line_id`` unique per (file_name, line_no), stable across runs."""
+    return lines.select(
+        F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "line"
+    )

@@ -107,3 +107,22 @@ def test_ingest_rerun_adds_nothing(spark, tmp_path, data_root):
     n1 = ingest.ingest_rating_lines(lines, path, q).count()
     n2 = ingest.ingest_rating_lines(lines.where(F.col("line_no") > 0), path, q).count()
     assert n1 == n2
+
+
+def test_raw_text_files_parse_like_the_table(spark, tmp_path):
+    from cinestat.sources.lines import parse_rating_lines, read_text_lines, with_line_ids
+
+    # Made-up export files with a header, a CR line ending and a blank line.
+    (tmp_path / "a.dat").write_text("userId::movieId::rating::timestamp\n7::42::3.5::1000000000\r\n\n8::1::4::5\n")
+    (tmp_path / "b.dat").write_text("9::2::five::7")
+    lines = read_text_lines(spark, str(tmp_path / "*.dat"))
+    got = sorted(tuple(r) for r in lines.collect())
+    assert got == [
+        ("a.dat", 1, "userId::movieId::rating::timestamp"),
+        ("a.dat", 2, "7::42::3.5::1000000000\r"),
+        ("a.dat", 3, ""),
+        ("a.dat", 4, "8::1::4::5"),
+        ("b.dat", 1, "9::2::five::7"),
+    ]
+    parsed = {(r["file_name"], r["line_no"]): r["reason"] for r in parse_rating_lines(with_line_ids(lines)).collect()}
+    assert parsed == {("a.dat", 1): "bad_id", ("a.dat", 2): None, ("a.dat", 3): "blank", ("a.dat", 4): None, ("b.dat", 1): "bad_rating"}
