@@ -178,8 +178,13 @@ def genre_stats(valid: DataFrame, movies: DataFrame, share=GENRE_SHARE, sentinel
 
 def genre_interval(valid: DataFrame, movies: DataFrame, share=GENRE_SHARE, k: float = INTERVAL_K) -> DataFrame:
     """Interval table of genre strings with n >= share * N, ranked by mean."""
+    return genre_interval_from_sums(movie_sums(valid), movies, share, k)
+
+
+def genre_interval_from_sums(sums: DataFrame, movies: DataFrame, share=GENRE_SHARE, k: float = INTERVAL_K) -> DataFrame:
+    """``genre_interval`` from per-movie sums (movie_id, n, total, total_sq)."""
     share = as_fraction(share)
-    per_movie = movie_sums(valid).join(movies.select("movie_id", "genres"), "movie_id", "left")
+    per_movie = sums.join(movies.select("movie_id", "genres"), "movie_id", "left")
     by_genre = rollup_sums(per_movie, "genres").withColumn("all_n", F.sum("n").over(Window.partitionBy()))
     kept = by_genre.where(F.col("genres").isNotNull() & _exceeds(F.col("n"), F.col("all_n"), share, inclusive=True))
     table = with_interval(sums_to_moments(kept, "genres"), k).select("genres", "n", "mean", "se", "lower", "upper")

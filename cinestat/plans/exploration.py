@@ -147,22 +147,42 @@ def interval_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 _MEAN_ORDER = ("release_year", "rate_month", "rate_day", "rate_wday", "rate_hour", "genres", "title_words")
 
 
-def exploration_tables(valid: DataFrame, movies: DataFrame, exclude_years=EXCLUDED_RATING_YEARS) -> DataFrame:
-    """dimension, value, n, mean, se, lower, upper, position for every
-    exploratory dimension.
+def exploration_base(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-movie and per-(UTC day, hour) rating sums from one scan.
 
-    Two aggregations carry all eight tables: ratings per (UTC day, hour),
-    at most 24 rows per calendar day, rolled up into the five calendar
-    dimensions; and ratings per movie, rolled up by release year, title
-    length and genre string.  Both read the same de-duplicated ratings, so
-    Spark reuses that exchange.
+    One grouping-sets aggregation (a single shuffle of partial sums) yields
+    both; the result is small (one row per movie plus at most 24 per
+    calendar day) and is checkpointed, so the eight tables built on it never
+    read the ratings again.
     """
     from cinestat.functions.calendar import epoch_day, utc_hour
 
-    slots = stats.sums_by(
-        valid.select(epoch_day(F.col("ts")).alias("day"), utc_hour(F.col("ts")).alias("rate_hour"), "rating"),
-        ["day", "rate_hour"],
+    r = F.col("rating")
+    keyed = valid.select("movie_id", epoch_day(F.col("ts")).alias("day"), utc_hour(F.col("ts")).alias("rate_hour"), r)
+    base = (
+        keyed.groupingSets([["movie_id"], ["day", "rate_hour"]], "movie_id", "day", "rate_hour")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(r).alias("total"),
+            F.sum(r * r).alias("total_sq"),
+            F.grouping_id().alias("gid"),
+        )
+        .checkpoint(eager=True)
     )
+    per_movie = base.where(F.col("gid") == 3).select("movie_id", "n", "total", "total_sq")
+    slots = base.where(F.col("gid") == 4).select("day", "rate_hour", "n", "total", "total_sq")
+    return per_movie, slots
+
+
+def exploration_tables(valid: DataFrame, movies: DataFrame, exclude_years=EXCLUDED_RATING_YEARS) -> DataFrame:
+    """dimension, value, n, mean, se, lower, upper, position for every
+    exploratory dimension.
+
+    All eight tables come from ``exploration_base``: the five calendar
+    dimensions roll up the (day, hour) sums, and release year, title length
+    and genre string roll up the per-movie sums joined to the catalog.
+    """
+    per_movie_sums, slots = exploration_base(valid)
     date = F.date_from_unix_date(F.col("day"))
     slots = slots.select(
         F.year(date).alias("rate_year"),
@@ -178,7 +198,7 @@ def exploration_tables(valid: DataFrame, movies: DataFrame, exclude_years=EXCLUD
         year_slots = slots.where(~F.col("rate_year").isin(list(exclude_years)))
     else:
         year_slots = slots
-    per_movie = stats.attribute_sums(valid, movies)
+    per_movie = per_movie_sums.join(stats.movie_attributes(movies), "movie_id", "inner")
     tables_ = {
         "release_year": stats.rollup_sums(per_movie.where(F.col("release_year").isNotNull()), "release_year"),
         "rate_year": stats.rollup_sums(year_slots, "rate_year"),
@@ -199,7 +219,7 @@ def exploration_tables(valid: DataFrame, movies: DataFrame, exclude_years=EXCLUD
             "n", "mean", "se", "lower", "upper", "position",
         )
         out = t if out is None else out.unionByName(t)
-    genres = stats.genre_interval(valid, movies).select(
+    genres = stats.genre_interval_from_sums(per_movie_sums, movies).select(
         F.lit("genres").alias("dimension"), F.col("genres").alias("value"),
         "n", "mean", "se", "lower", "upper", "position",
     )

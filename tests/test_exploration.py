@@ -42,3 +42,18 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
     folder = f"{data_root}/odd"
     df = getattr(exploration, name)(spark, folder)
     assert_same_rows(df, folder, read_sql(exploration.__file__, name))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_exploration_run_matches_sql(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    df = exploration.exploration_tables_run(spark, folder)
+    assert_same_rows(df, folder, read_sql(exploration.__file__, "exploration_tables_run"))
+
+
+@pytest.mark.parametrize("name", ["movie_popularity_trend", "user_activity_trend"])
+def test_trends_have_a_band(spark, sf_mid, name):
+    rows = getattr(exploration, name)(spark, sf_mid).orderBy("point").collect()
+    assert len(rows) == 80
+    assert all(r["lower"] <= r["fit"] <= r["upper"] for r in rows)
+    assert rows[0]["x"] < rows[-1]["x"]
