@@ -44,6 +44,14 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
     assert_same_rows(df, folder, read_sql(exploration.__file__, name))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rating_density_matches_sql(spark, data_root, scale):
+    from cinestat.plans import modeling
+
+    folder = f"{data_root}/{scale}"
+    assert_same_rows(modeling.rating_density(spark, folder), folder, read_sql(modeling.__file__, "rating_density"))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_exploration_run_matches_sql(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
