@@ -124,19 +124,31 @@ def _resolve_small(df: DataFrame, xs: dict, small: list) -> None:
 
 
 def _narrow(df: DataFrame, xs: dict, wide: list, accuracy: int) -> None:
-    """Propose narrower brackets with the sketch, then prove them."""
+    """Propose narrower brackets with the sketch, then prove them.
+
+    Targets sharing a bracket (all ranks of a column in the first round)
+    share one sketch with several probabilities."""
+    groups: dict = {}
+    for t in wide:
+        groups.setdefault((t.column, t.lo, t.hi), []).append(t)
     proposals = []
-    for k, t in enumerate(wide):
-        x = xs[t.column]
-        pos = (t.rank - t.below + 0.5) / t.inside
-        d = t.slack / accuracy
-        qs = [max(0.0, pos - d), min(1.0, pos + d)]
-        proposals.append(F.percentile_approx(F.when(_in(x, t), x), qs, accuracy).alias(f"p{k}"))
+    where: dict = {}
+    for g, ((column, lo, hi), members) in enumerate(groups.items()):
+        x = xs[column]
+        qs = []
+        for t in members:
+            pos = (t.rank - t.below + 0.5) / t.inside
+            d = t.slack / accuracy
+            where[id(t)] = (g, len(qs))
+            qs += [max(0.0, pos - d), min(1.0, pos + d)]
+        inside = (x >= F.lit(lo)) & (x <= F.lit(hi))
+        proposals.append(F.percentile_approx(F.when(inside, x), qs, accuracy).alias(f"p{g}"))
     row = df.agg(*proposals).first()
     bounds = []
     counts = []
     for k, t in enumerate(wide):
-        lo, hi = row[f"p{k}"]
+        g, i = where[id(t)]
+        lo, hi = row[f"p{g}"][i], row[f"p{g}"][i + 1]
         x = xs[t.column]
         bounds.append((lo, hi))
         counts.append(F.count(F.when(x < F.lit(lo), 1)).alias(f"b{k}"))
