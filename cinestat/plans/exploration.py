@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.functions.calendar import calendar_parts
+from cinestat.functions.calendar import calendar_parts, epoch_day, utc_hour
 from cinestat.functions.text import release_year, short_title, title_words
 from cinestat.operators import clean, stats
+from cinestat.operators.smooth import trend
 from cinestat.plans.common import load_movies, load_valid
+from cinestat.session import new_run_dir
 from cinestat.sources import tables
+from cinestat.sources.artifacts import load_table, save_table
 
 # Rating years left out of the yearly interval table by default: the
 # service's first year holds only a few ratings.
@@ -155,8 +158,6 @@ def exploration_base(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     calendar day) and is checkpointed, so the eight tables built on it never
     read the ratings again.
     """
-    from cinestat.functions.calendar import epoch_day, utc_hour
-
     r = F.col("rating")
     keyed = valid.select("movie_id", epoch_day(F.col("ts")).alias("day"), utc_hour(F.col("ts")).alias("rate_hour"), r)
     base = (
@@ -228,9 +229,6 @@ def exploration_tables(valid: DataFrame, movies: DataFrame, exclude_years=EXCLUD
 
 def exploration_tables_run(spark: SparkSession, folder: str) -> DataFrame:
     """Every interval table in one job, written together as one table."""
-    from cinestat.session import new_run_dir
-    from cinestat.sources.artifacts import load_table, save_table
-
     path = f"{new_run_dir(spark, 'exploration')}/intervals"
     save_table(exploration_tables(load_valid(spark, folder), load_movies(spark, folder)), path)
     return load_table(spark, path)
@@ -242,13 +240,9 @@ def exploration_tables_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed movie mean rating against movie rating count, with a band."""
-    from cinestat.operators.smooth import trend
-
     return trend(spark, stats.popularity(load_valid(spark, folder), "movie_id"))
 
 
 def user_activity_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed user mean rating against user rating count, with a band."""
-    from cinestat.operators.smooth import trend
-
     return trend(spark, stats.popularity(load_valid(spark, folder), "user_id"))

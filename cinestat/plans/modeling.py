@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.numeric import clip, round_half_star
+from cinestat.operators import features as fx
 from cinestat.operators import linear, recommend
 from cinestat.operators.density import density_grid, value_histogram
-from cinestat.plans.common import load_movies
-from cinestat.plans.model_run import ModelRun, run_rating_model
+from cinestat.operators.summary import column_summary
+from cinestat.plans.common import load_movies, load_valid
+from cinestat.plans.model_run import ModelRun, run_rating_model, split_errors
 from cinestat.schema import BASE_TERMS, FEATURES
 from cinestat.session import new_run_dir
 from cinestat.sources import tables
+from cinestat.sources.artifacts import save_document, save_table
 
 _RUNS: dict = {}
 
@@ -77,8 +80,6 @@ def fit_base_ols(spark: SparkSession, folder: str) -> DataFrame:
     run = model_run(spark, folder)
     train = run.table(spark, "features").where(F.col("split") == "train")
     fit = linear.fit_from_moments(linear.compute_moments(train, BASE_TERMS), BASE_TERMS)
-    from cinestat.sources.artifacts import save_document
-
     save_document(spark, fit.to_json(), run.path("base_model"))
     return linear.coefficient_table(spark, fit)
 
@@ -110,8 +111,6 @@ def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def rmse_by_split(spark: SparkSession, folder: str) -> DataFrame:
     """Scored rows, RMSE, MSE and MAE of clipped predictions per split."""
-    from cinestat.plans.model_run import split_errors
-
     scored = model_run(spark, folder).table(spark, "scored")
     return split_errors(scored).select("split", F.col("scored"), "rmse", "mse", "mae")
 
@@ -176,8 +175,6 @@ def density_of_series(spark: SparkSession, series: dict) -> DataFrame:
 
 def rating_density(spark: SparkSession, folder: str) -> DataFrame:
     """Kernel density of valid rating values on a 512-point grid."""
-    from cinestat.plans.common import load_valid
-
     valid = load_valid(spark, folder)
     return density_grid(spark, value_histogram(valid.select(round_half_star(F.col("rating")).alias("v")), "v"))
 
@@ -192,15 +189,11 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Train mean and sample deviation of each feature over complete rows."""
-    from cinestat.operators.features import feature_moments as moments
-
-    return moments(_features(spark, folder).where(F.col("split") == "train"))
+    return fx.feature_moments(_features(spark, folder).where(F.col("split") == "train"))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Z-scores of the 17 features of both splits, with train moments."""
-    from cinestat.operators import features as fx
-
     feats = _features(spark, folder)
     lookup = fx.moments_lookup(fx.feature_moments(feats.where(F.col("split") == "train")))
     return fx.standardize(feats, lookup)
@@ -209,9 +202,6 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 17 features of each complete rating as one ordered array; the
     count of rows left out for a NULL feature is written beside it."""
-    from cinestat.operators import features as fx
-    from cinestat.sources.artifacts import save_table
-
     run = model_run(spark, folder)
     feats = _features(spark, folder)
     save_table(fx.incomplete_count(feats), run.path("vectors_left_out"))
@@ -220,21 +210,15 @@ def assemble_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_table_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per column of the train feature table: min, quartiles, mean, max, nulls."""
-    from cinestat.operators.summary import column_summary
-
     train = _features(spark, folder).where(F.col("split") == "train")
     return column_summary(train, ["rating", *FEATURES])
 
 
 def rating_log_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Exact per-column summary of the rating log as stored."""
-    from cinestat.operators.summary import column_summary
-
     return column_summary(tables.ratings_log(spark, folder), ["user_id", "movie_id", "rating", "ts"])
 
 
 def rating_log_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The same with sketch quartiles (rank error at most 0.0001 n)."""
-    from cinestat.operators.summary import column_summary
-
     return column_summary(tables.ratings_log(spark, folder), ["user_id", "movie_id", "rating", "ts"], exact=False)

@@ -3,7 +3,6 @@ micro-batches, with repeated and late deliveries and a restart."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from cinestat.operators import upsert
 from cinestat.operators.clean import valid_ratings
