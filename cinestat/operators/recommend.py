@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinestat.session import checkpointed
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition above bit 33
 
 
@@ -25,10 +27,10 @@ def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "ran
     # The stamped rows are read twice (partition spans and the join back);
     # checkpointing fixes their positions once, whatever a re-execution or
     # a different partition coalescing would do.
-    pos = (
-        ordered.withColumn("_pos", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_pos"), _POSITION_BITS))
-        .checkpoint(eager=True)
+    pos = checkpointed(
+        ordered.withColumn("_pos", F.monotonically_increasing_id()).withColumn(
+            "_part", F.shiftright(F.col("_pos"), _POSITION_BITS)
+        )
     )
     spans = pos.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from cinestat.functions.text import release_year, short_title, title_words
 from cinestat.operators import clean, stats
 from cinestat.operators.smooth import trend
 from cinestat.plans.common import load_movies, load_valid
-from cinestat.session import new_run_dir
+from cinestat.session import checkpointed, new_run_dir
 from cinestat.sources import tables
 from cinestat.sources.artifacts import load_table, save_table
 
@@ -160,15 +160,13 @@ def exploration_base(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     r = F.col("rating")
     keyed = valid.select("movie_id", epoch_day(F.col("ts")).alias("day"), utc_hour(F.col("ts")).alias("rate_hour"), r)
-    base = (
-        keyed.groupingSets([["movie_id"], ["day", "rate_hour"]], "movie_id", "day", "rate_hour")
-        .agg(
+    base = checkpointed(
+        keyed.groupingSets([["movie_id"], ["day", "rate_hour"]], "movie_id", "day", "rate_hour").agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(r).alias("total"),
             F.sum(r * r).alias("total_sq"),
             F.grouping_id().alias("gid"),
         )
-        .checkpoint(eager=True)
     )
     per_movie = base.where(F.col("gid") == 3).select("movie_id", "n", "total", "total_sq")
     slots = base.where(F.col("gid") == 4).select("day", "rate_hour", "n", "total", "total_sq")

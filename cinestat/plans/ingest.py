@@ -10,12 +10,13 @@ the new input, checkpointed, then written over the old version.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.operators import clean, upsert
 from cinestat.plans.common import load_movies, load_valid
-from cinestat.session import new_run_dir
+from cinestat.session import checkpointed, new_run_dir
 from cinestat.sources import lines as parse
 from cinestat.sources import tables
 from cinestat.sources.artifacts import load_table
@@ -34,7 +35,7 @@ def commit_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` (which may read it):
     ``df`` is checkpointed first, so the old files are no longer needed
     when they are overwritten."""
-    frozen = df.checkpoint(eager=True)
+    frozen = checkpointed(df)
     frozen.write.mode("overwrite").parquet(path)
     return load_table(df.sparkSession, path)
 
@@ -123,11 +124,11 @@ def apply_events(spark: SparkSession, events: DataFrame, current_path: str, appl
     try:
         current = load_table(spark, current_path)
         applied = load_table(spark, applied_path)
-    except Exception:
+    except AnalysisException:
         current = _empty_like(spark, CURRENT_DDL)
         applied = _empty_like(spark, APPLIED_DDL)
     batch = events.select("event_id", "user_id", "movie_id", "rating", "ts").dropDuplicates(["event_id"])
-    fresh = batch.join(applied, "event_id", "left_anti").checkpoint(eager=True)
+    fresh = checkpointed(batch.join(applied, "event_id", "left_anti"))
     merged = upsert.merge_current_ratings(current, fresh)
     commit_table(applied.unionByName(fresh.select("event_id")), applied_path)
     return commit_table(merged, current_path)
@@ -147,7 +148,7 @@ def refresh_stats(spark: SparkSession, new_ratings: DataFrame, stats_path: str)
     """Fold new ratings (user_id, movie_id, rating) into stored statistics."""
     try:
         stored = load_table(spark, stats_path)
-    except Exception:
+    except AnalysisException:
         stored = _empty_like(spark, STATS_DDL)
     return commit_table(upsert.merge_stats(stored, new_ratings), stats_path)
 

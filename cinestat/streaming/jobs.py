@@ -21,12 +21,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.numeric import sd_from_sums
 from cinestat.operators.clean import LOG_COLUMNS, invalid_reason, is_invalid_rating, is_valid_rating
 from cinestat.schema import RATINGS_LOG, SENTINEL
+from cinestat.session import checkpointed
 
 # Number of hash buckets of the state tables; a batch rewrites only the
 # buckets its changed keys fall in.
@@ -91,9 +93,9 @@ def _merge_buckets(updates: DataFrame, table: str, keys: list[str]) -> None:
         touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
         kept = stored.where(F.col("bucket").isin(touched)).join(updates.select(*keys), keys, "left_anti")
         merged = kept.unionByName(updates.select(*stored.columns))
-    except Exception:
+    except AnalysisException:
         merged = updates
-    frozen = merged.checkpoint(eager=True)
+    frozen = checkpointed(merged)
     (
         frozen.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
