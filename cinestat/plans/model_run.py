@@ -9,6 +9,7 @@ executor recomputes at most one stage.
 Layout of a run folder:
 
 ``valid``            valid ratings, one per event (checkpoint of the input)
+``draw``             valid ratings with their bin and whether they were drawn
 ``split``            rows with bin, drawn, user_known, movie_known, kept, split
                      (partitioned by split: the train and holdout tables)
 ``bins``             per-bin edges, sizes and quotas of the draw
@@ -71,12 +72,13 @@ class ModelRun:
 
 
 def split_ratings(spark: SparkSession, valid: DataFrame, root: str, share=HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> None:
-    """Draw, repair and write ``split``, ``bins`` and ``strata``."""
+    """Draw, repair and write ``split``, ``bins`` and ``strata``.
+
+    The drawn rows are written once (``draw``) so the repair, which reads
+    them several times, never recomputes the draw key or selection."""
     draw = stratified_draw(valid, "rating", share, seed)
-    rows = assign_split(draw.rows)
-    for c in ("user_known", "movie_known"):
-        if c not in rows.columns:
-            rows = rows.withColumn(c, F.lit(None).cast("boolean"))
+    save_table(draw.rows, f"{root}/draw")
+    rows = assign_split(load_table(spark, f"{root}/draw"))
     save_table(rows.select(*SPLIT_COLUMNS), f"{root}/split", partition_by="split")
     save_table(draw.bins, f"{root}/bins")
     split = load_table(spark, f"{root}/split")
