@@ -40,10 +40,6 @@ def commit_table(df: DataFrame, path: str) -> DataFrame:
     return load_table(df.sparkSession, path)
 
 
-def _empty_like(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
 def ingest_rating_lines(lines: DataFrame, ratings_path: str, quarantine_path: str) -> DataFrame:
     """Parse export lines; write typed rows and the quarantine by file."""
     parsed = parse.parse_rating_lines(lines)
@@ -111,23 +107,22 @@ def ratings_log_clean_load(spark: SparkSession, folder: str) -> DataFrame:
 # Current ratings and incremental statistics
 
 
-CURRENT_DDL = "user_id bigint, movie_id bigint, rating double, ts bigint, event_id bigint, versions bigint"
-APPLIED_DDL = "event_id bigint"
-
-
 def apply_events(spark: SparkSession, events: DataFrame, current_path: str, applied_path: str) -> DataFrame:
     """Merge valid events into the current-ratings table.
 
     Events whose id is already recorded as applied are ignored, so a rerun
-    of the same batch leaves the table unchanged and versions exact.
+    of the same batch leaves the table unchanged and versions exact.  The
+    first load has nothing to merge with and writes both tables directly.
     """
+    batch = events.select("event_id", "user_id", "movie_id", "rating", "ts").dropDuplicates(["event_id"])
     try:
         current = load_table(spark, current_path)
         applied = load_table(spark, applied_path)
     except AnalysisException:
-        current = _empty_like(spark, CURRENT_DDL)
-        applied = _empty_like(spark, APPLIED_DDL)
-    batch = events.select("event_id", "user_id", "movie_id", "rating", "ts").dropDuplicates(["event_id"])
+        fresh = checkpointed(batch)
+        fresh.select("event_id").write.mode("overwrite").parquet(applied_path)
+        upsert.current_ratings(fresh).select(*upsert.CURRENT_COLUMNS).write.mode("overwrite").parquet(current_path)
+        return load_table(spark, current_path)
     fresh = checkpointed(batch.join(applied, "event_id", "left_anti"))
     merged = upsert.merge_current_ratings(current, fresh)
     commit_table(applied.unionByName(fresh.select("event_id")), applied_path)
@@ -141,15 +136,14 @@ def current_ratings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return apply_events(spark, valid, f"{root}/current", f"{root}/applied")
 
 
-STATS_DDL = "kind string, id bigint, n bigint, mean double, sd double, total double, total_sq double"
-
-
 def refresh_stats(spark: SparkSession, new_ratings: DataFrame, stats_path: str) -> DataFrame:
     """Fold new ratings (user_id, movie_id, rating) into stored statistics."""
     try:
         stored = load_table(spark, stats_path)
     except AnalysisException:
-        stored = _empty_like(spark, STATS_DDL)
+        first = upsert.finish_stats(upsert.key_sums(new_ratings))
+        first.write.mode("overwrite").parquet(stats_path)
+        return load_table(spark, stats_path)
     return commit_table(upsert.merge_stats(stored, new_ratings), stats_path)
 
 
