@@ -65,8 +65,11 @@ def ratings_with_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Record counts per quality problem of the rating log."""
-    return clean.quality_report(tables.ratings_log(spark, folder), load_movies(spark, folder))
+    """Record counts per quality problem of the rating log, written as a
+    report table before modelling."""
+    path = f"{new_run_dir(spark, 'quality-report')}/report"
+    save_table(clean.quality_report(tables.ratings_log(spark, folder), load_movies(spark, folder)), path)
+    return load_table(spark, path)
 
 
 def movie_release_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,6 @@ def plan_text(df) -> str:
         exploration.interval_by_genre,
         exploration.interval_by_hour,
         exploration.ratings_with_movies,
-        exploration.rating_quality_report,
         exploration.distinct_rated_titles,
         exploration.movie_rating_profile,
         ingest.rating_line_quarantine,
@@ -40,6 +39,14 @@ def test_relational_queries_run_in_the_jvm(spark, sf_small, query):
     assert not [op for op in PYTHON_OPERATORS if op in text]
 
 
+def test_quality_report_runs_in_the_jvm(spark, sf_small):
+    from cinestat.operators.clean import quality_report
+    from cinestat.sources import tables
+
+    text = plan_text(quality_report(tables.ratings_log(spark, sf_small), tables.movies(spark, sf_small)))
+    assert not [op for op in PYTHON_OPERATORS if op in text]
+
+
 def test_filters_and_pruning_reach_the_scan(spark, sf_small):
     text = plan_text(exploration.user_rating_stats(spark, sf_small))
     scan = text[text.index("Scan parquet") :]
