@@ -150,12 +150,10 @@ def select_smallest(df: DataFrame, bin_col: str, key_col: str, id_col: str, size
         active = {b: s for b, s in state.items() if not s.done}
         if not active:
             break
-        widths = {}
         filt, bucket = None, None
         for b, s in active.items():
             left = KEY_HEX_DIGITS - len(s.prefix)
             w = max(1, min(MAX_BUCKET_DIGITS, left, _bucket_digits(s.remaining)))
-            widths[b] = w
             cond = (bin_ == b) & key.startswith(s.prefix) if s.prefix else (bin_ == b)
             piece = F.substring(key, len(s.prefix) + 1, w)
             filt = cond if filt is None else filt | cond
