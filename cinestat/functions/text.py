@@ -71,3 +71,17 @@ def title_words(title) -> Column:
     """Spaces in the short title: the title's length in words as the model
     counts it (double spaces count twice, a leading bracket gives 0)."""
     return count_spaces(short_title(title))
+
+
+# The catalog's marker for a movie without any genre.
+NO_GENRES = "(no genres listed)"
+
+
+def genre_list(genres) -> Column:
+    """Single genres of a '|'-separated genre string, each once.
+
+    Genres are trimmed; empty pieces and the no-genre marker are dropped, so
+    a NULL or empty string gives an empty array.
+    """
+    parts = F.transform(F.split(F.coalesce(_col(genres), F.lit("")), r"\|"), lambda g: F.trim(g))
+    return F.array_distinct(F.filter(parts, lambda g: (g != F.lit("")) & (g != F.lit(NO_GENRES))))

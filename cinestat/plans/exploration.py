@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinestat.functions.calendar import calendar_parts, epoch_day, utc_hour
 from cinestat.functions.text import release_year, short_title, title_words
-from cinestat.operators import clean, stats
+from cinestat.operators import clean, genres, stats
 from cinestat.operators.smooth import trend
 from cinestat.plans.common import load_movies, load_valid
 from cinestat.session import checkpointed, new_run_dir
@@ -147,6 +147,27 @@ def interval_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return stats.genre_interval(load_valid(spark, folder), load_movies(spark, folder))
 
 
+def rating_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Interval per UTC calendar month of rating (year and month), in time
+    order: the drift of the rating scale over the service's lifetime."""
+    parts = calendar_parts(F.col("ts"))
+    keyed = load_valid(spark, folder).select(
+        parts["rate_year"].alias("rate_year"), parts["rate_month"].alias("rate_month"), "rating"
+    )
+    table = stats.with_interval(stats.moments_by(keyed, ["rate_year", "rate_month"]))
+    return table.select("rate_year", "rate_month", "n", "mean", "se", "lower", "upper")
+
+
+def top_movies_by_genre(spark: SparkSession, folder: str, k: int = genres.TOP_K, min_ratings: int = genres.MIN_RATINGS) -> DataFrame:
+    """The k best movies of each genre string by shrunken mean rating."""
+    return genres.top_movies_by_genre(load_valid(spark, folder), load_movies(spark, folder), k=k, min_ratings=min_ratings)
+
+
+def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's mean rating per single genre against the user's mean."""
+    return genres.user_genre_affinity(load_valid(spark, folder), load_movies(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # All interval tables in one job
 
@@ -221,11 +242,11 @@ def exploration_tables(valid: DataFrame, movies: DataFrame, exclude_years=EXCLUD
             "n", "mean", "se", "lower", "upper", "position",
         )
         out = t if out is None else out.unionByName(t)
-    genres = stats.genre_interval_from_sums(per_movie_sums, movies).select(
+    genre_table = stats.genre_interval_from_sums(per_movie_sums, movies).select(
         F.lit("genres").alias("dimension"), F.col("genres").alias("value"),
         "n", "mean", "se", "lower", "upper", "position",
     )
-    return out.unionByName(genres)
+    return out.unionByName(genre_table)
 
 
 def exploration_tables_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,9 @@ QUERIES = [
     "interval_by_title_words",
     "interval_by_genre",
     "rating_quality_report",
+    "rating_trend_by_month",
+    "top_movies_by_genre",
+    "user_genre_affinity",
 ]
 
 
@@ -37,7 +40,18 @@ def test_matches_sql(spark, sf_mid, name):
     assert_same_rows(df, sf_mid, read_sql(exploration.__file__, name))
 
 
-@pytest.mark.parametrize("name", ["interval_by_genre", "genre_rating_stats", "rating_quality_report", "movie_title_words"])
+ODD_ROW_QUERIES = [
+    "interval_by_genre",
+    "genre_rating_stats",
+    "rating_quality_report",
+    "movie_title_words",
+    "top_movies_by_genre",
+    "user_genre_affinity",
+    "rating_trend_by_month",
+]
+
+
+@pytest.mark.parametrize("name", ODD_ROW_QUERIES)
 def test_matches_sql_on_odd_rows(spark, data_root, name):
     folder = f"{data_root}/odd"
     df = getattr(exploration, name)(spark, folder)
