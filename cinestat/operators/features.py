@@ -1,7 +1,8 @@
 """The 17 model features: statistics learned from train rows, applied to any
 rows (train, holdout or newly ingested ratings).
 
-Fitting runs two aggregations over the train ratings, by movie and by user.
+Fitting runs one grouping-sets aggregation over the train ratings, by movie
+and by user.
 Everything that depends only on the movie (its statistics, release year,
 title length and the genre lookup) is then assembled once per movie into a
 movie-side table, so applying the features costs two joins per rating
@@ -23,6 +24,7 @@ from cinestat.functions.calendar import calendar_parts
 from cinestat.functions.numeric import sd_from_sums
 from cinestat.operators.stats import movie_attributes
 from cinestat.schema import FEATURES, GENRE_SHARE, SENTINEL, as_fraction
+from cinestat.session import checkpointed
 
 MOVIE_SIDE_COLUMNS = [
     "movie_id",
@@ -40,16 +42,37 @@ MOVIE_SIDE_COLUMNS = [
 USER_SIDE_COLUMNS = ["user_id", "user_n", "user_mean", "user_se", "user_sd"]
 
 
-def _key_stats(train: DataFrame, key: str, prefix: str) -> DataFrame:
+def _key_stats(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-movie and per-user rating statistics of the train rows.
+
+    One grouping-sets aggregation (a single scan and shuffle of partial
+    aggregates) yields both; its result, one row per movie and per user, is
+    checkpointed so the movie side, user side and genre lookup are all
+    built from it without reading the train rows again.
+    """
     r = F.col("rating")
-    return train.groupBy(key).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_n"),
-        F.avg(r).alias(f"{prefix}_mean"),
-        F.stddev_samp(r).alias(f"{prefix}_sd"),
-        F.sum(r).alias(f"{prefix}_total"),
-        F.sum(r * r).alias(f"{prefix}_total_sq"),
+    base = checkpointed(
+        train.select("movie_id", "user_id", r)
+        .groupingSets([["movie_id"], ["user_id"]], "movie_id", "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(r).alias("mean"),
+            F.stddev_samp(r).alias("sd"),
+            F.sum(r).alias("total"),
+            F.sum(r * r).alias("total_sq"),
+            F.grouping_id().alias("gid"),
+        )
     )
 
+    def side(key: str, gid: int, prefix: str) -> DataFrame:
+        return base.where(F.col("gid") == gid).select(
+            key, *[F.col(c).alias(f"{prefix}_{c}") for c in ("n", "mean", "sd", "total", "total_sq")]
+        )
+
+    # grouping_id sets the bit of each absent column: user_id absent -> 1,
+    # movie_id absent -> 2.
+    return side("movie_id", 1, "item"), side("user_id", 2, "user")
+
 
 @dataclass
 class FeatureModel:
@@ -99,8 +122,8 @@ def fit_features(train: DataFrame, movies: DataFrame, share=GENRE_SHARE) -> Feat
     """Learn the movie, user and genre lookups from train rows
     (user_id, movie_id, rating)."""
     share = as_fraction(share)
-    items = _key_stats(train, "movie_id", "item")
-    users = _key_stats(train, "user_id", "user").select(
+    items, users = _key_stats(train)
+    users = users.select(
         "user_id",
         "user_n",
         "user_mean",
