@@ -8,9 +8,11 @@ generalised cross-validation (Ruppert, Wand and Carroll, "Semiparametric
 Regression", 2003).
 
 Spark builds the basis columns and one pass summarises them (count, means,
-centred cross products); everything after that (the penalised solves for
-every candidate weight, the GCV score, the curve and band on 80 grid
-points) uses only that model-sized summary.
+centred cross products); the penalised solves for every candidate weight
+and the GCV score use only that model-sized summary.  The curve and band
+are then evaluated either at every point (``trend_points``: native column
+expressions over the basis, one output row per entity) or on a grid of 80
+x values (``trend``, for drawing the curve).
 """
 
 from __future__ import annotations
@@ -83,11 +85,18 @@ class TrendModel:
     inverse: np.ndarray
     n: int
 
+    def basis_columns(self, x):
+        """Intercept and basis of column ``x`` as Spark expressions."""
+        u = (x - F.lit(float(self.lo))) / F.lit(float((self.hi - self.lo) or 1.0))
+        return [F.lit(1.0)] + _basis_columns(u, self.knots)
+
+    def sigma2(self) -> float:
+        return self.rss / (self.n - self.edf) if self.n > self.edf else float("nan")
+
     def curve(self, x: np.ndarray):
         gz = _basis_numpy((x - self.lo) / ((self.hi - self.lo) or 1.0), self.knots)
         fit = gz @ self.beta
-        sigma2 = self.rss / (self.n - self.edf) if self.n > self.edf else float("nan")
-        se = np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", gz, self.inverse, gz) * sigma2, 0.0))
+        se = np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", gz, self.inverse, gz) * self.sigma2(), 0.0))
         return fit, se
 
 
@@ -140,3 +149,48 @@ def trend(spark: SparkSession, points: DataFrame, x: str = "n", y: str = "mean",
         for i in range(grid)
     ]
     return spark.createDataFrame(rows, TREND_DDL)
+
+
+def trend_points(points: DataFrame, key: str, x: str = "n", y: str = "mean", knots: int = KNOTS) -> DataFrame:
+    """The smoothed trend with its 95 % band at every point.
+
+    key, x, y, fit, se, lower, upper, edf, lambda: one row per row of
+    ``points`` with non-NULL x and y.  The spline is fitted from one
+    distributed summary; fit and se = sqrt(sigma^2 g' A^-1 g) are column
+    expressions over the point's basis g, so the points never leave the
+    executors.
+    """
+    model = fit_trend(points, x, y, knots)
+    ddl = f"{key} {points.schema[key].dataType.simpleString()}, x double, y double, fit double, se double, " \
+        "lower double, upper double, edf double, lambda double"
+    if model is None:
+        return points.sparkSession.createDataFrame([], ddl)
+    pts = points.select(key, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    g = model.basis_columns(F.col("x"))
+    fit = None
+    for coef, col in zip(model.beta, g):
+        term = F.lit(float(coef)) * col
+        fit = term if fit is None else fit + term
+    quad = None
+    for i, gi in enumerate(g):
+        inner = None
+        for j, gj in enumerate(g):
+            t = F.lit(float(model.inverse[i, j])) * gj
+            inner = t if inner is None else inner + t
+        term = gi * inner
+        quad = term if quad is None else quad + term
+    se = F.sqrt(F.greatest(quad * F.lit(model.sigma2()), F.lit(0.0)))
+    out = pts.select(key, "x", "y", fit.alias("fit"), se.alias("se"))
+    return out.select(
+        key,
+        "x",
+        "y",
+        "fit",
+        "se",
+        (F.col("fit") - F.lit(Z_975) * F.col("se")).alias("lower"),
+        (F.col("fit") + F.lit(Z_975) * F.col("se")).alias("upper"),
+        F.lit(float(model.edf)).alias("edf"),
+        F.lit(float(model.lam)).alias("lambda"),
+    )

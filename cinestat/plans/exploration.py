@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinestat.functions.calendar import calendar_parts, epoch_day, utc_hour
 from cinestat.functions.text import release_year, short_title, title_words
 from cinestat.operators import clean, genres, stats
-from cinestat.operators.smooth import trend
+from cinestat.operators.smooth import trend_points
 from cinestat.plans.common import load_movies, load_valid
 from cinestat.session import checkpointed, new_run_dir
 from cinestat.sources import tables
@@ -261,10 +261,14 @@ def exploration_tables_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Smoothed movie mean rating against movie rating count, with a band."""
-    return trend(spark, stats.popularity(load_valid(spark, folder), "movie_id"))
+    """Smoothed movie mean rating against movie rating count, with a band,
+    evaluated at every rated movie."""
+    per_movie = checkpointed(stats.popularity(load_valid(spark, folder), "movie_id"))
+    return trend_points(per_movie, "movie_id")
 
 
 def user_activity_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Smoothed user mean rating against user rating count, with a band."""
-    return trend(spark, stats.popularity(load_valid(spark, folder), "user_id"))
+    """Smoothed user mean rating against user rating count, with a band,
+    evaluated at every user."""
+    per_user = checkpointed(stats.popularity(load_valid(spark, folder), "user_id"))
+    return trend_points(per_user, "user_id")

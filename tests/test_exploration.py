@@ -73,9 +73,12 @@ def test_exploration_run_matches_sql(spark, data_root, scale):
     assert_same_rows(df, folder, read_sql(exploration.__file__, "exploration_tables_run"))
 
 
-@pytest.mark.parametrize("name", ["movie_popularity_trend", "user_activity_trend"])
-def test_trends_have_a_band(spark, sf_mid, name):
-    rows = getattr(exploration, name)(spark, sf_mid).orderBy("point").collect()
-    assert len(rows) == 80
+@pytest.mark.parametrize("name,key", [("movie_popularity_trend", "movie_id"), ("user_activity_trend", "user_id")])
+def test_trends_have_one_point_per_entity_and_a_band(spark, sf_mid, name, key):
+    from cinestat.operators.clean import valid_ratings
+    from cinestat.sources import tables
+
+    rows = getattr(exploration, name)(spark, sf_mid).collect()
+    entities = valid_ratings(tables.ratings_log(spark, sf_mid)).select(key).distinct().count()
+    assert len(rows) == entities == len({r[key] for r in rows})
     assert all(r["lower"] <= r["fit"] <= r["upper"] for r in rows)
-    assert rows[0]["x"] < rows[-1]["x"]

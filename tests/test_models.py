@@ -174,6 +174,16 @@ def test_trend_equals_in_memory_fit(spark, sf_mid):
     assert np.allclose(model.curve(grid)[0], zg @ beta, rtol=1e-6, atol=1e-6)
     table = smooth.trend(spark, pts).collect()
     assert len(table) == 80 and all(r["lower"] <= r["fit"] <= r["upper"] for r in table)
+    at_points = smooth.trend_points(pts, "movie_id").orderBy("movie_id").collect()
+    px = np.array([r["x"] for r in at_points])
+    fit, se = model.curve(px)
+    assert np.allclose([r["fit"] for r in at_points], fit, rtol=1e-9, atol=1e-9)
+    assert np.allclose([r["se"] for r in at_points], se, rtol=1e-6, atol=1e-9)
+    assert np.allclose(fit, _basis(px, x, model.knots) @ beta, rtol=1e-6, atol=1e-6)
+
+
+def _basis(points, x, knots):
+    return smooth._basis_numpy((points - x.min()) / (x.max() - x.min()), knots)
 
 
 def test_network_gradient_matches_finite_differences(monkeypatch):
