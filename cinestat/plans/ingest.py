@@ -113,6 +113,8 @@ def apply_events(spark: SparkSession, events: DataFrame, current_path: str, appl
     Events whose id is already recorded as applied are ignored, so a rerun
     of the same batch leaves the table unchanged and versions exact.  The
     first load has nothing to merge with and writes both tables directly.
+    The applied ids only ever grow, so a merge appends the batch's new ids
+    instead of rewriting the whole id table.
     """
     batch = events.select("event_id", "user_id", "movie_id", "rating", "ts").dropDuplicates(["event_id"])
     try:
@@ -125,7 +127,7 @@ def apply_events(spark: SparkSession, events: DataFrame, current_path: str, appl
         return load_table(spark, current_path)
     fresh = checkpointed(batch.join(applied, "event_id", "left_anti"))
     merged = upsert.merge_current_ratings(current, fresh)
-    commit_table(applied.unionByName(fresh.select("event_id")), applied_path)
+    fresh.select("event_id").write.mode("append").parquet(applied_path)
     return commit_table(merged, current_path)
 
 
