@@ -29,6 +29,10 @@ def plan_text(df) -> str:
         exploration.ratings_with_movies,
         exploration.distinct_rated_titles,
         exploration.movie_rating_profile,
+        exploration.rating_trend_by_month,
+        exploration.user_genre_affinity,
+        exploration.top_movies_by_genre,
+        exploration.movie_popularity_trend,
         ingest.rating_line_quarantine,
         ingest.catalog_line_quarantine,
         ingest.movie_line_fields,
@@ -63,3 +67,21 @@ def test_ranking_has_no_window_by_user(spark, sf_small):
     # it runs over the small span table, never over the rating rows.
     assert len(window_args) == 1
     assert "sum(_cnt" in window_args[0]
+
+
+def test_top_movies_limit_each_genre_before_the_shuffle(spark, sf_small):
+    text = plan_text(exploration.top_movies_by_genre(spark, sf_small))
+    tree = text[: text.index("\n(1) ")].splitlines()
+    # The rank filter becomes a group limit on both sides of the exchange:
+    # Final above it, Partial below it.
+    limits = [i for i, line in enumerate(tree) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line and "Broadcast" not in line]
+    assert len(limits) == 2
+    assert limits[0] < exchanges[0] < limits[1]
+
+
+def test_genre_affinity_reads_the_ratings_once_without_a_join_on_user(spark, sf_small):
+    text = plan_text(exploration.user_genre_affinity(spark, sf_small))
+    tree = text[: text.index("\n(1) ")]
+    assert tree.count("Scan parquet") == 2  # the ratings log and the catalog, once each
+    assert "SortMergeJoin" not in tree
