@@ -107,18 +107,22 @@ def _calendar_interval(spark: SparkSession, folder: str, part: str) -> DataFrame
 
 
 def interval_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Interval per UTC calendar month of rating (1-12)."""
     return _calendar_interval(spark, folder, "rate_month")
 
 
 def interval_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Interval per UTC day of month of rating."""
     return _calendar_interval(spark, folder, "rate_day")
 
 
 def interval_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Interval per UTC weekday of rating (Sunday = 1)."""
     return _calendar_interval(spark, folder, "rate_wday")
 
 
 def interval_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Interval per UTC hour of day of rating."""
     return _calendar_interval(spark, folder, "rate_hour")
 
 
