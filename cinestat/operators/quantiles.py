@@ -13,8 +13,9 @@ by narrowing a value bracket [a, b] that is known to hold it:
 3. once a bracket holds at most ``max_collect`` values, or collapses to one
    value, those few values are read and rank r is picked exactly.
 
-Every step is one aggregation over the table for all columns and ranks
-together, each narrowing divides the bracket by about accuracy / 4, so even
+The first proposal is made in the same pass that counts the values and
+finds their extremes.  Every step is one aggregation over the table for all
+columns and ranks together, each narrowing divides the bracket by about accuracy / 4, so even
 10^12 values settle in three rounds, and at most ``max_collect`` values per
 rank ever reach the driver.
 """
@@ -58,23 +59,35 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = ACCURACY, max
     without values."""
     cols = list(columns)
     xs = {c: F.col(c).cast("double") for c in cols}
+    # The first proposals need only the probabilities, so the sketch runs
+    # in the same pass as the counts and extremes.
+    d0 = 2.0 / accuracy
+    first = sorted({min(1.0, max(0.0, p + s * d0)) for p in probs for s in (-1, 1)})
     head = df.agg(
         *[F.count(xs[c]).alias(f"n_{i}") for i, c in enumerate(cols)],
         *[F.min(xs[c]).alias(f"lo_{i}") for i, c in enumerate(cols)],
         *[F.max(xs[c]).alias(f"hi_{i}") for i, c in enumerate(cols)],
+        *[F.percentile_approx(xs[c], first, accuracy).alias(f"q_{i}") for i, c in enumerate(cols)],
     ).first()
     targets: dict = {}
     plan: dict = {}
+    proposed: dict = {}
     for i, c in enumerate(cols):
         n = int(head[f"n_{i}"])
         if n == 0:
             plan[c] = None
             continue
         plan[c] = _ranks(n, probs)
-        for lo_r, hi_r, _ in plan[c].values():
+        sketch = dict(zip(first, head[f"q_{i}"]))
+        for p, (lo_r, hi_r, _) in plan[c].items():
+            bracket = (sketch[min(1.0, max(0.0, p - d0))], sketch[min(1.0, max(0.0, p + d0))])
             for r in (lo_r, hi_r):
                 if (c, r) not in targets:
                     targets[(c, r)] = _Target(c, r, head[f"lo_{i}"], head[f"hi_{i}"], 0, n)
+                    proposed[(c, r)] = bracket
+    open_ = [t for key, t in targets.items() if t.lo != t.hi]
+    if open_:
+        _prove(df, xs, open_, [proposed[(t.column, t.rank)] for t in open_])
 
     for _ in range(MAX_ROUNDS):
         open_ = [t for t in targets.values() if t.value is None]
@@ -145,17 +158,23 @@ def _narrow(df: DataFrame, xs: dict, wide: list, accuracy: int) -> None:
         proposals.append(F.percentile_approx(F.when(inside, x), qs, accuracy).alias(f"p{g}"))
     row = df.agg(*proposals).first()
     bounds = []
-    counts = []
-    for k, t in enumerate(wide):
+    for t in wide:
         g, i = where[id(t)]
-        lo, hi = row[f"p{g}"][i], row[f"p{g}"][i + 1]
+        bounds.append((row[f"p{g}"][i], row[f"p{g}"][i + 1]))
+    _prove(df, xs, wide, bounds)
+
+
+def _prove(df: DataFrame, xs: dict, targets: list, bounds: list) -> None:
+    """Count the values below and up to each proposed bracket in one pass;
+    a bracket that holds its rank replaces the target's, a refuted one
+    widens the next proposal."""
+    counts = []
+    for k, (t, (lo, hi)) in enumerate(zip(targets, bounds)):
         x = xs[t.column]
-        bounds.append((lo, hi))
         counts.append(F.count(F.when(x < F.lit(lo), 1)).alias(f"b{k}"))
         counts.append(F.count(F.when(x <= F.lit(hi), 1)).alias(f"u{k}"))
     row = df.agg(*counts).first()
-    for k, t in enumerate(wide):
-        lo, hi = bounds[k]
+    for k, (t, (lo, hi)) in enumerate(zip(targets, bounds)):
         below, upto = int(row[f"b{k}"]), int(row[f"u{k}"])
         if below <= t.rank < upto:
             t.lo, t.hi, t.below, t.inside = lo, hi, below, upto - below
