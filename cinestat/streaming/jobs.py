@@ -12,27 +12,24 @@ overwrites exactly what its first attempt wrote.
   late) and appends valid events to the clean table, invalid ones to the
   quarantine, each partitioned by batch id.
 * ``current_ratings_stream`` and ``movie_stats_stream`` keep per-key state
-  in a streaming aggregation (update mode) and merge each batch's changed
-  keys into a table bucketed by key hash: only the touched buckets are
-  rewritten.
+  in a streaming aggregation (update mode).  Each micro-batch appends the
+  new state of the keys it changed, under its batch id, to a change table,
+  so a batch costs what it changed, never a rewrite of the table; the
+  current table is the row of the latest batch per key
+  (``latest_per_key``, a partially aggregated ``max_by``, so a hot key costs
+  one partial row per task).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.numeric import sd_from_sums
 from cinestat.operators.clean import LOG_COLUMNS, invalid_reason, is_invalid_rating, is_valid_rating
 from cinestat.schema import RATINGS_LOG, SENTINEL
-from cinestat.session import checkpointed
-
-# Number of hash buckets of the state tables; a batch rewrites only the
-# buckets its changed keys fall in.
-STATE_BUCKETS = 64
 
 
 def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -80,28 +77,10 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*LOG_COLUMNS)
 
 
-def _bucket(*keys: str):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(STATE_BUCKETS)).cast("int")
-
-
-def _merge_buckets(updates: DataFrame, table: str, keys: list[str]) -> None:
-    """Replace the changed keys of a bucketed table with their new rows."""
-    spark = updates.sparkSession
-    updates = updates.withColumn("bucket", _bucket(*keys))
-    try:
-        stored = spark.read.parquet(table)
-        touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-        kept = stored.where(F.col("bucket").isin(touched)).join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*stored.columns))
-    except AnalysisException:
-        merged = updates
-    frozen = checkpointed(merged)
-    (
-        frozen.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The row of the latest batch for each key of a change table."""
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
 def current_ratings_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -114,13 +93,16 @@ def current_ratings_stream(stream: DataFrame, table: str, checkpoint: str) -> No
     rows = state.select("user_id", "movie_id", "v.rating", "v.ts", "v.event_id", "versions")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_buckets(batch, table, ["user_id", "movie_id"])
+        _write_batch_partition(batch, batch_id, table)
 
     _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_current_ratings(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("user_id", "movie_id", "rating", "ts", "event_id", "versions")
+    """The current rating of each (user, movie) from the change table."""
+    return latest_per_key(
+        spark.read.parquet(table), ["user_id", "movie_id"], ["rating", "ts", "event_id", "versions"]
+    )
 
 
 def movie_stats_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -132,14 +114,14 @@ def movie_stats_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_buckets(batch, table, ["movie_id"])
+        _write_batch_partition(batch, batch_id, table)
 
     _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_movie_stats(spark: SparkSession, table: str) -> DataFrame:
     """movie_id, n, mean, sd, se with the sentinel for one rating."""
-    t = spark.read.parquet(table)
+    t = latest_per_key(spark.read.parquet(table), ["movie_id"], ["n", "total", "total_sq"])
     sd = sd_from_sums("n", "total", "total_sq")
     return t.select(
         "movie_id",

@@ -67,3 +67,12 @@ def test_stream_queries_equal_batch_queries(spark, sf_small):
     assert_same_rows(streams.ratings_stream_ingest(spark, sf_small), sf_small, read_sql(ingest.__file__, "ratings_log_clean_load"))
     assert_same_rows(streams.stream_current_ratings(spark, sf_small), sf_small, read_sql(ingest.__file__, "current_ratings_upsert"))
     assert_same_rows(streams.stream_movie_stats(spark, sf_small), sf_small, read_sql(exploration.__file__, "movie_rating_stats"))
+
+
+def test_latest_per_key_takes_the_newest_batch(spark):
+    # Made-up change rows: key 1 changes in batches 0, 3 and 1 (out of order),
+    # key 2 is hot with a change in every one of 200 batches.
+    rows = [(1, 0, 5.0), (1, 3, 7.0), (1, 1, 6.0)] + [(2, b, float(b)) for b in range(200)]
+    changes = spark.createDataFrame(rows, "k bigint, batch_id int, value double")
+    got = {r["k"]: r["value"] for r in jobs.latest_per_key(changes, ["k"], ["value"]).collect()}
+    assert got == {1: 7.0, 2: 199.0}
