@@ -17,7 +17,8 @@ overwrites exactly what its first attempt wrote.
   so a batch costs what it changed, never a rewrite of the table; the
   current table is the row of the latest batch per key
   (``latest_per_key``, a partially aggregated ``max_by``, so a hot key costs
-  one partial row per task).
+  one partial row per task).  ``snapshot_changes`` compacts a change table
+  into a new snapshot folder so readers skip the batches it covers.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from cinestat.functions.numeric import sd_from_sums
 from cinestat.operators.clean import LOG_COLUMNS, invalid_reason, is_invalid_rating, is_valid_rating
 from cinestat.schema import RATINGS_LOG, SENTINEL
+from cinestat.sources.artifacts import load_document, save_document
 
 
 def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -83,6 +85,40 @@ def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> Da
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+CURRENT_KEYS, CURRENT_VALUES = ["user_id", "movie_id"], ["rating", "ts", "event_id", "versions"]
+MOVIE_KEYS, MOVIE_VALUES = ["movie_id"], ["n", "total", "total_sq"]
+
+
+def snapshot_changes(spark: SparkSession, table: str, snapshot: str, keys: list[str], values: list[str]) -> None:
+    """Compact a change table into a snapshot at ``snapshot`` (a new folder).
+
+    ``rows`` holds the latest row per key with its batch id and ``upto`` the
+    last batch id covered.  Reading the snapshot with the change table's
+    later batches (``changes_since``) gives the same current table while
+    the older batch partitions are never listed or read again.
+    """
+    changes = spark.read.parquet(table)
+    upto = changes.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    covered = changes.where(F.col("batch_id") <= F.lit(upto))
+    rows = latest_per_key(covered, keys, values + ["batch_id"])
+    rows.write.mode("overwrite").parquet(f"{snapshot}/rows")
+    save_document(spark, str(int(upto)), f"{snapshot}/upto")
+
+
+def changes_since(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """The change rows a reader needs: all of them, or the snapshot's rows
+    plus the batches after it (pruned by the batch-id partition)."""
+    changes = spark.read.parquet(table)
+    if not snapshot:
+        return changes
+    upto = int(load_document(spark, f"{snapshot}/upto"))
+    rows = spark.read.parquet(f"{snapshot}/rows")
+    later = changes.where(F.col("batch_id") > F.lit(upto))
+    return rows.unionByName(later.select(*rows.columns))
+
+
 def current_ratings_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Keep each (user, movie)'s newest valid rating and its version count."""
     events = stream.where(is_valid_rating()).dropDuplicates(["event_id"])
@@ -98,11 +134,9 @@ def current_ratings_stream(stream: DataFrame, table: str, checkpoint: str) -> No
     _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def read_current_ratings(spark: SparkSession, table: str) -> DataFrame:
+def read_current_ratings(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
     """The current rating of each (user, movie) from the change table."""
-    return latest_per_key(
-        spark.read.parquet(table), ["user_id", "movie_id"], ["rating", "ts", "event_id", "versions"]
-    )
+    return latest_per_key(changes_since(spark, table, snapshot), CURRENT_KEYS, CURRENT_VALUES)
 
 
 def movie_stats_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -119,9 +153,9 @@ def movie_stats_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def read_movie_stats(spark: SparkSession, table: str) -> DataFrame:
+def read_movie_stats(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
     """movie_id, n, mean, sd, se with the sentinel for one rating."""
-    t = latest_per_key(spark.read.parquet(table), ["movie_id"], ["n", "total", "total_sq"])
+    t = latest_per_key(changes_since(spark, table, snapshot), MOVIE_KEYS, MOVIE_VALUES)
     sd = sd_from_sums("n", "total", "total_sq")
     return t.select(
         "movie_id",

@@ -76,3 +76,25 @@ def test_latest_per_key_takes_the_newest_batch(spark):
     changes = spark.createDataFrame(rows, "k bigint, batch_id int, value double")
     got = {r["k"]: r["value"] for r in jobs.latest_per_key(changes, ["k"], ["value"]).collect()}
     assert got == {1: 7.0, 2: 199.0}
+
+
+def test_snapshot_plus_later_batches_equals_the_whole_change_table(spark, tmp_path):
+    files = _log_rows()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _land(spark, src, files[:2])
+    jobs.current_ratings_stream(jobs.log_stream(spark, src), f"{out}/cur", f"{out}/ck1")
+    jobs.movie_stats_stream(jobs.log_stream(spark, src), f"{out}/ms", f"{out}/ck2")
+    jobs.snapshot_changes(spark, f"{out}/cur", f"{out}/cur_snap", jobs.CURRENT_KEYS, jobs.CURRENT_VALUES)
+    jobs.snapshot_changes(spark, f"{out}/ms", f"{out}/ms_snap", jobs.MOVIE_KEYS, jobs.MOVIE_VALUES)
+    _land(spark, src, files[2:])  # batches after the snapshot
+    jobs.current_ratings_stream(jobs.log_stream(spark, src), f"{out}/cur", f"{out}/ck1")
+    jobs.movie_stats_stream(jobs.log_stream(spark, src), f"{out}/ms", f"{out}/ck2")
+
+    whole = sorted(map(tuple, jobs.read_current_ratings(spark, f"{out}/cur").collect()))
+    snap = sorted(map(tuple, jobs.read_current_ratings(spark, f"{out}/cur", f"{out}/cur_snap").collect()))
+    assert whole == snap
+    valid = valid_ratings(spark.read.schema(RATINGS_LOG).parquet(src))
+    assert whole == sorted(map(tuple, upsert.current_ratings(valid).collect()))
+    a = sorted(map(tuple, jobs.read_movie_stats(spark, f"{out}/ms").collect()))
+    b = sorted(map(tuple, jobs.read_movie_stats(spark, f"{out}/ms", f"{out}/ms_snap").collect()))
+    assert a == b
