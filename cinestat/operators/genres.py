@@ -47,10 +47,7 @@ def top_movies_by_genre(
     """
     per_movie = checkpointed(sums_by(valid.select("movie_id", "rating"), "movie_id"))
     totals = per_movie.agg(F.sum("n").alias("n"), F.sum("total").alias("total")).first()
-    if not totals or not totals["n"]:
-        mu = 0.0
-    else:
-        mu = float(totals["total"]) / float(totals["n"])
+    mu = float(totals["total"]) / totals["n"] if totals["n"] else 0.0
     w = F.lit(float(prior_weight))
     ranked_movies = (
         per_movie.where(F.col("n") >= min_ratings)
