@@ -123,16 +123,17 @@ def _in(x, t: _Target):
 
 
 def _resolve_small(df: DataFrame, xs: dict, small: list) -> None:
-    """Read the few values of each small bracket and pick the rank."""
-    parts = None
+    """Read the few values of every small bracket in one scan and pick the
+    ranks.  Each row carries one membership flag per bracket, so brackets
+    that overlap (neighbouring ranks of a column) share the row."""
+    columns = sorted({t.column for t in small})
+    flags = [_in(xs[t.column], t).alias(f"m{k}") for k, t in enumerate(small)]
+    keep = None
+    for t in small:
+        keep = _in(xs[t.column], t) if keep is None else keep | _in(xs[t.column], t)
+    rows = df.where(keep).select(*[xs[c].alias(f"v_{c}") for c in columns], *flags).collect()
     for k, t in enumerate(small):
-        piece = df.select(F.lit(k).alias("k"), xs[t.column].alias("v")).where(_in(F.col("v"), t))
-        parts = piece if parts is None else parts.unionByName(piece)
-    values: dict = {}
-    for r in parts.collect():
-        values.setdefault(r["k"], []).append(r["v"])
-    for k, t in enumerate(small):
-        got = sorted(values.get(k, []))
+        got = sorted(r[f"v_{t.column}"] for r in rows if r[f"m{k}"])
         t.value = got[t.rank - t.below]
 
 
