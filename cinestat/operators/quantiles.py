@@ -57,6 +57,12 @@ def _ranks(n: int, probs) -> dict:
 def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = ACCURACY, max_collect: int = MAX_COLLECT) -> dict:
     """{column: [quantile per prob]} over non-null values; None for a column
     without values."""
+    return exact_quantiles_with(df, columns, probs, [], accuracy, max_collect)[0]
+
+
+def exact_quantiles_with(df: DataFrame, columns, probs, extra, accuracy: int = ACCURACY, max_collect: int = MAX_COLLECT):
+    """``exact_quantiles`` plus the row of the aliased aggregations ``extra``,
+    computed in the search's first pass."""
     cols = list(columns)
     xs = {c: F.col(c).cast("double") for c in cols}
     # The first proposals need only the probabilities, so the sketch runs
@@ -68,6 +74,7 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = ACCURACY, max
         *[F.min(xs[c]).alias(f"lo_{i}") for i, c in enumerate(cols)],
         *[F.max(xs[c]).alias(f"hi_{i}") for i, c in enumerate(cols)],
         *[F.percentile_approx(xs[c], first, accuracy).alias(f"q_{i}") for i, c in enumerate(cols)],
+        *extra,
     ).first()
     targets: dict = {}
     plan: dict = {}
@@ -115,7 +122,7 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = ACCURACY, max
             a, b = targets[(c, lo_r)].value, targets[(c, hi_r)].value
             vals.append(a if frac == 0 else a + frac * (b - a))
         out[c] = vals
-    return out
+    return out, head
 
 
 def _in(x, t: _Target):

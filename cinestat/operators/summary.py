@@ -1,5 +1,5 @@
 """Per-column summaries: minimum, quartiles, mean, maximum and NULL count,
-as one aggregation over the table turned into one row per column.
+one row per column.
 
 The exact form uses linear interpolation between order statistics found by
 a distributed bracket search (see ``quantiles``); the approximate form uses
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinestat.operators.quantiles import exact_quantiles
+from cinestat.operators.quantiles import exact_quantiles_with
 
 QUARTILES = [0.25, 0.5, 0.75]
 # Rank error of the approximate quartiles is at most n / APPROX_ACCURACY.
@@ -23,15 +23,12 @@ SUMMARY_DDL = "column string, min double, q1 double, median double, q3 double, m
 
 def column_summary(df: DataFrame, columns, exact: bool = True, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One row per column with min, q1, median, q3, mean, max and nulls."""
-    exact_q = exact_quantiles(df, columns, QUARTILES) if exact else None
+    if exact:
+        return _exact_summary(df, list(columns))
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        if exact:
-            qs = exact_q[c]
-            q = F.array(*[F.lit(v).cast("double") for v in qs]) if qs[0] is not None else F.lit(None).cast("array<double>")
-        else:
-            q = F.percentile_approx(x, QUARTILES, accuracy)
+        q = F.percentile_approx(x, QUARTILES, accuracy)
         aggs.append(
             F.struct(
                 F.lit(c).alias("column"),
@@ -54,3 +51,19 @@ def column_summary(df: DataFrame, columns, exact: bool = True, accuracy: int = A
         F.col("s.max").alias("max"),
         F.col("s.nulls").cast("bigint").alias("nulls"),
     )
+
+
+def _exact_summary(df: DataFrame, columns: list) -> DataFrame:
+    """The exact summary: mean and NULL count ride in the quantile search's
+    first pass (which also finds each column's extremes), and the few
+    result rows are built from those values."""
+    extra = []
+    for i, c in enumerate(columns):
+        x = F.col(c).cast("double")
+        extra += [F.avg(x).alias(f"mean_{i}"), F.count(F.when(x.isNull(), 1)).alias(f"nulls_{i}")]
+    qs, head = exact_quantiles_with(df, columns, QUARTILES, extra)
+    rows = [
+        (c, head[f"lo_{i}"], *qs[c], head[f"mean_{i}"], head[f"hi_{i}"], int(head[f"nulls_{i}"]))
+        for i, c in enumerate(columns)
+    ]
+    return df.sparkSession.createDataFrame(rows, SUMMARY_DDL)

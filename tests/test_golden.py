@@ -159,6 +159,14 @@ def test_quartiles_by_interpolation(spark):
     assert row["min"] == 1.0 and row["max"] == 10.0 and row["nulls"] == 1 and row["mean"] == 4.0
 
 
+def test_summary_of_a_column_without_values(spark):
+    df = spark.createDataFrame([(1, None), (2, None)], "v long, w double")
+    rows = {r["column"]: r for r in summary.column_summary(df, ["v", "w"]).collect()}
+    assert rows["v"]["median"] == 1.5 and rows["v"]["nulls"] == 0
+    w = rows["w"]
+    assert (w["min"], w["q1"], w["median"], w["q3"], w["mean"], w["max"], w["nulls"]) == (None, None, None, None, None, None, 2)
+
+
 def test_standardize_constant_column(spark):
     df = spark.createDataFrame(
         [(1, "train", 1.0, 1.0, 7.0), (2, "train", 2.0, 2.0, 7.0), (3, "train", 3.0, 3.0, 7.0)],
