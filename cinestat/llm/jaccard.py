@@ -3,9 +3,12 @@
 1. Every text becomes a set of shingle hashes; texts with equal sets are one
    set from then on.
 2. Two sets that reach the similarity share one of the first few shingles of
-   each in any common order, here rare shingles first by a fixed-size count
-   sketch of the whole corpus.  Sets that share such a shingle, directly or
-   through others, form a block; every link lies within a block.
+   each in any common order, and several of a somewhat longer beginning.  A
+   fixed-size count sketch of the whole corpus orders shingles roughly; those
+   of the longer beginning are counted exactly, and each set is filed under
+   its rarest ones that some other set has too.  Sets filed under a common
+   shingle, directly or through others, form a block; every link lies within
+   a block, and passages that many different texts quote do not join them.
 3. In a block, T-occurrence search finds each set's partners: the short
    inverted lists of its shingles are merged with a heap, and candidates that
    can still reach the required overlap are looked up in the long lists by
@@ -31,6 +34,8 @@ from cinestat.llm.components import connected_components
 from cinestat.llm.words import mix, shingle_hashes, text_pieces, word_hashes
 
 SKETCH_BITS = 18
+#: The longer beginning of a set has this many times the shingles that it is filed under.
+COUNTED = 2
 #: Shingles that one search task holds at most (one set may exceed it alone).
 TASK_SHINGLES = 1 << 20
 #: Weight of a merge step against a binary search, as DivideSkip's paper sets it.
@@ -60,8 +65,17 @@ def shingle_sketch(docs: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
+def _filed(n, percent: int):
+    """Number of shingles that a set of ``n`` is filed under at most."""
+    return n - -(-percent * n // 100) + 1
+
+
 def _prefixes(docs: DataFrame, size: int, percent: int, sketch: np.ndarray) -> DataFrame:
-    """doc_id, set_id (hash of the whole set), n and the shingles that a partner must share one of."""
+    """doc_id, set_id (hash of the whole set), n and its first shingles in the sketch's order.
+
+    Of ``k = n - least overlap + 1`` shingles at the beginning a partner
+    shares one at least; of ``COUNTED * k`` it shares all but ``k - 1``.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +85,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int, sketch: np.ndarray) -> D
                 total = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(1)))])
                 set_ids = mix(total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
                 order = np.lexsort((hashes, sketch[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], np.repeat(np.arange(len(n)), n)))
-                length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+                length = np.where(n > 0, np.minimum(COUNTED * _filed(n, percent), n), 0)
                 place = np.arange(len(hashes)) - np.repeat(bounds[:-1], n)
                 chosen = hashes[order][place < np.repeat(length, n)].view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(chosen))
@@ -161,11 +175,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, doc_id
     filled = rows.where("n > 0")
     sets = saved(filled.groupBy("set_id", "n").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "shingle-sets")
 
-    # Sets that share a shingle where partners must: each is tied to the smallest set of that shingle.
-    postings = filled.select("set_id", F.explode("prefix").alias("shingle"))
-    hubs = postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last").drop("last")
-    blocks = saved(connected_components(postings.join(hubs, "shingle").select("set_id", "hub").distinct(), "set_id", "hub"), "shingle-blocks")
-
+    blocks = saved(connected_components(_shared_files(filled, percent), "set_id", "hub"), "shingle-blocks")
     members = sets.join(blocks, sets.set_id == blocks.node).select("set_id", "n", "first_id", "copies", F.col("component").alias("block"))
     members = saved(members, "block-members")
     weights = members.groupBy("block").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("parts"))
@@ -184,6 +194,20 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, doc_id
     )
 
 
+def _shared_files(filled: DataFrame, percent: int) -> DataFrame:
+    """(set_id, hub): sets filed under a common shingle, tied to the smallest of them."""
+    postings = filled.select("doc_id", "set_id", "n", F.size("prefix").alias("counted"), F.explode("prefix").alias("shingle"))
+    common = postings.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
+    # A set's shingles that no other set has come first, then the others from rare to common.
+    shared = postings.join(common.select("shingle", "texts"), "shingle").groupBy("doc_id", "set_id", "n", "counted")
+    ordered = shared.agg(F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("shared"))
+    left = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("counted") - F.size("shared"))
+    filed = ordered.where(left > 0).select("set_id", F.explode(F.slice("shared", F.lit(1), left.cast("int"))["shingle"]).alias("shingle")).distinct()
+    filed = saved(filed, "filed-sets")
+    hubs = filed.groupBy("shingle").agg(F.min("set_id").alias("hub"))
+    return filed.join(hubs, "shingle").where("set_id != hub").select("set_id", "hub").distinct()
+
+
 def _search(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Shingle the first text of every set in a block again and search the blocks."""
 
