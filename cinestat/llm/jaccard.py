@@ -201,7 +201,8 @@ def _shared_files(filled: DataFrame, percent: int) -> DataFrame:
     # A set's shingles that no other set has come first, then the others from rare to common.
     shared = postings.join(common.select("shingle", "texts"), "shingle").groupBy("doc_id", "set_id", "n", "counted")
     ordered = shared.agg(F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("shared"))
-    left = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("counted") - F.size("shared"))
+    # One more than needed covers the rounding of sets of slightly different size.
+    left = F.col("n") - F.ceil(F.col("n") * percent / 100) + 2 - (F.col("counted") - F.size("shared"))
     filed = ordered.where(left > 0).select("set_id", F.explode(F.slice("shared", F.lit(1), left.cast("int"))["shingle"]).alias("shingle")).distinct()
     filed = saved(filed, "filed-sets")
     hubs = filed.groupBy("shingle").agg(F.min("set_id").alias("hub"))
