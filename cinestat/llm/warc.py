@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestat.llm.bloom import bloom_filter, might_contain
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_ARCHIVE = 20_000
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -47,7 +49,10 @@ def warc_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     ).withColumn("digest", payload_digest(F.col("html")))
     keyed = pages.select(F.col(page_id).alias("id"), F.coalesce(F.col(html), F.lit("")).alias("html")).where(F.octet_length("html") >= least_revisit)
     first = keyed.groupBy(payload_digest(F.col("html")).alias("digest")).agg(F.max("id").cast("string").alias("first"), F.count("*").alias("n"))
-    rows = rows.join(first.where("n > 1").drop("n"), "digest", "left")
+    repeated = first.where("n > 1").drop("n")
+    # Only pages whose payload may be repeated are moved to find their response.
+    possible = might_contain(bloom_filter(repeated, "digest"), F.col("digest"))
+    rows = rows.where(possible).join(repeated, "digest", "left").unionByName(rows.where(~possible).withColumn("first", F.lit(None).cast("string")))
 
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n"))
