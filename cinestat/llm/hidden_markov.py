@@ -190,24 +190,26 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (first, data, offsets), (_, classes, bounds) in zip(text_pieces(batch.column("text"), _PIECE), class_sequences(batch.column("text")), strict=True):
+            parts: dict[str, list] = {name: [] for name in ("n_tokens", "n_common", "common_sum", "room", "rare", "n_rare", "classes")}
+            for (_, data, offsets), (_, classes, bounds) in zip(text_pieces(batch.column("text"), _PIECE), class_sequences(batch.column("text")), strict=True):
                 words, at = word_hashes(data, offsets)
                 words = words.view(np.int64)
                 place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 common = known[place] == words if len(known) else np.zeros(len(words), bool)
-                sums = np.concatenate([[0.0], np.cumsum(np.where(common, known_n[place] if len(known) else 0.0, 0.0))])
-                found, rooms = np.concatenate([[0], np.cumsum(common)]), np.concatenate([[0.0], np.cumsum(room[classes])])
-                rare = np.concatenate([[0], np.cumsum(~common)])[at]
-                columns = {
-                    "row": batch.column("row").slice(first, len(at) - 1),
-                    "doc_id": batch.column("doc_id").slice(first, len(at) - 1),
-                    "n_tokens": np.diff(bounds),
-                    "n_common": np.diff(found[at]),
-                    "common_sum": np.diff(sums[at]),
-                    "path": model.log10_likelihood(classes, bounds) - np.diff(rooms[bounds]),
-                    "rare": pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(words[~common])),
-                }
-                yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()], list(columns))
+                logs = np.where(common, known_n[place], 0.0) if len(known) else np.zeros(len(words))
+                for name, each, bound in (("n_common", common, at), ("common_sum", logs, at), ("n_rare", ~common, at), ("room", room[classes], bounds)):
+                    parts[name].append(np.diff(np.concatenate([[0], np.cumsum(each)])[bound]))
+                parts["n_tokens"].append(np.diff(bounds))
+                parts["rare"].append(words[~common])
+                parts["classes"].append(classes.astype(np.int16))
+            if parts["n_tokens"]:
+                got = {name: np.concatenate(arrays) for name, arrays in parts.items()}
+                # One recursion for the whole batch: its steps are shared by all texts.
+                path = model.log10_likelihood(got["classes"], np.concatenate([[0], np.cumsum(got["n_tokens"])])) - got["room"]
+                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(got["n_rare"])]).astype(np.int32)), pa.array(got["rare"]))
+                arrays = [pa.array(x) for x in (got["n_tokens"], got["n_common"], got["common_sum"], path)]
+                names = ["row", "doc_id", "n_tokens", "n_common", "common_sum", "path", "rare"]
+                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *arrays, rare], names)
 
     kind = f"row long, doc_id {dict(texts.dtypes)['doc_id']}, n_tokens long, n_common long, common_sum double, path double, rare array<long>"
     scored = saved(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, kind), "common-scores")
