@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Java regular expressions used by the parsers.
 _LEADING_OR_TRAILING_SPACE = r"^\s+|\s+\z"
 _ONE_TRAILING_CR = "\r\\z"
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 _RELEASE_YEAR = r"\(([0-9]{4})\)"
 
 

@@ -29,8 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
-MAX_COLLECT = 10_000
-MAX_ROUNDS = 12
+MAX_COLLECT = 2_000
 
 
 @dataclass
@@ -96,7 +95,7 @@ def exact_quantiles_with(df: DataFrame, columns, probs, extra, accuracy: int = A
     if open_:
         _prove(df, xs, open_, [proposed[(t.column, t.rank)] for t in open_])
 
-    for _ in range(MAX_ROUNDS):
+    while True:
         open_ = [t for t in targets.values() if t.value is None]
         for t in open_:
             if t.lo == t.hi:
@@ -108,8 +107,6 @@ def exact_quantiles_with(df: DataFrame, columns, probs, extra, accuracy: int = A
         if not wide:
             break
         _narrow(df, xs, wide, accuracy)
-    if any(t.value is None for t in targets.values()):
-        raise RuntimeError("quantile brackets did not settle")
 
     out = {}
     for c in cols:
@@ -173,18 +170,28 @@ def _narrow(df: DataFrame, xs: dict, wide: list, accuracy: int) -> None:
 
 
 def _prove(df: DataFrame, xs: dict, targets: list, bounds: list) -> None:
-    """Count the values below and up to each proposed bracket in one pass;
-    a bracket that holds its rank replaces the target's, a refuted one
-    widens the next proposal."""
+    """Count the values below and up to both ends of each proposed bracket in one pass.
+
+    A rank that falls in the values equal to an end is settled.  One strictly
+    between the ends makes the inside the new bracket, so every bracket loses
+    its end values, however often they occur.  A refuted proposal leaves the
+    part of the old bracket on the rank's side, and the next one is wider."""
     counts = []
     for k, (t, (lo, hi)) in enumerate(zip(targets, bounds)):
         x = xs[t.column]
-        counts.append(F.count(F.when(x < F.lit(lo), 1)).alias(f"b{k}"))
-        counts.append(F.count(F.when(x <= F.lit(hi), 1)).alias(f"u{k}"))
+        for name, test in (("bl", x < F.lit(lo)), ("ul", x <= F.lit(lo)), ("bh", x < F.lit(hi)), ("uh", x <= F.lit(hi))):
+            counts.append(F.count(F.when(test, 1)).alias(f"{name}{k}"))
     row = df.agg(*counts).first()
     for k, (t, (lo, hi)) in enumerate(zip(targets, bounds)):
-        below, upto = int(row[f"b{k}"]), int(row[f"u{k}"])
-        if below <= t.rank < upto:
-            t.lo, t.hi, t.below, t.inside = lo, hi, below, upto - below
+        below_lo, upto_lo, below_hi, upto_hi = (int(row[f"{name}{k}"]) for name in ("bl", "ul", "bh", "uh"))
+        above = t.below + t.inside
+        if below_lo <= t.rank < upto_lo:
+            t.value = lo
+        elif below_hi <= t.rank < upto_hi:
+            t.value = hi
+        elif upto_lo <= t.rank < below_hi:
+            t.lo, t.hi, t.below, t.inside = math.nextafter(lo, math.inf), math.nextafter(hi, -math.inf), upto_lo, below_hi - upto_lo
+        elif t.rank < below_lo:
+            t.hi, t.inside, t.slack = math.nextafter(lo, -math.inf), below_lo - t.below, t.slack * 4
         else:
-            t.slack *= 4
+            t.lo, t.below, t.inside, t.slack = math.nextafter(hi, math.inf), upto_hi, above - upto_hi, t.slack * 4

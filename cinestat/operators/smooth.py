@@ -1,7 +1,9 @@
 """Smoothed trend with a 95 % band: a penalised cubic regression spline.
 
 The points are one per entity (movie or user): x = its rating count,
-y = its mean rating.  x is scaled to [0, 1] and expanded into a truncated
+y = its mean rating.  Counts are long-tailed, so the spline runs on log x: one
+very popular movie then leaves the shape among the others to the others.  log x
+is scaled to [0, 1] and expanded into a truncated
 power basis 1, u, u^2, u^3, (u - k_j)^3_+ with knots at quantiles of x; the
 jump coefficients carry a ridge penalty whose weight is chosen by
 generalised cross-validation (Ruppert, Wand and Carroll, "Semiparametric
@@ -87,22 +89,22 @@ class TrendModel:
 
     def basis_columns(self, x):
         """Intercept and basis of column ``x`` as Spark expressions."""
-        u = (x - F.lit(float(self.lo))) / F.lit(float((self.hi - self.lo) or 1.0))
+        u = (F.log(x) - F.lit(float(self.lo))) / F.lit(float((self.hi - self.lo) or 1.0))
         return [F.lit(1.0)] + _basis_columns(u, self.knots)
 
     def sigma2(self) -> float:
         return self.rss / (self.n - self.edf) if self.n > self.edf else float("nan")
 
     def curve(self, x: np.ndarray):
-        gz = _basis_numpy((x - self.lo) / ((self.hi - self.lo) or 1.0), self.knots)
+        gz = _basis_numpy((np.log(x) - self.lo) / ((self.hi - self.lo) or 1.0), self.knots)
         fit = gz @ self.beta
         se = np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", gz, self.inverse, gz) * self.sigma2(), 0.0))
         return fit, se
 
 
 def fit_trend(points: DataFrame, x: str = "n", y: str = "mean", knots: int = KNOTS):
-    """Penalised spline of y on x over one point per row of ``points``."""
-    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
+    """Penalised spline of y on log x (x > 0) over one point per row of ``points``."""
+    pts = points.select(F.log(F.col(x).cast("double")).alias("x"), F.col(y).cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )
     probs = [(i + 1) / (knots + 1) for i in range(knots)]
@@ -141,7 +143,7 @@ def trend(spark: SparkSession, points: DataFrame, x: str = "n", y: str = "mean",
     model = fit_trend(points, x, y, knots)
     if model is None:
         return spark.createDataFrame([], TREND_DDL)
-    gx = np.linspace(model.lo, model.hi, grid)
+    gx = np.exp(np.linspace(model.lo, model.hi, grid))
     fit, se = model.curve(gx)
     rows = [
         (i + 1, float(gx[i]), float(fit[i]), float(se[i]), float(fit[i] - Z_975 * se[i]), float(fit[i] + Z_975 * se[i]),

@@ -1,16 +1,14 @@
 """Ingest jobs: export lines to typed ratings, catalog updates, the clean
 ratings table and the tables kept current by merges.
 
-Writes are idempotent.  Typed rows and quarantined lines are partitioned by
-source file and written with dynamic partition overwrite, so rerunning a
-file (or restarting after a failure) replaces that file's partition instead
-of appending it twice.  Merged tables are rebuilt from the stored table and
-the new input, checkpointed, then written over the old version.
+Stored tables change in versions that are published in one last step, with
+the ids of the lines or events that they hold.  A rerun, also after a crash,
+applies only what no published version has, so nothing is lost or counted
+twice; a file that arrives in parts keeps its earlier lines.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,41 +16,30 @@ from cinestat.operators import clean, upsert
 from cinestat.plans.common import load_movies, load_valid
 from cinestat.session import checkpointed, new_run_dir
 from cinestat.sources import lines as parse
-from cinestat.sources import tables
+from cinestat.sources import tables, versions
 from cinestat.sources.artifacts import load_table
 
 
-def _write_by_file(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(path)
-    )
+def _unseen(rows: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
+    return rows if seen is None else rows.join(seen.select(key), key, "left_anti").select(*rows.columns)
 
 
-def commit_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` (which may read it):
-    ``df`` is checkpointed first, so the old files are no longer needed
-    when they are overwritten."""
-    frozen = checkpointed(df)
-    frozen.write.mode("overwrite").parquet(path)
-    return load_table(df.sparkSession, path)
+def ingest_rating_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Parse export lines and add those not stored yet; returns all typed rows.
 
-
-def ingest_rating_lines(lines: DataFrame, ratings_path: str, quarantine_path: str) -> DataFrame:
-    """Parse export lines; write typed rows and the quarantine by file."""
+    The tables ``ratings`` and ``quarantine`` below ``path`` are published together.
+    """
+    spark = lines.sparkSession
     parsed = parse.parse_rating_lines(lines)
-    _write_by_file(parse.good_rating_lines(parsed), ratings_path)
-    _write_by_file(parse.quarantined_lines(parsed), quarantine_path)
-    return load_table(lines.sparkSession, ratings_path)
+    added = {"ratings": parse.good_rating_lines(parsed), "quarantine": parse.quarantined_lines(parsed)}
+    versions.publish(spark, path, {name: _unseen(rows, versions.read_all(spark, path, name), "line_id") for name, rows in added.items()})
+    return versions.read_all(spark, path, "ratings")
 
 
 def ratings_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ratings of the good export lines, written by source file."""
     root = new_run_dir(spark, "ratings-ingest")
-    ingest_rating_lines(tables.rating_lines(spark, folder), f"{root}/ratings", f"{root}/quarantine")
-    typed = load_table(spark, f"{root}/ratings")
+    typed = ingest_rating_lines(tables.rating_lines(spark, folder), root)
     return typed.select("line_id", "file_name", "line_no", "user_id", "movie_id", "rating", "ts")
 
 
@@ -72,22 +59,23 @@ def catalog_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "line", "reason")
 
 
-def apply_catalog_updates(movies: DataFrame, lines: DataFrame, catalog_path: str, quarantine_path: str) -> DataFrame:
-    """Upsert good update lines into the catalog; quarantine the rest."""
+def apply_catalog_updates(movies: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Upsert good update lines into the catalog; quarantine the rest.
+
+    The new ``movies`` and ``quarantine`` are published together below ``path``.
+    """
     parsed = parse.parse_movie_lines(lines)
     bad = parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "line", "reason")
-    _write_by_file(bad, quarantine_path)
     good = parsed.where(F.col("reason").isNull())
     merged = upsert.merge_catalog(movies, upsert.latest_catalog_lines(good))
-    return commit_table(merged, catalog_path)
+    versions.publish(movies.sparkSession, path, {"movies": merged, "quarantine": bad})
+    return versions.read_latest(movies.sparkSession, path, "movies")
 
 
 def catalog_update_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The whole catalog after applying the update lines, later lines winning."""
     root = new_run_dir(spark, "catalog-merge")
-    return apply_catalog_updates(
-        load_movies(spark, folder), tables.movie_lines(spark, folder), f"{root}/movies", f"{root}/quarantine"
-    )
+    return apply_catalog_updates(load_movies(spark, folder), tables.movie_lines(spark, folder), root)
 
 
 def clean_load(log: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -107,53 +95,50 @@ def ratings_log_clean_load(spark: SparkSession, folder: str) -> DataFrame:
 # Current ratings and incremental statistics
 
 
-def apply_events(spark: SparkSession, events: DataFrame, current_path: str, applied_path: str) -> DataFrame:
-    """Merge valid events into the current-ratings table.
+def apply_events(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    """Merge valid events into the current-ratings table below ``path``.
 
-    Events whose id is already recorded as applied are ignored, so a rerun
-    of the same batch leaves the table unchanged and versions exact.  The
-    first load has nothing to merge with and writes both tables directly.
-    The applied ids only ever grow, so a merge appends the batch's new ids
-    instead of rewriting the whole id table.
+    Events that a published version has applied are ignored.  Each version
+    holds the whole table and the ids that it added.
     """
     batch = events.select("event_id", "user_id", "movie_id", "rating", "ts").dropDuplicates(["event_id"])
-    try:
-        current = load_table(spark, current_path)
-        applied = load_table(spark, applied_path)
-    except AnalysisException:
-        fresh = checkpointed(batch)
-        fresh.select("event_id").write.mode("overwrite").parquet(applied_path)
-        upsert.current_ratings(fresh).select(*upsert.CURRENT_COLUMNS).write.mode("overwrite").parquet(current_path)
-        return load_table(spark, current_path)
-    fresh = checkpointed(batch.join(applied, "event_id", "left_anti"))
-    merged = upsert.merge_current_ratings(current, fresh)
-    fresh.select("event_id").write.mode("append").parquet(applied_path)
-    return commit_table(merged, current_path)
+    current = versions.read_latest(spark, path, "current")
+    fresh = checkpointed(_unseen(batch, versions.read_all(spark, path, "applied"), "event_id"))
+    if current is None:
+        merged = upsert.current_ratings(fresh).select(*upsert.CURRENT_COLUMNS)
+    else:
+        merged = upsert.merge_current_ratings(current, fresh)
+    versions.publish(spark, path, {"current": merged, "applied": fresh.select("event_id")})
+    return versions.read_latest(spark, path, "current")
 
 
 def current_ratings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's current rating of each movie after merging the log."""
     root = new_run_dir(spark, "current-ratings")
     valid = load_valid(spark, folder)
-    return apply_events(spark, valid, f"{root}/current", f"{root}/applied")
+    return apply_events(spark, valid, root)
+
 
+def refresh_stats(spark: SparkSession, new_ratings: DataFrame, path: str, key: str) -> DataFrame:
+    """Fold new ratings (``key``, user_id, movie_id, rating) into the statistics below ``path``.
 
-def refresh_stats(spark: SparkSession, new_ratings: DataFrame, stats_path: str) -> DataFrame:
-    """Fold new ratings (user_id, movie_id, rating) into stored statistics."""
-    try:
-        stored = load_table(spark, stats_path)
-    except AnalysisException:
-        first = upsert.finish_stats(upsert.key_sums(new_ratings))
-        first.write.mode("overwrite").parquet(stats_path)
-        return load_table(spark, stats_path)
-    return commit_table(upsert.merge_stats(stored, new_ratings), stats_path)
+    ``key`` names the rows' id column; rows that a published version has
+    folded in under that id are ignored.
+    """
+    stored, applied = versions.read_latest(spark, path, "stats"), versions.read_all(spark, path, "applied")
+    rows = new_ratings.select(F.lit(key).alias("kind"), F.col(key).alias("id"), "user_id", "movie_id", "rating")
+    if applied is not None:
+        rows = rows.join(applied, ["kind", "id"], "left_anti")
+    fresh = checkpointed(rows)
+    merged = upsert.finish_stats(upsert.key_sums(fresh)) if stored is None else upsert.merge_stats(stored, fresh)
+    versions.publish(spark, path, {"stats": merged, "applied": fresh.select("kind", "id")})
+    return versions.read_latest(spark, path, "stats")
 
 
 def incremental_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user and per-movie statistics of the log, then refreshed with the
     ratings of the good export lines, without recomputing the log's part."""
     root = new_run_dir(spark, "stats-refresh")
-    stats_path = f"{root}/stats"
-    refresh_stats(spark, load_valid(spark, folder), stats_path)
-    typed = ingest_rating_lines(tables.rating_lines(spark, folder), f"{root}/ratings", f"{root}/quarantine")
-    return refresh_stats(spark, typed, stats_path)
+    refresh_stats(spark, load_valid(spark, folder), f"{root}/stats", "event_id")
+    typed = ingest_rating_lines(tables.rating_lines(spark, folder), f"{root}/lines")
+    return refresh_stats(spark, typed, f"{root}/stats", "line_id")

@@ -15,8 +15,8 @@ from cinestat.functions.numeric import is_star
 from cinestat.functions.text import drop_trailing_cr, is_digits, split_fixed, strip_space
 
 RATING_FIELDS = 4
-_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-_EPOCH_SECONDS = r"^[0-9]{1,10}$"
+_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+_EPOCH_SECONDS = r"^[0-9]{1,10}\z"
 
 
 def _reason(*checks: tuple[Column, str]) -> Column:
@@ -26,12 +26,17 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return out.otherwise(F.lit(None).cast("string"))
 
 
+def _is_id(text: Column) -> Column:
+    """Decimal digits that fit a 64-bit integer."""
+    return is_digits(text) & text.try_cast("bigint").isNotNull()
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Type rating export lines.
 
     A line loses one trailing carriage return and the white space at both
     ends, then splits on ``::``.  A good line has four fields: user and
-    movie ids of decimal digits, a decimal rating on the star scale ('4' and
+    movie ids of decimal digits that fit 64 bits, a decimal rating on the star scale ('4' and
     '4.0' alike) and epoch seconds of one to ten digits.  Reasons, first
     match wins: blank, field_count, bad_id, bad_rating, bad_timestamp.
     """
@@ -42,7 +47,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     reason = _reason(
         (text == "", "blank"),
         (F.size(parts) != RATING_FIELDS, "field_count"),
-        (~(is_digits(f[0]) & is_digits(f[1])), "bad_id"),
+        (~(_is_id(f[0]) & _is_id(f[1])), "bad_id"),
         (~F.coalesce(is_star(rating_num), F.lit(False)), "bad_rating"),
         (~f[3].rlike(_EPOCH_SECONDS), "bad_timestamp"),
     )
@@ -93,13 +98,13 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
 
     A line loses one trailing carriage return, splits into three fields and
     each field is trimmed.  Reasons, first match wins: blank (nothing left
-    after trimming), bad_id (id not decimal digits), no_title.
+    after trimming), bad_id (id not decimal digits or too large for 64 bits), no_title.
     """
     text = drop_trailing_cr(F.col("line"))
     f1, f2, f3 = (strip_space(c) for c in split_fixed(text, "::", 3))
     reason = _reason(
         (strip_space(text) == "", "blank"),
-        (~is_digits(f1), "bad_id"),
+        (~_is_id(f1), "bad_id"),
         (f2 == "", "no_title"),
     )
     return lines.select(

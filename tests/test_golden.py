@@ -250,3 +250,11 @@ def test_exact_quantiles_against_numpy(spark):
     assert got["b"] == pytest.approx(list(np.quantile(b, probs)), rel=1e-12)
     empty = exact_quantiles(df.where("a < 0"), ["a"], probs)
     assert empty["a"] == [None] * len(probs)
+
+
+def test_exact_quantiles_of_few_frequent_values(spark):
+    from cinestat.operators.quantiles import exact_quantiles
+
+    df = spark.range(240_000).select((F.col("id") % 24).cast("double").alias("a"))
+    expected = np.quantile(np.arange(240_000) % 24, [0, 0.25, 0.5, 0.75, 1])
+    assert exact_quantiles(df, ["a"], [0, 0.25, 0.5, 0.75, 1])["a"] == pytest.approx(list(expected))

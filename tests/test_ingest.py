@@ -81,11 +81,11 @@ def test_current_ratings_rerun_and_batches(spark, tmp_path):
         ],
         "event_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint",
     )
-    cur, applied = str(tmp_path / "cur"), str(tmp_path / "applied")
-    ingest.apply_events(spark, events.where("event_id in (3, 5)"), cur, applied)
-    ingest.apply_events(spark, events.where("event_id in (1, 2, 4)"), cur, applied)
-    once = sorted(tuple(r) for r in ingest.apply_events(spark, events, cur, applied).collect())
-    again = sorted(tuple(r) for r in ingest.apply_events(spark, events, cur, applied).collect())
+    path = str(tmp_path / "current")
+    ingest.apply_events(spark, events.where("event_id in (3, 5)"), path)
+    ingest.apply_events(spark, events.where("event_id in (1, 2, 4)"), path)
+    once = sorted(tuple(r) for r in ingest.apply_events(spark, events, path).collect())
+    again = sorted(tuple(r) for r in ingest.apply_events(spark, events, path).collect())
     assert once == again
     assert once == sorted([(10, 100, 5.0, 70, 3, 3), (11, 100, 2.0, 10, 4, 1), (10, 101, 1.0, 90, 5, 1)])
     direct = sorted(tuple(r) for r in upsert.current_ratings(events).collect())
@@ -96,19 +96,52 @@ def test_catalog_merge_is_idempotent(spark, tmp_path, data_root):
     folder = f"{data_root}/sf0.01"
     movies = spark.read.parquet(f"{folder}/movies.parquet")
     lines = spark.read.parquet(f"{folder}/movie_lines.parquet")
-    first = ingest.apply_catalog_updates(movies, lines, str(tmp_path / "a"), str(tmp_path / "qa"))
-    second = ingest.apply_catalog_updates(first, lines, str(tmp_path / "b"), str(tmp_path / "qb"))
+    first = ingest.apply_catalog_updates(movies, lines, str(tmp_path / "a"))
+    second = ingest.apply_catalog_updates(first, lines, str(tmp_path / "b"))
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
 
 
 def test_ingest_rerun_adds_nothing(spark, tmp_path, data_root):
     lines = spark.read.parquet(f"{data_root}/odd/rating_lines.parquet")
-    path, q = str(tmp_path / "r"), str(tmp_path / "q")
-    n1 = ingest.ingest_rating_lines(lines, path, q).count()
-    n2 = ingest.ingest_rating_lines(lines.where(F.col("line_no") > 0), path, q).count()
+    path = str(tmp_path / "r")
+    n1 = ingest.ingest_rating_lines(lines, path).count()
+    n2 = ingest.ingest_rating_lines(lines.where(F.col("line_no") > 0), path).count()
     assert n1 == n2
 
 
+def test_file_in_two_parts_keeps_its_lines_and_name(spark, tmp_path):
+    # Made-up export lines; the last one has an id too large for 64 bits.
+    rows = [(1, "0012", 1, "7::42::3.5::1000"), (2, "0012", 2, "8::42::4::1001"), (3, "0012", 3, "99999999999999999999::42::4::1001")]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string")
+    ingest.ingest_rating_lines(lines.where("line_id = 1"), str(tmp_path / "r"))
+    got = ingest.ingest_rating_lines(lines.where("line_id > 1"), str(tmp_path / "r")).collect()
+    assert sorted((r.line_id, r.file_name) for r in got) == [(1, "0012"), (2, "0012")]
+
+
+@pytest.mark.parametrize("stop_after", ["current", "applied"])
+def test_merge_survives_a_crash_after_each_write(spark, tmp_path, monkeypatch, stop_after):
+    events = spark.createDataFrame([(1, 10, 100, 3.0, 50), (2, 10, 100, 4.0, 70), (3, 11, 100, 2.0, 10)], "event_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint")
+    path = str(tmp_path / "current")
+    ingest.apply_events(spark, events.where("event_id = 1"), path)
+    whole = ingest.versions.publish
+
+    def dies(spark, path, tables):
+        written = dict(list(tables.items())[: list(tables).index(stop_after) + 1])
+        monkeypatch.setattr(ingest.versions, "MARKER", "_never")
+        try:
+            whole(spark, path, written)
+        finally:
+            monkeypatch.setattr(ingest.versions, "MARKER", "_PUBLISHED")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ingest.versions, "publish", dies)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.apply_events(spark, events, path)
+    monkeypatch.setattr(ingest.versions, "publish", whole)
+    got = sorted(tuple(r) for r in ingest.apply_events(spark, events, path).collect())
+    assert got == [(10, 100, 4.0, 70, 2, 2), (11, 100, 2.0, 10, 3, 1)]
+
+
 def test_raw_text_files_parse_like_the_table(spark, tmp_path):
     from cinestat.sources.lines import parse_rating_lines, read_text_lines, with_line_ids
 

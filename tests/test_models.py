@@ -165,13 +165,13 @@ def test_trend_equals_in_memory_fit(spark, sf_mid):
     pts = popularity(valid_ratings(tables.ratings_log(spark, sf_mid)), "movie_id")
     model = smooth.fit_trend(pts)
     data = np.array([(float(r["n"]), float(r["mean"])) for r in pts.collect()])
-    x, y = data[:, 0], data[:, 1]
+    x, y = np.log(data[:, 0]), data[:, 1]
     z = smooth._basis_numpy((x - x.min()) / (x.max() - x.min()), model.knots)
     penalty = np.diag([0.0] * 4 + [1.0] * len(model.knots))
     beta = np.linalg.solve(z.T @ z + model.lam * penalty, z.T @ y)
     grid = np.linspace(x.min(), x.max(), 80)
     zg = smooth._basis_numpy((grid - x.min()) / (x.max() - x.min()), model.knots)
-    assert np.allclose(model.curve(grid)[0], zg @ beta, rtol=1e-6, atol=1e-6)
+    assert np.allclose(model.curve(np.exp(grid))[0], zg @ beta, rtol=1e-6, atol=1e-6)
     table = smooth.trend(spark, pts).collect()
     assert len(table) == 80 and all(r["lower"] <= r["fit"] <= r["upper"] for r in table)
     at_points = smooth.trend_points(pts, "movie_id").orderBy("movie_id").collect()
@@ -179,7 +179,26 @@ def test_trend_equals_in_memory_fit(spark, sf_mid):
     fit, se = model.curve(px)
     assert np.allclose([r["fit"] for r in at_points], fit, rtol=1e-9, atol=1e-9)
     assert np.allclose([r["se"] for r in at_points], se, rtol=1e-6, atol=1e-9)
-    assert np.allclose(fit, _basis(px, x, model.knots) @ beta, rtol=1e-6, atol=1e-6)
+    assert np.allclose(fit, _basis(np.log(px), x, model.knots) @ beta, rtol=1e-6, atol=1e-6)
+
+
+def test_trend_follows_a_known_curve_beside_a_very_popular_movie(spark):
+    rng = np.random.default_rng(3)
+    n = np.sort(np.append(np.exp(rng.uniform(0, 6, 2000)).astype(int) + 1, 60_000))
+    truth = 3 + 0.12 * np.log(n)
+    rows = [(i, int(c), float(t + e)) for i, (c, t, e) in enumerate(zip(n, truth, rng.normal(0, 0.1, len(n))))]
+    points = spark.createDataFrame(rows, "movie_id bigint, n bigint, mean double")
+    fit = np.array([r["fit"] for r in smooth.trend_points(points, "movie_id").orderBy("movie_id").collect()])
+    assert all(abs(part.mean()) < 0.05 for part in np.array_split(fit - truth, 8))
+
+
+def test_network_batches_do_not_depend_on_the_input_partitions(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 2))
+    rows = [(float(a), float(b), float(a - b), bool(i % 10)) for i, (a, b) in enumerate(x)]
+    data = spark.createDataFrame(rows, "x0 double, x1 double, rating double, is_train boolean")
+    runs = [neural.train_network(data.repartition(k), hidden=(4,), epochs=2, batch_size=100) for k in (2, 16)]
+    assert np.allclose(runs[0].network.params, runs[1].network.params)
 
 
 def _basis(points, x, knots):
