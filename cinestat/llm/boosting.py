@@ -28,7 +28,7 @@ class BoostedTrees:
         return total
 
 
-def fit_trees(rows: np.ndarray, target: np.ndarray, trees: int = 25, depth: int = 3, rate: float = 0.3, ridge: float = 1.0) -> BoostedTrees:
+def fit_trees(rows: np.ndarray, target: np.ndarray, trees: int = 25, depth: int = 4, rate: float = 0.3, ridge: float = 1.0) -> BoostedTrees:
     """Fit to the logistic loss with second-order steps; thresholds are column quantiles."""
     share = (target.sum() + 1) / (len(target) + 2)
     start = float(np.log(share / (1 - share)))

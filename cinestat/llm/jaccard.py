@@ -135,7 +135,7 @@ def search_chunk(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """
     rows = rows.drop_duplicates("set_id").sort_values(["n", "set_id"], ignore_index=True)
     ids, sizes, copies, part = rows["set_id"].tolist(), rows["n"].tolist(), rows["copies"].tolist(), rows["part"].tolist()
-    across = len(set(part)) > 1
+    across = bool((rows["low"] != rows["high"]).any())  # then only pairs from different chunks are new
     parent, links = list(range(len(ids))), [0] * len(ids)
 
     def root(i: int) -> int:

@@ -196,7 +196,7 @@ def fit_main_text(pages: DataFrame, html: str = "html") -> BoostedTrees:
         target = tree.labels()
         mixed = PageTree(_ENDING.sub(f'<div class="{words[i % len(words)]}">{prose}</div></article>', page, count=1))
         prose = f"<p>{escape(tree.text(target == 1))[:2000]}</p>".replace("\\", " ") * (1 + i % 3)
-        for tree, names in ((tree, True), (tree, False), (mixed, True)):
+        for tree, names in ((tree, True), (tree, False), (mixed, True), (mixed, True)):
             target = tree.labels()
             rows.append(tree.features(names)[target >= 0])
             labels.append(target[target >= 0])
