@@ -276,54 +276,29 @@ def forward_select(m: Moments, base, candidates) -> Selection:
 
 
 # ---------------------------------------------------------------------------
-# Student's t distribution through the regularised incomplete beta function.
-
-
-def _betacf(a: float, b: float, x: float, max_iter: int = 100_000, eps: float = 1e-15) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+# Student's t distribution by integration of its density.
+
+#: Distances from the integral's lower end, closer and closer towards it and
+#: doubly exponentially far away from it, and the width that each stands for.
+_PLACE = np.arange(-4.5, 4.5, 1 / 64)
+_DISTANCE = np.exp(np.pi / 2 * np.sinh(_PLACE))
+_WIDTH = _DISTANCE * np.pi / 2 * np.cosh(_PLACE) / 64
 
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1) / (a + b + 2):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+def _area_beyond(t: float, df: float) -> float:
+    """Integral of (1 + x^2 / df)^(-(df + 1) / 2) over x > t."""
+    return float(np.exp(-(df + 1) / 2 * np.log1p((t + _DISTANCE) ** 2 / df)) @ _WIDTH)
 
 
 def t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| > |t|) for Student's t with df degrees of freedom."""
-    if math.isnan(t):
+    """P(|T| > |t|) for Student's t with df degrees of freedom.
+
+    The density's constant cancels in the ratio of the two areas, so no gamma
+    function loses digits when df is very large.
+    """
+    if math.isnan(t) or df <= 0:
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return _area_beyond(abs(t), df) / _area_beyond(0.0, df)
 
 
 def coefficient_rows(fit: LinearFit) -> list:

@@ -150,6 +150,7 @@ def test_student_t_p_values_against_integration():
         dens = np.exp(logc - (df + 1) / 2 * np.log1p(grid**2 / df))
         tail = float(np.sum((dens[1:] + dens[:-1]) / 2 * np.diff(grid)))
         assert t_two_sided_p(t, df) == pytest.approx(2 * tail, rel=1e-5, abs=1e-12)
+    assert t_two_sided_p(2.0, 1e13) == pytest.approx(math.erfc(2**0.5), rel=1e-9)
 
 
 def test_quartiles_by_interpolation(spark):
