@@ -175,7 +175,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, doc_id
     filled = rows.where("n > 0")
     sets = saved(filled.groupBy("set_id", "n").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "shingle-sets")
 
-    blocks = saved(connected_components(_shared_files(filled, percent), "set_id", "hub"), "shingle-blocks")
+    blocks = saved(connected_components(_shared_files(filled, sets, percent), "set_id", "hub"), "shingle-blocks")
     members = sets.join(blocks, sets.set_id == blocks.node).select("set_id", "n", "first_id", "copies", F.col("component").alias("block"))
     members = saved(members, "block-members")
     weights = members.groupBy("block").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("parts"))
@@ -194,15 +194,16 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, doc_id
     )
 
 
-def _shared_files(filled: DataFrame, percent: int) -> DataFrame:
+def _shared_files(filled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(set_id, hub): sets filed under a common shingle, tied to the smallest of them."""
-    postings = filled.select("doc_id", "set_id", "n", F.size("prefix").alias("counted"), F.explode("prefix").alias("shingle"))
+    postings = filled.select("set_id", F.explode("prefix").alias("shingle"))
     common = postings.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
     # A set's shingles that no other set has come first, then the others from rare to common.
-    shared = postings.join(common.select("shingle", "texts"), "shingle").groupBy("doc_id", "set_id", "n", "counted")
-    ordered = shared.agg(F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("shared"))
+    shared = postings.join(common.select("shingle", "texts"), "shingle").groupBy("set_id")
+    ordered = shared.agg(F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("shared")).join(sets.select("set_id", "n"), "set_id")
     # One more than needed covers the rounding of sets of slightly different size.
-    left = F.col("n") - F.ceil(F.col("n") * percent / 100) + 2 - (F.col("counted") - F.size("shared"))
+    filed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    left = filed + 1 - (F.least(filed * COUNTED, F.col("n")) - F.size("shared"))
     filed = ordered.where(left > 0).select("set_id", F.explode(F.slice("shared", F.lit(1), left.cast("int"))["shingle"]).alias("shingle")).distinct()
     filed = saved(filed, "filed-sets")
     hubs = filed.groupBy("shingle").agg(F.min("set_id").alias("hub"))
