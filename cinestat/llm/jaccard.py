@@ -34,8 +34,6 @@ from cinestat.llm.components import connected_components
 from cinestat.llm.words import mix, shingle_hashes, text_pieces, word_hashes
 
 SKETCH_BITS = 18
-#: The longer beginning of a set has this many times the shingles that it is filed under.
-COUNTED = 2
 #: Shingles that one search task holds at most (one set may exceed it alone).
 TASK_SHINGLES = 1 << 20
 #: Weight of a merge step against a binary search, as DivideSkip's paper sets it.
@@ -70,11 +68,16 @@ def _filed(n, percent: int):
     return n - -(-percent * n // 100) + 1
 
 
+def _counted(n, percent: int):
+    """Length of the longer beginning of a set of ``n``: half as much again, rounded up, if it has so many."""
+    return np.minimum(_filed(n, percent) + (_filed(n, percent) + 1) // 2, n)
+
+
 def _prefixes(docs: DataFrame, size: int, percent: int, sketch: np.ndarray) -> DataFrame:
     """doc_id, set_id (hash of the whole set), n and its first shingles in the sketch's order.
 
     Of ``k = n - least overlap + 1`` shingles at the beginning a partner
-    shares one at least; of ``COUNTED * k`` it shares all but ``k - 1``.
+    shares one at least; of the longer beginning it shares all but ``k - 1``.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +88,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int, sketch: np.ndarray) -> D
                 total = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(1)))])
                 set_ids = mix(total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
                 order = np.lexsort((hashes, sketch[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], np.repeat(np.arange(len(n)), n)))
-                length = np.where(n > 0, np.minimum(COUNTED * _filed(n, percent), n), 0)
+                length = np.where(n > 0, _counted(n, percent), 0)
                 place = np.arange(len(hashes)) - np.repeat(bounds[:-1], n)
                 chosen = hashes[order][place < np.repeat(length, n)].view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(chosen))
@@ -203,7 +206,7 @@ def _shared_files(filled: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     ordered = shared.agg(F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("shared")).join(sets.select("set_id", "n"), "set_id")
     # One more than needed covers the rounding of sets of slightly different size.
     filed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    left = filed + 1 - (F.least(filed * COUNTED, F.col("n")) - F.size("shared"))
+    left = filed + 1 - (F.least(filed + F.ceil(filed / 2), F.col("n")) - F.size("shared"))
     filed = ordered.where(left > 0).select("set_id", F.explode(F.slice("shared", F.lit(1), left.cast("int"))["shingle"]).alias("shingle")).distinct()
     filed = saved(filed, "filed-sets")
     hubs = filed.groupBy("shingle").agg(F.min("set_id").alias("hub"))

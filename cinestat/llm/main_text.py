@@ -150,7 +150,7 @@ class PageTree(HTMLParser):
             rows[i] = (
                 depth[i], size, size / (tags[i] + 1), linked[i] / size, stops[i] / size, size / (chars[0] + 1),
                 own[i] / size, place[i] / siblings, *named,
-            )
+            )
         return rows
 
     def labels(self) -> np.ndarray:

@@ -25,7 +25,7 @@ from cinestat.llm.words import text_pieces
 STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "!": "il", "|": "il", "@": "a", "$": "s", "+": "t", "(": "c", "<": "c",
-}
+}
 #: Natural-log costs of the channel.
 SUBSTITUTED, DROPPED, SEPARATED, REPEATED = -0.7, -6.0, -1.0, -0.5
 

@@ -66,6 +66,20 @@ def test_chunks_of_a_large_block_lose_no_link(docs, monkeypatch):
     assert sorted(map(tuple, jaccard.similar_components(docs.where("doc_id >= 100")).collect())) == whole
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_filed_beginnings_of_similar_sets_meet(percent):
+    for n in range(1, 250):
+        for m in range(n, n * 100 // percent + 1):
+            shared = -(-percent * (n + m) // (100 + percent))  # the least overlap of two similar sets
+            filed, counted = [jaccard._filed(x, percent) + 1 for x in (n, m)], [int(jaccard._counted(x, percent)) for x in (n, m)]
+            for own in {0, min(n - shared, counted[0])}:
+                for other in {0, min(m - shared, counted[1])}:
+                    inside = min(counted[0] - own, shared), min(counted[1] - other, shared)
+                    # Ahead of the rarest shingle that both beginnings hold come at most these.
+                    ahead = own + inside[0] - min(inside), other + inside[1] - min(inside)
+                    assert min(inside) > 0 and ahead[0] < min(filed[0], counted[0]) and ahead[1] < min(filed[1], counted[1])
+
+
 def test_t_occurrence_counts_every_list():
     draw = np.random.default_rng(1)
     lists = {x: np.unique(draw.integers(0, 60, draw.integers(1, 60))) for x in range(40)}
@@ -150,7 +164,7 @@ def test_main_text(spark):
     odd = [
         f"<body><div class=menu><a>Home</a></div><article><h1>A &amp; b</h1>{prose}<div class=comments>{prose}</div></article><script>x</script>",
         None, "", "<![odd <p",
-    ]
+    ]
     tried = spark.createDataFrame(list(enumerate(odd)), "page_id bigint, html string").select("page_id", main_text.main_text(model)(F.col("html")).alias("t"))
     texts = [r.t for r in tried.orderBy("page_id").collect()]
     assert texts[0] == " ".join(("A & b " + re.sub("<[^>]*>", " ", prose)).split()) and texts[1:3] == ["", ""]
@@ -167,7 +181,7 @@ def test_archives_round_trip(spark, tmp_path):
         assert (rows[page].payload_bytes, rows[page].payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
     assert {p: (r.record_type, r.refers_to) for p, r in rows.items()} == {
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None),
-    }
+    }
     old, new = ([gzip.decompress(f.read_bytes()) for f in sorted((tmp_path / d).rglob("part-*")) if "kind=index" not in str(f)] for d in ("one", "many"))
     assert sorted(x for x in old if x) == sorted(x for x in new if x)
 
