@@ -10,8 +10,8 @@ histograms of at most a few hundred rows) ever reach the Spark driver.
 Layout:
 
 * ``functions`` - column expressions (text, calendar, numeric helpers).
-* ``sources``   - readers for the tables, delimited text lines, archives and
-                  saved artifacts.
+* ``sources``   - readers for the tables, delimited text lines and saved
+                  artifacts.
 * ``operators`` - relational building blocks: cleaning, statistics, split,
                   features, linear model, ranking, density, smoothing,
                   network, upserts.

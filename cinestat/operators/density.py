@@ -14,19 +14,18 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestat.functions.numeric import clip, round_half_star
 from cinestat.operators.split import _quantile_from_histogram
 
 GRID_POINTS = 512
 CUT = 3.0
-# The histogram of rounded values is tiny; refuse inputs that are not.
-MAX_DISTINCT_VALUES = 10_000
 
 
 def value_histogram(df: DataFrame, column: str) -> list[tuple[float, int]]:
-    rows = df.where(F.col(column).isNotNull()).groupBy(column).count().limit(MAX_DISTINCT_VALUES + 1).collect()
-    if len(rows) > MAX_DISTINCT_VALUES:
-        raise ValueError(f"{column} has more than {MAX_DISTINCT_VALUES} distinct values; round it first")
-    return sorted((float(r[column]), int(r["count"])) for r in rows)
+    """(half-star value, rows), ascending: at most ten values on the star scale."""
+    stars = round_half_star(clip(F.col(column)))
+    rows = df.where(F.col(column).isNotNull()).groupBy(stars.alias("value")).agg(F.count("*")).collect()
+    return sorted((float(value), int(n)) for value, n in rows)
 
 
 def bandwidth(hist: list[tuple[float, int]]) -> float:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.calendar import calendar_parts
@@ -141,7 +141,7 @@ def fit_features(train: DataFrame, movies: DataFrame, share=GENRE_SHARE) -> Feat
         F.sum("item_total").alias("total"),
         F.sum("item_total_sq").alias("total_sq"),
     )
-    by_genre = by_genre.withColumn("all_n", F.sum("n").over(Window.partitionBy()))
+    by_genre = by_genre.withColumn("all_n", items.agg(F.sum("item_n")).scalar())
     frequent = by_genre.where(
         F.col("genres").isNotNull()
         & (F.col("n") * F.lit(share.denominator) > F.col("all_n") * F.lit(share.numerator))

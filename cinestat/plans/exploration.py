@@ -172,6 +172,19 @@ def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return genres.user_genre_affinity(load_valid(spark, folder), load_movies(spark, folder))
 
 
+def genre_rating_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Interval per single genre and UTC year of rating: which genres drift.
+
+    Ratings are summed per movie and year before the movie's genres share them.
+    """
+    year = calendar_parts(F.col("ts"))["rate_year"].alias("rate_year")
+    sums = stats.sums_by(load_valid(spark, folder).select("movie_id", year, "rating"), ["movie_id", "rate_year"])
+    single = load_movies(spark, folder).select("movie_id", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre"))
+    keys = ["genre", "rate_year"]
+    table = stats.sums_to_moments(stats.rollup_sums(sums.join(single.where("genre != ''"), "movie_id"), keys), keys)
+    return stats.with_interval(table).select(*keys, "n", "mean", "se", "lower", "upper")
+
+
 # ---------------------------------------------------------------------------
 # All interval tables in one job
 

@@ -1,7 +1,7 @@
 """Query functions of the split, feature, linear model and recommendation
 jobs.  Each takes a session and the folder of the service's tables.
 
-They share one run of the linear model job per session and folder: the
+They share one run of the linear model job per session and input files: the
 first query runs it into a fresh folder below the checkpoint root and the
 others reload its saved tables (the run is deterministic, so reusing it is
 the same as recomputing it).
@@ -9,8 +9,6 @@ the same as recomputing it).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +17,10 @@ from cinestat.operators import features as fx
 from cinestat.operators import linear, recommend
 from cinestat.operators.density import density_grid, value_histogram
 from cinestat.operators.summary import column_summary
-from cinestat.plans.common import load_movies, load_valid
+from cinestat.plans.common import input_state, load_movies, load_valid
 from cinestat.plans.model_run import ModelRun, run_rating_model, split_errors
 from cinestat.schema import BASE_TERMS, FEATURES
-from cinestat.session import new_run_dir
+from cinestat.session import checkpointed, new_run_dir
 from cinestat.sources import tables
 from cinestat.sources.artifacts import save_document, save_table
 
@@ -33,7 +31,7 @@ FEATURE_TABLE_COLUMNS = ["event_id", "split", "rating", *FEATURES]
 
 def model_run(spark: SparkSession, folder: str) -> ModelRun:
     """The session's run of the linear model job on ``folder``."""
-    key = (spark.sparkContext.applicationId, os.path.realpath(folder))
+    key = (spark.sparkContext.applicationId, folder, input_state(spark, folder))
     run = _RUNS.get(key)
     if run is None:
         root = new_run_dir(spark, "rating-model")
@@ -153,6 +151,38 @@ def recommend_for_user(spark: SparkSession, folder: str, user_id: int | None = N
     return recommend.recommend_for_user(holdout, user_id)
 
 
+def recommendation_coverage(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per catalog movie: its ratings, the users who have it in their first
+    ``k`` places, and the share of the catalog that any user has there."""
+    listed = rank_recommendations(spark, folder, k).groupBy("movie_id").agg(F.count_distinct("user_id").alias("users"))
+    rated = model_run(spark, folder).table(spark, "valid").groupBy("movie_id").agg(F.count("*").alias("ratings"))
+    movies = load_movies(spark, folder).select("movie_id").join(rated, "movie_id", "left").join(listed, "movie_id", "left")
+    rows = checkpointed(movies.select("movie_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("ratings", "users")]))
+    return rows.withColumn("coverage", rows.agg(F.avg((F.col("users") > 0).cast("double"))).scalar())
+
+
+def prediction_error_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout error by star value, and by the number of train ratings of the
+    user and of the movie in powers of ten: where the linear model fails."""
+    model = model_run(spark, folder).feature_model(spark)
+    error = F.col("prediction") - F.col("rating")
+    scored = _holdout_scored(spark, folder).where(F.col("prediction").isNotNull()).select("user_id", "movie_id", "rating", error.alias("e"))
+
+    def sums(key: str) -> DataFrame:
+        return scored.groupBy(key).agg(F.count("*").alias("n"), F.sum(F.col("e") * F.col("e")).alias("squares"), F.sum("e").alias("errors"))
+
+    def by_size(name: str, key: str, sizes: DataFrame, size: str) -> DataFrame:
+        power = F.pow(F.lit(10.0), F.length(F.col(size).cast("string")) - 1)
+        return sums(key).join(sizes.select(key, size), key).select(F.lit(name).alias("grouping"), power.alias("lower"), "n", "squares", "errors")
+
+    stars = sums("rating").select(F.lit("rating").alias("grouping"), F.col("rating").alias("lower"), "n", "squares", "errors")
+    every = stars.unionByName(by_size("user", "user_id", model.user_side, "user_n")).unionByName(by_size("movie", "movie_id", model.movie_side, "item_n"))
+    n = F.sum("n")
+    return every.groupBy("grouping", "lower").agg(
+        n.alias("scored"), F.sqrt(F.sum("squares") / n).alias("rmse"), (F.sum("errors") / n).alias("bias")
+    )
+
+
 def prediction_density(spark: SparkSession, folder: str) -> DataFrame:
     """Kernel densities of rounded holdout predictions and of ratings."""
     holdout = _holdout_scored(spark, folder).where(F.col("prediction").isNotNull())

@@ -11,7 +11,8 @@ from cinestat.streaming import jobs
 
 
 def _log_source(folder: str) -> str:
-    return table_path(folder, "ratings_log").replace("ratings_log.parquet", "ratings_log*.parquet")
+    # A pattern that only the table itself fits: file streams take a folder or a pattern.
+    return table_path(folder, "ratings_log").replace("ratings_log.parquet", "ratings_log[.]parquet")
 
 
 def ratings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:

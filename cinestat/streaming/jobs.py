@@ -34,12 +34,11 @@ from cinestat.schema import RATINGS_LOG, SENTINEL
 from cinestat.sources.artifacts import load_document, save_document
 
 
-def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+def log_stream(spark: SparkSession, source: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The rating log as a stream.  ``source`` is a folder of Parquet files
-    or a glob of files inside one folder."""
-    reader = spark.readStream.schema(RATINGS_LOG)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    or a glob of files inside one folder.  A micro-batch takes files up to
+    ``batch_bytes``, so state is committed per amount of data, not per file."""
+    reader = spark.readStream.schema(RATINGS_LOG).option("maxBytesPerTrigger", batch_bytes)
     if any(ch in source for ch in "*?[{"):
         reader = reader.option("basePath", os.path.dirname(source))
     return reader.parquet(source)
@@ -69,8 +68,10 @@ def ingest_stream(stream: DataFrame, table: str, quarantine: str, checkpoint: st
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(is_valid_rating()).select(*LOG_COLUMNS)
         invalid = batch.where(is_invalid_rating()).select(*LOG_COLUMNS, invalid_reason().alias("reason"))
+        batch.persist()  # one de-duplication serves both writes
         _write_batch_partition(valid, batch_id, table)
         _write_batch_partition(invalid, batch_id, quarantine)
+        batch.unpersist()
 
     _run(events.writeStream.foreachBatch(write), checkpoint)
 

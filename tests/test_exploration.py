@@ -29,6 +29,7 @@ QUERIES = [
     "interval_by_genre",
     "rating_quality_report",
     "rating_trend_by_month",
+    "genre_rating_by_year",
     "top_movies_by_genre",
     "user_genre_affinity",
 ]
@@ -48,6 +49,7 @@ ODD_ROW_QUERIES = [
     "top_movies_by_genre",
     "user_genre_affinity",
     "rating_trend_by_month",
+    "genre_rating_by_year",
 ]
 
 

@@ -37,9 +37,9 @@ def test_stream_jobs_match_batch_and_restart(spark, tmp_path):
     out = str(tmp_path / "out")
 
     def run_all():
-        jobs.ingest_stream(jobs.log_stream(spark, src), f"{out}/clean", f"{out}/q", f"{out}/ck1")
-        jobs.current_ratings_stream(jobs.log_stream(spark, src), f"{out}/cur", f"{out}/ck2")
-        jobs.movie_stats_stream(jobs.log_stream(spark, src), f"{out}/ms", f"{out}/ck3")
+        jobs.ingest_stream(jobs.log_stream(spark, src, batch_bytes=1), f"{out}/clean", f"{out}/q", f"{out}/ck1")
+        jobs.current_ratings_stream(jobs.log_stream(spark, src, batch_bytes=1), f"{out}/cur", f"{out}/ck2")
+        jobs.movie_stats_stream(jobs.log_stream(spark, src, batch_bytes=1), f"{out}/ms", f"{out}/ck3")
 
     run_all()
     _land(spark, src, files[2:])  # a third file arrives after the first run
@@ -82,13 +82,13 @@ def test_snapshot_plus_later_batches_equals_the_whole_change_table(spark, tmp_pa
     files = _log_rows()
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     _land(spark, src, files[:2])
-    jobs.current_ratings_stream(jobs.log_stream(spark, src), f"{out}/cur", f"{out}/ck1")
-    jobs.movie_stats_stream(jobs.log_stream(spark, src), f"{out}/ms", f"{out}/ck2")
+    jobs.current_ratings_stream(jobs.log_stream(spark, src, batch_bytes=1), f"{out}/cur", f"{out}/ck1")
+    jobs.movie_stats_stream(jobs.log_stream(spark, src, batch_bytes=1), f"{out}/ms", f"{out}/ck2")
     jobs.snapshot_changes(spark, f"{out}/cur", f"{out}/cur_snap", jobs.CURRENT_KEYS, jobs.CURRENT_VALUES)
     jobs.snapshot_changes(spark, f"{out}/ms", f"{out}/ms_snap", jobs.MOVIE_KEYS, jobs.MOVIE_VALUES)
     _land(spark, src, files[2:])  # batches after the snapshot
-    jobs.current_ratings_stream(jobs.log_stream(spark, src), f"{out}/cur", f"{out}/ck1")
-    jobs.movie_stats_stream(jobs.log_stream(spark, src), f"{out}/ms", f"{out}/ck2")
+    jobs.current_ratings_stream(jobs.log_stream(spark, src, batch_bytes=1), f"{out}/cur", f"{out}/ck1")
+    jobs.movie_stats_stream(jobs.log_stream(spark, src, batch_bytes=1), f"{out}/ms", f"{out}/ck2")
 
     whole = sorted(map(tuple, jobs.read_current_ratings(spark, f"{out}/cur").collect()))
     snap = sorted(map(tuple, jobs.read_current_ratings(spark, f"{out}/cur", f"{out}/cur_snap").collect()))
