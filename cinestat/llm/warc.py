@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.llm.bloom import bloom_filter, might_contain
+from cinestat.llm.common import saved
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_ARCHIVE = 20_000
@@ -27,12 +28,10 @@ _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _GZIP = 31  # zlib's window setting for gzip members
 
 
-def payload_digest(payload: Column) -> Column:
-    """SHA-1 of a string's UTF-8 bytes in upper-case base32, five hexadecimal digits at a time."""
-    groups = F.transform(
-        F.sequence(F.lit(1), F.lit(36), F.lit(5)), lambda i: F.lpad(F.conv(F.substring(F.sha1(payload), i, F.lit(5)), 16, 32), 4, "0")
-    )
-    return F.translate(F.array_join(groups, ""), _DIGITS, _BASE32)
+def _base32(sha1: Column) -> Column:
+    """A SHA-1 in upper-case base32, converted from five hexadecimal digits at a time."""
+    groups = [F.lpad(F.conv(F.substring(sha1, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+    return F.translate(F.concat(*groups), _DIGITS, _BASE32)
 
 
 def warc_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", date: str = "2024-01-01T00:00:00Z", least_revisit: int = 0) -> DataFrame:
@@ -42,17 +41,15 @@ def warc_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     with the largest id is a ``response``; the others are ``revisit`` records
     without payload that refer to it.  A NULL html is an empty payload.
     """
-    rows = pages.select(
-        F.col(page_id).cast("string").alias("id"),
-        F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]+", " ").alias("url"),
-        F.coalesce(F.col(html), F.lit("")).alias("html"),
-    ).withColumn("digest", payload_digest(F.col("html")))
-    keyed = pages.select(F.col(page_id).alias("id"), F.coalesce(F.col(html), F.lit("")).alias("html")).where(F.octet_length("html") >= least_revisit)
-    first = keyed.groupBy(payload_digest(F.col("html")).alias("digest")).agg(F.max("id").cast("string").alias("first"), F.count("*").alias("n"))
-    repeated = first.where("n > 1").drop("n")
+    payload = F.coalesce(F.col(html), F.lit(""))
+    keyed = pages.select(F.col(page_id).alias("id"), payload.alias("html")).where(F.octet_length("html") >= least_revisit)
+    first = keyed.groupBy(F.sha1("html").alias("sha1")).agg(F.max("id").cast("string").alias("first"), F.count("*").alias("n"))
+    repeated = saved(first.where("n > 1").drop("n"), "repeated-payloads")
+    address = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]+", " ")
+    rows = pages.select(F.col(page_id).cast("string").alias("id"), address.alias("url"), payload.alias("html")).withColumn("sha1", F.sha1("html"))
     # Only pages whose payload may be repeated are moved to find their response.
-    possible = might_contain(bloom_filter(repeated, "digest"), F.col("digest"))
-    rows = rows.where(possible).join(repeated, "digest", "left").unionByName(rows.where(~possible).withColumn("first", F.lit(None).cast("string")))
+    possible = might_contain(bloom_filter(repeated, "sha1"), F.col("sha1"))
+    rows = rows.where(possible).join(repeated, "sha1", "left").unionByName(rows.where(~possible).withColumn("first", F.lit(None).cast("string")))
 
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n"))
@@ -63,7 +60,7 @@ def warc_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce("id", F.lit("")), F.lit(">")),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), "url"),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), _base32(F.col("sha1"))),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), "first", F.lit(f">\r\nWARC-Profile: {REVISIT_PROFILE}"))),
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")),
