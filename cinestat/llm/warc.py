@@ -43,13 +43,14 @@ def warc_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     """
     payload = F.coalesce(F.col(html), F.lit(""))
     keyed = pages.select(F.col(page_id).alias("id"), payload.alias("html")).where(F.octet_length("html") >= least_revisit)
-    first = keyed.groupBy(F.sha1("html").alias("sha1")).agg(F.max("id").cast("string").alias("first"), F.count("*").alias("n"))
+    # A cheap hash finds the pages whose payload may be repeated; SHA-1 decides.
+    first = keyed.groupBy(F.sha1("html").alias("sha1"), F.xxhash64("html").alias("hash")).agg(F.max("id").cast("string").alias("first"), F.count("*").alias("n"))
     repeated = saved(first.where("n > 1").drop("n"), "repeated-payloads")
     address = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]+", " ")
     rows = pages.select(F.col(page_id).cast("string").alias("id"), address.alias("url"), payload.alias("html")).withColumn("sha1", F.sha1("html"))
     # Only pages whose payload may be repeated are moved to find their response.
-    possible = might_contain(bloom_filter(repeated, "sha1"), F.col("sha1"))
-    rows = rows.where(possible).join(repeated, "sha1", "left").unionByName(rows.where(~possible).withColumn("first", F.lit(None).cast("string")))
+    possible = might_contain(bloom_filter(repeated, "hash"), F.xxhash64("html"))
+    rows = rows.where(possible).join(repeated.drop("hash"), "sha1", "left").unionByName(rows.where(~possible).withColumn("first", F.lit(None).cast("string")))
 
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n"))
