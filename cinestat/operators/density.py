@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.numeric import clip, round_half_star
-from cinestat.operators.split import _quantile_from_histogram
 
 GRID_POINTS = 512
 CUT = 3.0
@@ -28,6 +27,28 @@ def value_histogram(df: DataFrame, column: str) -> list[tuple[float, int]]:
     return sorted((float(value), int(n)) for value, n in rows)
 
 
+def _quantile_from_histogram(values: list[tuple[float, int]], prob: float) -> float:
+    """Type-7 quantile (linear interpolation) from sorted (value, count)."""
+    n = sum(c for _, c in values)
+    h = (n - 1) * prob
+    lo = math.floor(h)
+    frac = h - lo
+
+    def order_stat(i: int) -> float:
+        seen = 0
+        for v, c in values:
+            seen += c
+            if i < seen:
+                return v
+        return values[-1][0]
+
+    a = order_stat(lo)
+    if frac == 0:
+        return a
+    b = order_stat(min(lo + 1, n - 1))
+    return a + frac * (b - a)
+
+
 def bandwidth(hist: list[tuple[float, int]]) -> float:
     """0.9 min(sd, IQR / 1.34) n^(-1/5), sd when the IQR is 0."""
     n = sum(c for _, c in hist)

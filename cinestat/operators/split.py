@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 from cinestat.operators.quantiles import exact_quantiles
 from cinestat.schema import HOLDOUT_SHARE, SPLIT_SEED, as_fraction
+from cinestat.session import new_run_dir
+from cinestat.sources.artifacts import load_table, save_table
 
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 KEY_HEX_DIGITS = 32
@@ -37,60 +39,11 @@ MAX_BUCKET_DIGITS = 4  # 16**4 = 65,536 buckets per level and bin
 # A small remainder gets about 16 buckets per row, so the next level
 # settles it; a large one is split in two levels of equal width.
 SMALL_REMAINDER = 4096
-# Beyond this many distinct label values the quantiles are found by the
-# distributed exact search instead of from a value histogram.
-MAX_HISTOGRAM_VALUES = 100_000
-
-
-def _quantile_from_histogram(values: list[tuple[float, int]], prob: float) -> float:
-    """Type-7 quantile (linear interpolation) from sorted (value, count)."""
-    n = sum(c for _, c in values)
-    h = (n - 1) * prob
-    lo = math.floor(h)
-    frac = h - lo
-
-    def order_stat(i: int) -> float:
-        seen = 0
-        for v, c in values:
-            seen += c
-            if i < seen:
-                return v
-        return values[-1][0]
-
-    a = order_stat(lo)
-    if frac == 0:
-        return a
-    b = order_stat(min(lo + 1, n - 1))
-    return a + frac * (b - a)
-
-
-def label_histogram(df: DataFrame, label: str = "rating"):
-    """Sorted (value, count) of the label, or None when it has more than
-    ``MAX_HISTOGRAM_VALUES`` distinct values."""
-    hist = df.groupBy(label).count().limit(MAX_HISTOGRAM_VALUES + 1).collect()
-    if len(hist) > MAX_HISTOGRAM_VALUES:
-        return None
-    return sorted((r[label], r["count"]) for r in hist if r[label] is not None)
-
-
-def strata_edges(df: DataFrame, label: str = "rating", hist=None) -> list[float]:
-    """Distinct quantile edges of the label, ascending."""
-    hist = label_histogram(df, label) if hist is None else hist
-    if hist is None:
-        qs = exact_quantiles(df, [label], list(QUANTILE_PROBS))[label]
-    else:
-        if not hist:
-            return []
-        qs = [_quantile_from_histogram(hist, p) for p in QUANTILE_PROBS]
-    return sorted(set(qs))
-
-
-def bin_of(value: float, edges: list[float]) -> int:
-    """The bin of one value, as ``bin_column`` computes it."""
-    for i, e in enumerate(edges[1:-1], start=1):
-        if value <= e:
-            return i
-    return max(len(edges) - 1, 1)
+
+
+def strata_edges(df: DataFrame, label: str = "rating") -> list[float]:
+    """Distinct quantile edges of the label, ascending; none without values."""
+    return sorted({q for q in exact_quantiles(df, [label], list(QUANTILE_PROBS))[label] if q is not None})
 
 
 def bin_column(label: str, edges: list[float]) -> Column:
@@ -206,21 +159,14 @@ def stratified_draw(df: DataFrame, label: str = "rating", share=HOLDOUT_SHARE, s
     """Draw ceil(share * n) rows per quantile bin of ``label``.
 
     ``df`` must hold one row per ``id_col`` and should be materialised
-    (checkpointed); it is scanned once for the edges and once per radix
-    level.
+    (checkpointed); it is scanned a few times for the edges and bin sizes
+    and once per radix level.
     """
     share = as_fraction(share)
     spark = df.sparkSession
-    hist = label_histogram(df, label)
-    edges = strata_edges(df, label, hist)
+    edges = strata_edges(df, label)
     keyed = df.withColumn("bin", bin_column(label, edges)).withColumn("draw_key", draw_key(seed, id_col))
-    if hist is None:
-        sizes = {r["bin"]: r["count"] for r in keyed.groupBy("bin").count().collect()}
-    else:
-        sizes = {}
-        for value, count in hist:
-            b = bin_of(value, edges)
-            sizes[b] = sizes.get(b, 0) + count
+    sizes = {r["bin"]: r["count"] for r in keyed.groupBy("bin").count().collect()}
     quotas = {b: quota(n, share) for b, n in sizes.items()}
     drawn = select_smallest(keyed, "bin", "draw_key", id_col, sizes, quotas)
     rows = keyed.withColumn("drawn", drawn).drop("draw_key")
@@ -231,17 +177,22 @@ def stratified_draw(df: DataFrame, label: str = "rating", share=HOLDOUT_SHARE, s
     return StratifiedDraw(rows=rows, bins=bins, edges=edges)
 
 
+def _written_keys(rows: DataFrame, key: str) -> DataFrame:
+    path = new_run_dir(rows.sparkSession, f"known-{key}")
+    save_table(rows.select(key).distinct(), path)
+    return load_table(rows.sparkSession, path)
+
+
 def cold_start_flags(rows: DataFrame) -> DataFrame:
     """One row per drawn candidate: event_id, user_known, movie_known, kept.
 
     A candidate is kept in the holdout when its user and, separately, its
-    movie occur among the rows that were not drawn.  The known-key sets are
-    one row per key (distinct aggregations), so a very active user adds no
-    skew to them; AQE splits a hot key's candidates in the joins.
+    movie occur among the rows that were not drawn.  The known-key sets (one
+    row per key) are written first: Spark splits a hot key's candidates only
+    in a join whose sides are both freshly shuffled.
     """
     train = rows.where(~F.col("drawn"))
-    users = train.select("user_id").distinct().withColumn("user_known", F.lit(True))
-    movies = train.select("movie_id").distinct().withColumn("movie_known", F.lit(True))
+    users, movies = (_written_keys(train, key).withColumn(name, F.lit(True)) for key, name in (("user_id", "user_known"), ("movie_id", "movie_known")))
     cand = rows.where(F.col("drawn")).join(users, "user_id", "left").join(movies, "movie_id", "left")
     return (
         cand.withColumn("user_known", F.coalesce("user_known", F.lit(False)))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cinestat.functions.numeric import sd_from_sums
 from cinestat.functions.text import release_year, title_words
 from cinestat.schema import GENRE_SHARE, INTERVAL_K, SENTINEL, as_fraction
+from cinestat.session import checkpointed
 
 
 def moments_by(df: DataFrame, keys, value: str = "rating") -> DataFrame:
@@ -153,6 +154,12 @@ def _exceeds(n: Column, total: Column, share: Fraction, inclusive: bool) -> Colu
     return lhs >= rhs if inclusive else lhs > rhs
 
 
+def _genre_sums(per_movie: DataFrame) -> DataFrame:
+    """Sums per genre string with the number of all ratings (``all_n``); aggregated once, then read twice."""
+    by_genre = checkpointed(rollup_sums(per_movie, "genres"))
+    return by_genre.withColumn("all_n", by_genre.agg(F.sum("n")).scalar())
+
+
 def genre_stats(valid: DataFrame, movies: DataFrame, share=GENRE_SHARE, sentinel: float = SENTINEL) -> DataFrame:
     """genres, n, frequent, mean, se per whole genre string.
 
@@ -162,9 +169,7 @@ def genre_stats(valid: DataFrame, movies: DataFrame, share=GENRE_SHARE, sentinel
     """
     share = as_fraction(share)
     per_movie = movie_sums(valid).join(movies.select("movie_id", "genres"), "movie_id", "left")
-    by_genre = rollup_sums(per_movie, "genres")
-    with_total = by_genre.withColumn("all_n", F.sum("n").over(Window.partitionBy()))
-    m = with_total.where(F.col("genres").isNotNull())
+    m = _genre_sums(per_movie).where(F.col("genres").isNotNull())
     frequent = _exceeds(F.col("n"), F.col("all_n"), share, inclusive=False)
     sd = sd_from_sums("n", "total", "total_sq")
     return m.select(
@@ -185,8 +190,7 @@ def genre_interval_from_sums(sums: DataFrame, movies: DataFrame, share=GENRE_SHA
     """``genre_interval`` from per-movie sums (movie_id, n, total, total_sq)."""
     share = as_fraction(share)
     per_movie = sums.join(movies.select("movie_id", "genres"), "movie_id", "left")
-    by_genre = rollup_sums(per_movie, "genres").withColumn("all_n", F.sum("n").over(Window.partitionBy()))
-    kept = by_genre.where(F.col("genres").isNotNull() & _exceeds(F.col("n"), F.col("all_n"), share, inclusive=True))
+    kept = _genre_sums(per_movie).where(F.col("genres").isNotNull() & _exceeds(F.col("n"), F.col("all_n"), share, inclusive=True))
     table = with_interval(sums_to_moments(kept, "genres"), k).select("genres", "n", "mean", "se", "lower", "upper")
     return with_position(table, "mean", "genres")
 

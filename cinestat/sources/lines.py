@@ -8,11 +8,13 @@ filters of the same projection, so every line lands in exactly one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestat.functions.numeric import is_star
 from cinestat.functions.text import drop_trailing_cr, is_digits, split_fixed, strip_space
+from cinestat.session import new_run_dir
+from cinestat.sources.artifacts import load_table, save_table
 
 RATING_FIELDS = 4
 _DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
@@ -119,22 +121,24 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_text_lines(spark, pattern: str) -> DataFrame:
-    """file_name, line_no (1-based), line for every line of the text files
-    matching ``pattern``, e.g. ``ratings.dat`` exports.
+def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """file_name (full path), line_no (1-based), line for every line of the
+    text files matching ``pattern``, e.g. ``ratings.dat`` exports.
 
-    Each file is read whole (the unit of parallelism is the file) and split
-    on newlines, so line numbers are exact; a trailing newline adds no empty
+    Large files are read in blocks by many tasks.  The lines are written once
+    with their place in their block; the line counts of a file's earlier
+    blocks then give exact line numbers.  A trailing newline adds no empty
     last line, and carriage returns stay in the line for the parsers.
     """
-    files = spark.read.text(pattern, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-        F.regexp_replace(F.col("value"), "\n\\z", "").alias("value"),
-    )
-    return files.where(F.col("value") != "").select(
-        "file_name",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    path = new_run_dir(spark, "text-lines")
+    places = [F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block")]
+    raw = spark.read.option("lineSep", "\n").text(pattern)
+    save_table(raw.select(*places, F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), path)
+    lines = load_table(spark, path)
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(shifts, ["file_name", "block"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:

@@ -224,15 +224,34 @@ def test_support_threshold_is_exact(spark):
     assert {(r["genre_mean"], r["genre_se"]) for r in feats.collect()} == {(5.0, 5.0)}
 
 
-def test_strata_edges_and_quota():
-    hist = [(1.0, 5), (2.0, 5), (3.0, 5), (4.0, 5)]
+def test_strata_edges_and_quota(spark):
+    values = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4) for _ in range(5)], "rating double")
+    edges = split.strata_edges(values)
     assert split.quota(70, split.as_fraction("0.1")) == 7
     assert split.quota(71, split.as_fraction("0.1")) == 8
-    assert split._quantile_from_histogram(hist, 0.25) == 1.75
-    assert split.bin_of(1.0, [1.0, 1.75, 2.5, 3.25, 4.0]) == 1
-    assert split.bin_of(1.75, [1.0, 1.75, 2.5, 3.25, 4.0]) == 1
-    assert split.bin_of(4.0, [1.0, 1.75, 2.5, 3.25, 4.0]) == 4
-    assert split.bin_of(3.0, [3.0]) == 1
+    assert edges == [1.0, 1.75, 2.5, 3.25, 4.0]
+    tried = spark.createDataFrame([(1.0,), (1.75,), (4.0,)], "rating double")
+    assert {r.rating: r.bin for r in tried.withColumn("bin", split.bin_column("rating", edges)).collect()} == {1.0: 1, 1.75: 1, 4.0: 4}
+    assert [r.bin for r in tried.limit(1).select(split.bin_column("rating", [3.0]).alias("bin")).collect()] == [1]
+    assert split.strata_edges(values.limit(0)) == []
+
+
+def test_candidates_of_a_hot_key_are_split(spark):
+    hot = F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).cast("long")
+    rows = spark.range(0, 60_000, numPartitions=8).select(F.col("id").alias("event_id"), hot.alias("user_id"), hot.alias("movie_id"), (F.col("id") % 3 > 0).alias("drawn"))
+    settings = {
+        "autoBroadcastJoinThreshold": "-1", "adaptive.autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        flags = split.cold_start_flags(rows)
+        assert len(flags.collect()) == 40_000
+        assert flags._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("SortMergeJoin(skew=true)") == 2
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.sql.{name}")
 
 
 def test_exact_quantiles_against_numpy(spark):

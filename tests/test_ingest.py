@@ -149,6 +149,8 @@ def test_raw_text_files_parse_like_the_table(spark, tmp_path):
     (tmp_path / "a.dat").write_text("userId::movieId::rating::timestamp\n7::42::3.5::1000000000\r\n\n8::1::4::5\n")
     (tmp_path / "b.dat").write_text("9::2::five::7")
     lines = read_text_lines(spark, str(tmp_path / "*.dat"))
+    assert {r.file_name.rsplit("/", 1)[0].removeprefix("file:").replace("//", "/") for r in lines.collect()} == {str(tmp_path)}
+    lines = lines.withColumn("file_name", F.substring_index("file_name", "/", -1))
     got = sorted(tuple(r) for r in lines.collect())
     assert got == [
         ("a.dat", 1, "userId::movieId::rating::timestamp"),
@@ -159,3 +161,20 @@ def test_raw_text_files_parse_like_the_table(spark, tmp_path):
     ]
     parsed = {(r["file_name"], r["line_no"]): r["reason"] for r in parse_rating_lines(with_line_ids(lines)).collect()}
     assert parsed == {("a.dat", 1): "bad_id", ("a.dat", 2): None, ("a.dat", 3): "blank", ("a.dat", 4): None, ("b.dat", 1): "bad_rating"}
+
+
+def test_large_text_file_is_read_in_blocks(spark, tmp_path):
+    from cinestat.sources.lines import read_text_lines
+
+    text = [f"{i}::{'x' * (i % 50)}" for i in range(3000)]
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "same.dat").write_text("\n".join(text) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        assert spark.read.text(str(tmp_path / "*/same.dat")).rdd.getNumPartitions() > 10
+        rows = read_text_lines(spark, str(tmp_path / "*/same.dat")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len({r.file_name for r in rows}) == 2
+    assert sorted((r.line_no, r.line) for r in rows) == sorted((i + 1, line) for i, line in enumerate(text) for _ in "ab")
