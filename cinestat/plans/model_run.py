@@ -4,7 +4,8 @@ valid ratings -> stratified split with cold-start repair -> features from
 train statistics -> forward-selected least squares -> clipped scores -> error
 per split.  Each stage is written to the run folder and read back, which
 both keeps the results for reporting and cuts the lineage, so a lost
-executor recomputes at most one stage.
+executor recomputes at most one stage.  The job has three steps, ``write_split``,
+``write_features`` and ``write_model``; each reads what the one before it wrote.
 
 Layout of a run folder:
 
@@ -54,7 +55,7 @@ SPLIT_COLUMNS = [
 
 @dataclass
 class ModelRun:
-    """Paths of a finished run; everything is reloadable without refitting."""
+    """Paths of a run; everything written is reloadable without refitting."""
 
     root: str
 
@@ -71,12 +72,13 @@ class ModelRun:
         return FeatureModel.load(spark, self.path("feature_model"))
 
 
-def split_ratings(spark: SparkSession, valid: DataFrame, root: str, share=HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> None:
-    """Draw, repair and write ``split``, ``bins`` and ``strata``.
+def write_split(spark: SparkSession, log: DataFrame, root: str, share=HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> None:
+    """Clean, draw and repair: write ``valid``, ``split``, ``bins`` and ``strata``.
 
     The drawn rows are written once (``draw``) so the repair, which reads
     them several times, never recomputes the draw key or selection."""
-    draw = stratified_draw(valid, "rating", share, seed)
+    save_table(valid_ratings(log).select("event_id", "user_id", "movie_id", "rating", "ts"), f"{root}/valid")
+    draw = stratified_draw(load_table(spark, f"{root}/valid"), "rating", share, seed)
     save_table(draw.rows, f"{root}/draw")
     rows = assign_split(load_table(spark, f"{root}/draw"))
     save_table(rows.select(*SPLIT_COLUMNS), f"{root}/split", partition_by="split")
@@ -85,30 +87,18 @@ def split_ratings(spark: SparkSession, valid: DataFrame, root: str, share=HOLDOU
     save_table(strata_report(split, draw.bins), f"{root}/strata")
 
 
-def run_rating_model(
-    spark: SparkSession,
-    log: DataFrame,
-    movies: DataFrame,
-    root: str,
-    share=HOLDOUT_SHARE,
-    seed: int = SPLIT_SEED,
-    features=FEATURES,
-    base=BASE_TERMS,
-) -> ModelRun:
-    """Run the whole linear model job into ``root`` and return its paths."""
-    save_table(valid_ratings(log).select("event_id", "user_id", "movie_id", "rating", "ts"), f"{root}/valid")
-    valid = load_table(spark, f"{root}/valid")
-    split_ratings(spark, valid, root, share, seed)
+def write_features(spark: SparkSession, movies: DataFrame, root: str) -> None:
+    """Learn the lookups from the train rows of ``split`` and write ``feature_model`` and ``features``."""
     split = load_table(spark, f"{root}/split").select("event_id", "user_id", "movie_id", "rating", "ts", "split")
-
-    model = fit_features(split.where(F.col("split") == "train"), movies)
-    model.save(f"{root}/feature_model")
+    fit_features(split.where(F.col("split") == "train"), movies).save(f"{root}/feature_model")
     model = FeatureModel.load(spark, f"{root}/feature_model")
     save_table(model.transform(split), f"{root}/features", partition_by="split")
-    feats = load_table(spark, f"{root}/features")
 
-    train = feats.where(F.col("split") == "train")
-    moments = linear.compute_moments(train, features)
+
+def write_model(spark: SparkSession, root: str, features=FEATURES, base=BASE_TERMS) -> None:
+    """Select and fit the linear model on ``features``; write it with its trace, coefficients, scores and errors."""
+    feats = load_table(spark, f"{root}/features")
+    moments = linear.compute_moments(feats.where(F.col("split") == "train"), features)
     selection = linear.forward_select(moments, base, [f for f in features if f not in base])
     fit = selection.fit
     save_document(spark, fit.to_json(), f"{root}/model")
@@ -121,7 +111,6 @@ def run_rating_model(
     save_table(scored, f"{root}/scored", partition_by="split")
     scored = load_table(spark, f"{root}/scored")
     save_table(split_errors(scored).coalesce(1), f"{root}/results")
-    return ModelRun(root)
 
 
 def split_errors(scored: DataFrame) -> DataFrame:

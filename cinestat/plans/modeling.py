@@ -1,10 +1,10 @@
 """Query functions of the split, feature, linear model and recommendation
 jobs.  Each takes a session and the folder of the service's tables.
 
-They share one run of the linear model job per session and input files: the
-first query runs it into a fresh folder below the checkpoint root and the
-others reload its saved tables (the run is deterministic, so reusing it is
-the same as recomputing it).
+They share one run of the linear model job per session and input files, in a
+fresh folder below the checkpoint root.  A query runs the steps it needs that
+no query before it has run, and reloads the saved tables (the run is
+deterministic, so reusing it is the same as recomputing it).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from cinestat.operators import linear, recommend
 from cinestat.operators.density import density_grid, value_histogram
 from cinestat.operators.summary import column_summary
 from cinestat.plans.common import input_state, load_movies, load_valid
-from cinestat.plans.model_run import ModelRun, run_rating_model, split_errors
+from cinestat.plans.model_run import ModelRun, split_errors, write_features, write_model, write_split
 from cinestat.schema import BASE_TERMS, FEATURES
 from cinestat.session import checkpointed, new_run_dir
 from cinestat.sources import tables
@@ -29,14 +29,22 @@ _RUNS: dict = {}
 FEATURE_TABLE_COLUMNS = ["event_id", "split", "rating", *FEATURES]
 
 
-def model_run(spark: SparkSession, folder: str) -> ModelRun:
-    """The session's run of the linear model job on ``folder``."""
+def model_run(spark: SparkSession, folder: str, last: str = "model") -> ModelRun:
+    """The session's run of the linear model job on ``folder``, finished up to
+    its step ``last``: split, features or model."""
     key = (spark.sparkContext.applicationId, folder, input_state(spark, folder))
-    run = _RUNS.get(key)
-    if run is None:
-        root = new_run_dir(spark, "rating-model")
-        run = run_rating_model(spark, tables.ratings_log(spark, folder), load_movies(spark, folder), root)
-        _RUNS[key] = run
+    if key not in _RUNS:
+        _RUNS[key] = ModelRun(new_run_dir(spark, "rating-model")), set()
+    run, done = _RUNS[key]
+    steps = {
+        "split": lambda: write_split(spark, tables.ratings_log(spark, folder), run.root),
+        "features": lambda: write_features(spark, load_movies(spark, folder), run.root),
+        "model": lambda: write_model(spark, run.root),
+    }
+    for name in list(steps)[: list(steps).index(last) + 1]:
+        if name not in done:
+            steps[name]()
+            done.add(name)
     return run
 
 
@@ -48,38 +56,43 @@ def rating_model_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid rating with its split, train or holdout."""
-    run = model_run(spark, folder)
+    run = model_run(spark, folder, "split")
     return run.table(spark, "split").select("event_id", "user_id", "movie_id", "rating", "split")
 
 
 def stratified_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Rating-quartile bins with their sizes and holdout quotas."""
-    return model_run(spark, folder).table(spark, "bins")
+    return model_run(spark, folder, "split").table(spark, "bins")
 
 
 def cold_start_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Drawn candidates with whether their user and movie are known to train."""
-    split = model_run(spark, folder).table(spark, "split")
+    split = model_run(spark, folder, "split").table(spark, "split")
     return split.where(F.col("drawn")).select("event_id", "user_known", "movie_known", "kept")
 
 
 def split_strata(spark: SparkSession, folder: str) -> DataFrame:
     """Per stratum: edges, rows, drawn candidates and final holdout rows."""
-    return model_run(spark, folder).table(spark, "strata")
+    return model_run(spark, folder, "split").table(spark, "strata")
 
 
 def rating_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 17 features of every valid rating of both splits."""
-    return model_run(spark, folder).table(spark, "features").select(*FEATURE_TABLE_COLUMNS)
+    return model_run(spark, folder, "features").table(spark, "features").select(*FEATURE_TABLE_COLUMNS)
 
 
-def fit_base_ols(spark: SparkSession, folder: str) -> DataFrame:
-    """OLS of rating on item mean, user mean and item count over train."""
-    run = model_run(spark, folder)
+def base_fit(spark: SparkSession, folder: str) -> linear.LinearFit:
+    """Base model of rating on item mean, user mean and item count over train; saved as ``base_model``."""
+    run = model_run(spark, folder, "features")
     train = run.table(spark, "features").where(F.col("split") == "train")
     fit = linear.fit_from_moments(linear.compute_moments(train, BASE_TERMS), BASE_TERMS)
     save_document(spark, fit.to_json(), run.path("base_model"))
-    return linear.coefficient_table(spark, fit)
+    return fit
+
+
+def fit_base_ols(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the base model."""
+    return linear.coefficient_table(spark, base_fit(spark, folder))
 
 
 def forward_selection_trace(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +227,7 @@ def rating_density(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return model_run(spark, folder).table(spark, "features")
+    return model_run(spark, folder, "features").table(spark, "features")
 
 
 def feature_moments(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +245,7 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 17 features of each complete rating as one ordered array; the
     count of rows left out for a NULL feature is written beside it."""
-    run = model_run(spark, folder)
+    run = model_run(spark, folder, "features")
     feats = _features(spark, folder)
     save_table(fx.incomplete_count(feats), run.path("vectors_left_out"))
     return fx.assemble(feats)

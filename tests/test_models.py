@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cinestat.operators import features as fx
 from cinestat.operators import linear, neural, recommend, smooth, split
 from cinestat.operators.clean import valid_ratings
-from cinestat.plans import modeling
+from cinestat.plans import modeling, reports
 from cinestat.schema import BASE_TERMS, FEATURES
 from cinestat.sources import tables
 
@@ -232,6 +232,33 @@ def test_network_learns(spark, sf_small):
     assert hist[-1]["train_mse"] < hist[0]["train_mse"]
     m = network.mlp_holdout_metrics(spark, sf_small).first()
     assert m["rmse"] == pytest.approx(math.sqrt(m["mse"]))
-    preds = network.mlp_holdout_predictions(spark, sf_small)
-    again = network.mlp_holdout_predictions(spark, sf_small)
-    assert preds.exceptAll(again).count() == 0
+    run = network.network_run(spark, sf_small)
+    net = neural.Network.load(spark, run.path("network"))
+    (w1, b1), (w2, b2), (w3, b3) = net.layers()
+    rows = spark.read.parquet(run.path("standardized")).where("split = 'holdout'").collect()
+    hidden = np.maximum(np.maximum(np.array([r["features"] for r in rows]) @ w1 + b1, 0) @ w2 + b2, 0)
+    scores = {r["event_id"]: r["prediction"] for r in network.mlp_holdout_predictions(spark, sf_small).collect()}
+    assert scores == pytest.approx(dict(zip([r["event_id"] for r in rows], (hidden @ w3 + b3)[:, 0], strict=True)), abs=1e-4)
+    errors = [scores[r["event_id"]] - r["rating"] for r in rows]
+    assert (m["mse"], m["mae"]) == pytest.approx((np.mean(np.square(errors)), np.mean(np.abs(errors))), abs=1e-4)
+
+
+def test_every_saved_model_scores_as_before(spark, sf_small):
+    rows = {r["artifact"]: r for r in reports.save_and_reload_results(spark, sf_small).collect()}
+    assert all(r["rows"] > 0 for r in rows.values())
+    for name, most in (("rescored_holdout", 1e-9), ("rescored_base_model", 1e-9), ("rescored_network", 1e-4)):
+        assert rows[name]["max_abs_diff"] <= most
+
+
+def test_split_fits_no_model_and_follows_the_tables(spark, sf_small, tmp_path, monkeypatch):
+    def fail(*_):
+        raise AssertionError("this step is not needed")
+
+    monkeypatch.setattr(modeling, "write_features", fail)
+    monkeypatch.setattr(modeling, "write_model", fail)
+    log = spark.read.parquet(f"{sf_small}/ratings_log.parquet")
+    spark.read.parquet(f"{sf_small}/movies.parquet").write.parquet(str(tmp_path / "movies.parquet"))
+    log.where("event_id % 2 = 0").write.parquet(str(tmp_path / "ratings_log.parquet"))
+    half = modeling.holdout_split(spark, str(tmp_path)).count()
+    log.where("event_id % 2 = 1").write.mode("append").parquet(str(tmp_path / "ratings_log.parquet"))
+    assert 0 < half < modeling.holdout_split(spark, str(tmp_path)).count() == valid_ratings(log).count()
