@@ -33,11 +33,13 @@ def rotate_perspectives(
     Repeated turns are all rendered.  Marks inside a text are broken up by a
     space after ``<``, so no text can pose as another speaker.
     """
+    words, mark = F.coalesce(F.col(text), F.lit("")), F.lit("<|")
     said = turns.select(
         F.col(conversation).alias("conv_id"),
         F.col(turn).alias("turn"),
         F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"),
-        F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |")).alias("said"),
+        # Looking for a mark costs less than replacing, and few texts have one.
+        F.when(F.contains(words, mark), F.replace(words, mark, F.lit("< |"))).otherwise(words).alias("said"),
     )
     people = said.where(F.col("speaker") != system).select(F.col("conv_id").alias("conv"), F.col("speaker").alias("perspective")).distinct()
     own = F.col("speaker") == F.col("perspective")
