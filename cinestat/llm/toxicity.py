@@ -1,6 +1,6 @@
 """Toxicity scores that see through disguised spelling.
 
-Disguised words (``1d10t``, ``i d i o t``, ``idiooot``) are read as a noisy
+Disguised words (``1d10t``, ``i d i o t``, ``id iot``, ``iddiot``) are read as a noisy
 channel: each written character may stand for several letters, a separator
 may be a true gap or noise, and a repeated letter may be one letter.  Viterbi
 decoding of that lattice under a character language model of the whole
@@ -10,8 +10,9 @@ corpus restores the text; a word model learned from labelled texts scores it.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -36,12 +37,13 @@ _CODE[ord("a") : ord("z") + 1] = _CODE[ord("A") : ord("Z") + 1] = np.arange(1, 2
 _CODE[128:] = 27
 _CONTEXT = _CODES**3
 
-_EDGE = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
-_EDGE_LEFT = _EDGE.translate({ord(c): None for c in "$@|"})
-_LETTERS = re.compile(r"[a-z].*[a-z]", re.DOTALL)
-_TRIPLES = [c * 3 for c in "abcdefghijklmnopqrstuvwxyz"]
-_STRETCHED = re.compile(r"\S*?([a-z])\1\1\S*")
+_PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+#: Punctuation that stands for no letter: at a word's ends it changes no reading.
+_NOISE = "".join(c for c in _PUNCTUATION if c not in STANDS_FOR)
+_DOUBLED = re.compile(r"(.)\1+", re.DOTALL)
 _SPACED = re.compile(r"(?<= )(?:\S ){3,}")
+#: One letter for all that a character can stand for (i and l share theirs).
+_OUTLINE = str.maketrans({**dict.fromkeys(_NOISE), **{c: x[0].replace("l", "i") for c, x in STANDS_FOR.items()}, "l": "i"})
 
 #: Labelled texts that the word model is learned from at most; those with the smallest hashed ids are taken.
 MAX_LABELLED = 20_000
@@ -88,7 +90,7 @@ def restore(written: str, model: np.ndarray) -> str:
     before = ""
     for character in written:
         if character in STANDS_FOR:
-            readings = [(x, SUBSTITUTED) for x in STANDS_FOR[character]] + [("", DROPPED), (" ", DROPPED)]
+            readings = [(x, SUBSTITUTED) for x in STANDS_FOR[character]] + [("", REPEATED if character == before else DROPPED), (" ", DROPPED)]
         elif character.isalpha():
             readings = [(character, 0.0)] + ([("", REPEATED)] if character == before else [])
         else:
@@ -107,38 +109,99 @@ def restore(written: str, model: np.ndarray) -> str:
     return max((score + float(model[context * _CODES]), text) for context, (score, text) in best.items())[1].strip()
 
 
+def outline(written: str) -> str:
+    """What all spellings of a word have in common: noise gone, one letter per look, no letter twice in a row."""
+    return _DOUBLED.sub(r"\1", written.rstrip("!").lstrip("(<").translate(_OUTLINE))
+
+
+class Readings(dict):
+    """Outline and possible words of every written token; remembers recent ones."""
+
+    def __init__(self, model: np.ndarray):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, token: str) -> tuple[str, list[str]]:
+        if len(self) > 400_000:
+            self.clear()
+        bare = token.strip(_NOISE)
+        found = self[bare] if bare != token else (outline(token), self.words(token))
+        self[token] = found
+        return found
+
+    def words(self, token: str) -> list[str]:
+        """The word as written, and what the lattice makes of it.
+
+        A character at an end may be a letter or punctuation (``idio+``,
+        ``(lown``, ``idiot!``), so it is read both ways.  Without any letter a
+        token is a number or a sign, not a word.
+        """
+        if token.isalpha() and not _DOUBLED.search(token):
+            return [token]  # the only path of its lattice
+        if not any(c.isalpha() for c in token):
+            return [token]
+        left, right = token.lstrip(_PUNCTUATION), token.rstrip(_PUNCTUATION)
+        bare = left.rstrip(_PUNCTUATION)
+        found = {bare: None}
+        for written in {token: 0, left: 0, right: 0, bare: 0}:
+            found.update(dict.fromkeys(restore(written, self.model).split()))
+        return list(found)
+
+
 @dataclass
 class Restorer:
-    """Finds disguised stretches of a text and restores them; remembers recent ones."""
+    """Reads the words of a text through disguised spelling.
+
+    Words cut by spaces are looked for where neighbouring tokens together have
+    the outline of one of the words ``sought``; the lattice then tells whether
+    they are one word.
+    """
 
     model: np.ndarray
-    known: dict[str, list[str]] = field(default_factory=dict)
+    sought: Iterable[str] = ()
+
+    def __post_init__(self):
+        self.readings = Readings(self.model)
+        self.outlines = {outline(word) for word in self.sought} - {""}
+        self.joined: dict[str, list[str]] = {}
 
     def _restored(self, written: str) -> list[str]:
-        words = self.known.get(written)
+        words = self.joined.get(written)
         if words is None:
-            if len(self.known) > 200_000:
-                self.known.clear()
-            words = self.known[written] = restore(written, self.model).split()
+            if len(self.joined) > 200_000:
+                self.joined.clear()
+            words = self.joined[written] = restore(written, self.model).split()
         return words
 
+    def _cut_words(self, written: list[str], outlines: list[str]) -> Iterator[str]:
+        """Words of the stretches of two or more whole tokens with a sought outline."""
+        whole = "".join(outlines)
+        present = [x for x in self.outlines if x in whole]
+        if not present:
+            return
+        ends = list(accumulate(map(len, outlines)))
+        first = {end - len(x): i for i, (end, x) in enumerate(zip(ends, outlines, strict=True)) if x}
+        last = {end: i for i, (end, x) in enumerate(zip(ends, outlines, strict=True)) if x}
+        for sought in present:
+            at = whole.find(sought)
+            while at >= 0:
+                i, j = first.get(at), last.get(at + len(sought))
+                if i is not None and j is not None and i < j:
+                    yield from self._restored(" ".join(written[i : j + 1]))
+                at = whole.find(sought, at + 1)
+
     def words(self, text: str) -> list[str]:
-        """Words of the restored text, in lower case; stretches of single letters follow at the end."""
-        text = text.lower()
-        written = text.split()
-        words = []
-        for word in written:
-            if not word.isalpha():
-                word = word.rstrip(_EDGE).lstrip(_EDGE_LEFT)
-                if not word.isalpha() and _LETTERS.search(word):
-                    words += self._restored(word)
-                    continue
-            words.append(word)
-        if any(x in text for x in _TRIPLES):
-            for found in _STRETCHED.finditer(text):
-                words += self._restored(found[0].strip(_EDGE))
+        """Possible words of the text, in lower case; those cut by spaces follow at the end."""
+        written = text.lower().split()
+        if not written:
+            return []
+        outlines, readings = zip(*map(self.readings.__getitem__, written), strict=True)
+        words = list(chain.from_iterable(readings))
         for found in _SPACED.finditer(f" {' '.join(written)} "):
-            words += self._restored(found[0].strip())
+            if any(c.isalpha() for c in found[0]):
+                words += self._restored(found[0].strip())
+        if self.outlines:
+            words += self._cut_words(written, outlines)
         return words
 
 
@@ -151,7 +214,7 @@ class ToxicityModel:
     weights: dict[str, float]
 
     def scorer(self) -> Callable[[str], float]:
-        restorer, marks = Restorer(self.characters), self.weights.keys()
+        restorer, marks = Restorer(self.characters, self.weights), self.weights.keys()
 
         def score(text: str | None) -> float:
             clean = 1 - self.base

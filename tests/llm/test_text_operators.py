@@ -118,6 +118,18 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert np.mean([(r.s >= 0.5) == (r.doc_id % 4 == 0) for r in held_out]) > 0.95
 
 
+def test_every_disguise_reaches_the_lattice(spark):
+    # Made-up insults in made-up prose.
+    mean = ["idiot", "loser", "clown", "stupid", "ass"]
+    texts = [" ".join([*words(20, i, 300), mean[i // 4 % 5] if i % 4 == 0 else "garden", *words(9, -i, 300), "the cat is in an inn"]) for i in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    score = model.scorer()
+    disguised = ["1d107", "1053r", "!diot", "idio+", "(lown", "a$$", "iiddiioott", "stuupiid", "id iot", "st up id", "stup id", "1d 10t", "1d10t!", "idiot!"]
+    assert [x for x in disguised if score(f"the {x} is in") < 0.5] == []
+    assert [x for x in ["the cat is in an inn!", "(at) the garden + 455", "$455 1053", "as is"] if score(x) >= 0.5] == []
+
+
 def test_forward_recursion_is_exact():
     draw = np.random.default_rng(2)
     size = hidden_markov.STATES + hidden_markov.STATES**2 + (hidden_markov.CLASSES + 1) * hidden_markov.STATES
