@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 32
-WINDOW = 64  # a power of two
+GRAM = 16
+WINDOW = 8  # a power of two
 
 _PLACES = 1 << 24
 _BASE = 0x9E3779B97F4A7C15
@@ -82,8 +82,10 @@ def as_text(kept: np.ndarray) -> str:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of the hashes of two fingerprints; 1 for two empty ones."""
-    a, b = set((a >> np.uint64(24)).tolist()), set((b >> np.uint64(24)).tolist())
-    return len(a & b) / len(a | b) if a or b else 1.0
+    a, b = np.unique(a >> np.uint64(24)), np.unique(b >> np.uint64(24))
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return shared / (len(both) - shared) if len(both) else 1.0
 
 
 def _with_next(docs: DataFrame) -> DataFrame:

@@ -228,6 +228,13 @@ def test_winnowing_keeps_its_guarantee_and_rightmost_ties():
     assert winnow.likeness(winnow.winnow(text), winnow.winnow("?" * 99 + shared + "!" * 99)) > 0
 
 
+def test_short_texts_keep_likeness_to_their_edited_half():
+    for n in (46, 60, 94, 150, 189):
+        text, other = ("".join(map(chr, np.random.default_rng(n + k).integers(97, 123, n))) for k in (0, 1000))
+        edited = text[: n - n // 2] + other[: n // 2]
+        assert 0 < winnow.likeness(winnow.winnow(text), winnow.winnow(edited)) < 1
+
+
 def test_edited_texts(docs):
     rows = sorted(((r.doc_id if r.doc_id is not None else -1, r.text or "") for r in docs.collect()), key=lambda r: (-r[0], r[1]))
     expected = []
