@@ -14,33 +14,47 @@ from cinestat.llm import decontaminate, jaccard, mixing, queries, toxicity
 from cinestat.llm.common import saved, word_count
 
 
+#: Number of a document's row, unique in a written table; ids can be missing or repeated.
+ROW = "corpus_row_id"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with row numbers that stay the same however often the rows are read."""
+    return docs if ROW in docs.columns else saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents whose toxicity score is below one half, with row numbers that hold once the result is written."""
     score = toxicity.toxicity_score(queries.learn_document_toxicity(spark, docs, folder))
-    return docs.where(score(F.col("text")) < 0.5)
+    return docs.where(score(F.col("text")) < 0.5).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near copies.
 
-    Near copies share 80 % of their five-word shingles.  Of rows that repeat
-    an id one stays; rows without an id cannot be named and all stay.
+    Near copies share 80 % of their five-word shingles.  Different texts stay
+    even if they have the same id or none; of texts without words one stays
+    for every id.
     """
-    groups = jaccard.similar_components(docs, size=5, percent=80)
-    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    docs = numbered(docs)
+    groups = jaccard.similar_components(docs, size=5, percent=80, doc_id=ROW).withColumnRenamed("doc_id", ROW)
+    wordless = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    group = [F.when(~wordless, F.col("component_id")).alias("component"), F.when(wordless, F.col("doc_id")).alias("id")]
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    chosen = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy(*group).agg(first.alias(ROW)).select(ROW)
+    return docs.join(chosen, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark passages."""
-    leaks = decontaminate.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    docs = numbered(docs)
+    leaks = decontaminate.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), doc_id=ROW)
+    return docs.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with the words that the mix takes of each (size, source_size, target, taken)."""
-    return mixing.mix_sources(docs, word_count(F.col("text")))
+    return mixing.mix_sources(docs.drop(ROW), word_count(F.col("text")))
 
 
 STAGES = [
