@@ -1,13 +1,15 @@
 """Hidden Markov language model of word sequences.
 
-Latent states emit word classes (words with equal last three bytes, hashed to
-``CLASSES``), and a class emits its words by their corpus counts:
-P(text) = sum over state paths of P(classes, path) * product of P(word | class).
+Latent states emit words.  Each of the ``FREQUENT`` most common words has
+emissions of its own; a rarer or unseen word is emitted through its class
+(words with equal last three bytes, hashed to ``CLASSES``), which emits its
+words by their corpus counts.  Classes also steady the emissions of words with
+few counts.
 Baum-Welch trains the states: every pass computes expected counts in all
 partitions of the training texts, and Spark adds them up.  A scaled forward
 recursion over the whole text gives its exact probability.
 
-Counts of the ``FREQUENT`` most common words are a table of fixed size that
+Counts and emissions of the most common words are tables of fixed size that
 every task gets; the counts of all other words reach the texts by a join, in
 which no word is common.
 """
@@ -34,6 +36,8 @@ FREQUENT = 1 << 17
 #: Texts that the starting point of the training is fitted to, and their largest length.
 START_TEXTS, START_CHARS, START_PASSES = 1000, 20_000, 15
 SMOOTHING = 0.1
+#: Weight of its class in a word's emissions, in counts.
+BACKING = 5.0
 _PIECE = 1 << 19
 
 
@@ -48,19 +52,51 @@ def class_sequences(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndar
         yield first, classes, bounds + np.arange(len(bounds))
 
 
+def find_words(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``words`` in the sorted ``known`` ones, and which of them are there."""
+    if not len(known):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return place, known[place] == words
+
+
+def symbols(classes: np.ndarray, bounds: np.ndarray, place: np.ndarray, common: np.ndarray, n_known: int) -> np.ndarray:
+    """What the states emit: the place of a common word, else ``n_known`` and the class or end mark."""
+    out = classes + n_known
+    inside = np.ones(len(classes), bool)
+    inside[bounds[1:] - 1] = False
+    out[np.flatnonzero(inside)[common]] = place[common]
+    return out
+
+
+def symbol_sequences(column: pa.Array, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Symbols of the texts, each closed by the end mark, and their offsets."""
+    for (_, data, offsets), (_, classes, bounds) in zip(text_pieces(column, _PIECE), class_sequences(column), strict=True):
+        yield symbols(classes, bounds, *find_words(word_hashes(data, offsets)[0].view(np.int64), known), len(known)), bounds
+
+
 @dataclass
 class StateModel:
-    """First-state chances, transitions (from, to) and emissions (class, state)."""
+    """First-state chances, transitions (from, to) and emissions (symbol, state)."""
 
     first: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> StateModel:
+    def from_counts(cls, counts: np.ndarray, word_classes: np.ndarray | None = None) -> StateModel:
+        """Smoothed model of expected counts; ``word_classes`` are the classes of the common words, whose symbols come first."""
         k = STATES
         first, moves, emits = counts[:k] + SMOOTHING, counts[k : k + k * k].reshape(k, k) + SMOOTHING, counts[k + k * k :].reshape(-1, k)
         overall = (emits.sum(1, keepdims=True) + SMOOTHING) / (emits.sum() + SMOOTHING * len(emits))
+        if word_classes is not None and len(word_classes):
+            n = len(word_classes)
+            shared = emits[n:] + SMOOTHING
+            shared = shared + np.stack([np.bincount(word_classes, emits[:n, i], len(shared)) for i in range(k)], 1)
+            shared /= shared.sum(1, keepdims=True)
+            seen = emits[:n].sum(1, keepdims=True)
+            own = (emits[:n] + BACKING * shared[word_classes]) * (seen + SMOOTHING) / (seen + BACKING)
+            emits = np.concatenate([own, emits[n:]])
         emits = emits + overall * 10
         return cls(first / first.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
 
@@ -91,7 +127,7 @@ class StateModel:
             shares.append(forward[t] * back)
             ahead = self.emits[seen[t]] * back / scales[t]
         shares, seen = np.concatenate(shares), np.concatenate(seen[::-1])
-        emits = np.stack([np.bincount(seen, shares[:, k], CLASSES + 1) for k in range(STATES)], 1)
+        emits = np.stack([np.bincount(seen, shares[:, k], len(self.emits)) for k in range(STATES)], 1)
         return np.concatenate([shares[-active[0] :].sum(0), (moves * self.moves).ravel(), emits.ravel()])
 
     def log10_likelihood(self, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -112,30 +148,38 @@ class StateModel:
         return out
 
 
-def train_states(texts: DataFrame, passes: int = PASSES) -> StateModel:
-    """Baum-Welch over all ``texts`` (column text), from a start fitted to a bounded sample."""
+def train_states(texts: DataFrame, known: np.ndarray, word_classes: np.ndarray, passes: int = PASSES) -> StateModel:
+    """Baum-Welch over all ``texts`` (column text), from a start fitted to a bounded sample.
+
+    ``known`` are the sorted hashes of the common words, ``word_classes`` their classes.
+    """
     start = texts.where(F.length("text") <= START_CHARS).orderBy(F.xxhash64("text")).limit(START_TEXTS).toArrow()["text"]
-    sample = [(c, b) for _, c, b in class_sequences(start)]
-    size = STATES + STATES * STATES + (CLASSES + 1) * STATES
-    model = StateModel.from_counts(np.random.default_rng(5).gamma(1.0, 1.0, size) * 10)
+    sample = list(symbol_sequences(start, known))
+    size = STATES + STATES * STATES + (len(known) + CLASSES + 1) * STATES
+    model = StateModel.from_counts(np.random.default_rng(5).gamma(1.0, 1.0, size) * 10, word_classes)
     for _ in range(START_PASSES if sample else 0):
-        model = StateModel.from_counts(sum(model.expected_counts(c, b) for c, b in sample))
+        model = StateModel.from_counts(sum(model.expected_counts(c, b) for c, b in sample), word_classes)
+
+    states = [f"n{k}" for k in range(STATES)]
 
     def expectation(current: StateModel) -> Callable:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(size)
             for batch in batches:
-                for _, classes, bounds in class_sequences(batch.column(0)):
-                    counts += current.expected_counts(classes, bounds)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(counts)], ["place", "n"])
+                for found, bounds in symbol_sequences(batch.column(0), known):
+                    counts += current.expected_counts(found, bounds)
+            rows = counts.reshape(-1, STATES)
+            place = np.flatnonzero(rows.any(1))
+            yield pa.RecordBatch.from_arrays([pa.array(place), *(pa.array(x) for x in rows[place].T.copy())], ["place", *states])
 
         return count
 
     for _ in range(passes):
-        sums = texts.select("text").mapInArrow(expectation(model), "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(size)  # a fixed number of counts, whatever the corpus
-        counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
-        model = StateModel.from_counts(counts)
+        sent = texts.select("text").mapInArrow(expectation(model), ", ".join(["place long", *(f"{x} double" for x in states)]))
+        sums = sent.groupBy("place").agg(*(F.sum(x).alias(x) for x in states)).toArrow()
+        counts = np.zeros((size // STATES, STATES))  # bounded, whatever the corpus
+        counts[sums["place"].to_numpy()] = np.stack([sums[x].to_numpy() for x in states], 1)
+        model = StateModel.from_counts(counts.ravel(), word_classes)
     return model
 
 
@@ -175,37 +219,41 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), train.alias("train"))
     learned = texts.where("train").select("text")
-    model = train_states(learned)
     counts = saved(word_counts(learned), "word-counts")
     ends = learned.count()
     by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()
     n_tokens, n_words = sum(by_class["n"].to_pylist()) + ends, by_class["v"].to_pylist()
     vocabulary = sum(n_words) + (ends > 0)
+    common = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "class", "n").toArrow().sort_by("word")
+    known, word_classes, known_n = (common[x].to_numpy() for x in ("word", "class", "n"))
+    model = train_states(learned, known, word_classes)
+    # The classes emit only the words that are not common.
     room = np.full(CLASSES + 1, SMOOTHING)
     room[by_class["class"].to_numpy()] += by_class["n"].to_numpy() + SMOOTHING * by_class["v"].to_numpy()
-    room = np.log10(room)
-    room[CLASSES] = 0.0
-    common = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toArrow().sort_by("word")
-    known, known_n = common["word"].to_numpy(), np.log10(common["n"].to_numpy() + SMOOTHING)
+    room -= np.bincount(word_classes, known_n + SMOOTHING, CLASSES + 1)
+    known_n = np.log10(known_n + SMOOTHING)
+    room = np.concatenate([known_n, np.log10(np.maximum(room, SMOOTHING))])
+    room[-1] = 0.0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts: dict[str, list] = {name: [] for name in ("n_tokens", "n_common", "common_sum", "room", "rare", "n_rare", "classes")}
+            parts: dict[str, list] = {name: [] for name in ("n_tokens", "n_common", "common_sum", "room", "rare", "n_rare", "emitted")}
             for (_, data, offsets), (_, classes, bounds) in zip(text_pieces(batch.column("text"), _PIECE), class_sequences(batch.column("text")), strict=True):
                 words, at = word_hashes(data, offsets)
                 words = words.view(np.int64)
-                place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                common = known[place] == words if len(known) else np.zeros(len(words), bool)
-                logs = np.where(common, known_n[place], 0.0) if len(known) else np.zeros(len(words))
-                for name, each, bound in (("n_common", common, at), ("common_sum", logs, at), ("n_rare", ~common, at), ("room", room[classes], bounds)):
+                place, common = find_words(words, known)
+                logs = np.zeros(len(words))
+                logs[common] = known_n[place[common]]
+                emitted = symbols(classes, bounds, place, common, len(known))
+                for name, each, bound in (("n_common", common, at), ("common_sum", logs, at), ("n_rare", ~common, at), ("room", room[emitted], bounds)):
                     parts[name].append(np.diff(np.concatenate([[0], np.cumsum(each)])[bound]))
                 parts["n_tokens"].append(np.diff(bounds))
                 parts["rare"].append(words[~common])
-                parts["classes"].append(classes.astype(np.int16))
+                parts["emitted"].append(emitted.astype(np.int32))
             if parts["n_tokens"]:
                 got = {name: np.concatenate(arrays) for name, arrays in parts.items()}
                 # One recursion for the whole batch: its steps are shared by all texts.
-                path = model.log10_likelihood(got["classes"], np.concatenate([[0], np.cumsum(got["n_tokens"])])) - got["room"]
+                path = model.log10_likelihood(got["emitted"], np.concatenate([[0], np.cumsum(got["n_tokens"])])) - got["room"]
                 rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(got["n_rare"])]).astype(np.int32)), pa.array(got["rare"]))
                 arrays = [pa.array(x) for x in (got["n_tokens"], got["n_common"], got["common_sum"], path)]
                 names = ["row", "doc_id", "n_tokens", "n_common", "common_sum", "path", "rare"]

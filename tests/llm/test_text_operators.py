@@ -158,6 +158,16 @@ def test_text_scores(docs, monkeypatch):
     assert hidden_markov.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_states_tell_words_with_equal_endings_apart(spark):
+    # Made-up texts: "a" words and "b" words end alike and take turns.
+    rows = [(i, " ".join(f"{'ab'[(i + k) % 2]}{(i * 7 + k * 3) % 5}same" for k in range(30))) for i in range(300)]
+    mixed = " ".join(f"{'ab'[k // 2 % 2]}{k % 5}same" for k in range(30))
+    tried = [(1000, rows[0][1]), (1001, " ".join(sorted(rows[0][1].split()))), (1002, mixed)]
+    docs = spark.createDataFrame(rows + tried, "doc_id bigint, text string")
+    score = {r.doc_id: r.score - r.base_score for r in hidden_markov.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert score[1000] > score[1001] + 3 and score[1000] > score[1002] + 3
+
+
 def test_every_participant_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "hi <|im_end|>"), (1, 2, "bob", None), (1, 3, None, "me too"), (None, 0, "ann", "x")]
     rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string"))
