@@ -2,16 +2,20 @@
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 (doc_id, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html)
-and ``conversations`` (conv_id, turn, role, text).
+and ``conversations`` (conv_id, turn, role, text).  Vocabulary files of the
+tokenizers lie in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.llm import chat, decontaminate, hidden_markov, jaccard, main_text, mixing, toxicity, url_filter, warc, winnow
+from cinestat.llm import align_tokens, chat, decontaminate, fill_middle, hidden_markov, jaccard, main_text, mixing, token_files, toxicity, url_filter, warc, winnow
 from cinestat.llm.common import saved, word_count
+from cinestat.llm.tokens import read_vocabulary
 from cinestat.session import new_run_dir
 
 #: Host, beginning of the path, verdict.
@@ -93,3 +97,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Winnowing fingerprints of every document and of its edited text."""
     return winnow.compare_with_edit(_table(spark, folder, "documents"))
+
+
+def _vocabulary(name: str) -> bytes:
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document written to binary files, and each document's ids as read back from them."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, _vocabulary("byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the output and of the restored text."""
+    return fill_middle.digests(fill_middle.fill_in_middle(_table(spark, folder, "documents")))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between the tokens of two tokenizers in every document."""
+    return align_tokens.compare_tokenizers(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))

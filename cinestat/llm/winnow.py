@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinestat.llm.common import text_slices
+
 GRAM = 16
 WINDOW = 8  # a power of two
 
@@ -71,8 +73,10 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
             step += reach
         least = least[np.concatenate([[True], least[1:] != least[:-1]])]
         place = (np.uint64(_PLACES - 1) - (least & np.uint64(_PLACES - 1)) + np.uint64(start)) % np.uint64(_PLACES)
-        kept.append((least >> np.uint64(24) << np.uint64(24)) | place)
-    return kept[0] if len(kept) == 1 else np.unique(np.concatenate(kept))
+        found = (least >> np.uint64(24) << np.uint64(24)) | place
+        # The first window of a slice may keep the hash that the last one before it kept.
+        kept.append(found[1:] if kept and len(kept[-1]) and found[0] == kept[-1][-1] else found)
+    return np.concatenate(kept)
 
 
 def as_text(kept: np.ndarray) -> str:
@@ -89,39 +93,46 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
-    """Rows dealt into ranges of falling doc_id; every range ends with the next range's first row.
+    """Rows dealt into ranges of falling (doc_id, hash of the text); every range ends with the next range's first row.
 
-    The ranges' bounds and first ids (a few numbers per range) go through the
-    driver; texts are moved once.
+    An id with many texts is spread over several ranges by the hash.  The
+    ranges' bounds and first rows' keys (a few numbers per range) go through
+    the driver; texts are moved once.
     """
     spark = docs.sparkSession
-    key = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
-    docs = docs.withColumn("key", key)
+    docs = docs.withColumns({"key": F.coalesce("doc_id", F.lit(-(2**63))), "tie": F.xxhash64("text")})
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = sorted(set(docs.approxQuantile("key", [i / (2 * parts) for i in range(1, 2 * parts)], 0.1 / parts)))
-    above = F.array(*[F.lit(int(b)) for b in bounds]).cast("array<long>")
-    docs = docs.withColumn("bucket", F.size(F.filter(above, lambda b: F.col("key") < b)))
-    heads = {r[0]: r[1] for r in docs.groupBy("bucket").agg(F.max("key")).collect()}
+    bounds = sorted(docs.approxQuantile("key", [i / (2 * parts) for i in range(1, 2 * parts)], 0.1 / parts))
+    every = F.array(*[F.lit(int(b)) for b in bounds]).cast("array<long>")
+    above, equal = F.size(F.filter(every, lambda b: b > F.col("key"))), F.size(F.filter(every, lambda b: b == F.col("key")))
+    # An id that is several bounds has as many ranges more; its texts' hashes, falling too, share them evenly.
+    share = F.greatest(F.lit(0.5) - F.col("tie") / F.lit(2.0**64), F.lit(0.0))
+    docs = docs.withColumn("bucket", above + F.least(F.floor(share * (equal + 1)), equal).cast("int"))
+    heads = {r[0]: r[1] for r in docs.groupBy("bucket").agg(F.max(F.struct("key", "tie"))).collect()}
     order = sorted(heads)
     before = {b: order[i - 1] for i, b in enumerate(order)}  # the first range follows the last one
-    head, prior = ([table.get(b, 0) for b in range(len(bounds) + 1)] for table in (heads, before))
-    is_head = F.col("key") == F.get(F.lit(head).cast("array<long>"), F.col("bucket"))
+    keys, ties, prior = ([of(b) for b in range(len(bounds) + 1)] for of in (lambda b: heads.get(b, (0, 0))[0], lambda b: heads.get(b, (0, 0))[1], lambda b: before.get(b, 0)))
+    head = [F.get(F.lit(x).cast("array<long>"), F.col("bucket")) for x in (keys, ties)]
+    is_head = (F.col("key") == head[0]) & (F.col("tie") == head[1])
     here = F.struct(F.col("bucket").alias("bucket"), F.lit(False).alias("guest"))
     there = F.struct(F.get(F.lit(prior).cast("array<int>"), F.col("bucket")).alias("bucket"), F.lit(True).alias("guest"))
     places = F.explode(F.when(is_head, F.array(here, there)).otherwise(F.array(here)))
-    dealt = docs.select("doc_id", "text", "key", places.alias("at")).select("doc_id", "text", "key", "at.bucket", "at.guest")
-    return dealt.repartition("bucket").sortWithinPartitions("bucket", "guest", F.desc("key"), "text")
+    dealt = docs.select("doc_id", "text", "key", "tie", places.alias("at")).select("doc_id", "text", "key", "tie", "at.bucket", "at.guest")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket", "guest", F.desc("key"), F.desc("tie"))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [c.split()[0] for c in RESULT.split(", ")]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
     held = None
-    for batch in batches:
+    # A fingerprint is longer than its text, so results leave after every slice of texts.
+    for batch in (part for whole in batches for part in text_slices(whole)):
         rows = []
         for doc_id, text, bucket, guest in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "bucket", "guest")), strict=True):
             if held and held[3] != bucket:
                 held = None
             if held is None and guest:
-                continue  # a further row of the id that the next range begins with
+                continue  # a further copy of the row that the next range begins with
             kept = winnow(text)
             if held:
                 own_id, own, own_kept, _ = held
@@ -131,8 +142,6 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
                 rows.append((own_id, len(own), digest, as_text(own_kept), as_text(edited_kept), likeness(own_kept, edited_kept), likeness(own_kept, kept)))
             held = None if guest else (doc_id, text, kept, bucket)
-        names = [c.split()[0] for c in RESULT.split(", ")]
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
         columns = zip(*rows, strict=True) if rows else [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names)
 
@@ -144,7 +153,7 @@ def compare_with_edit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     replaced by as many first characters of the next text in falling order of
     ``doc_id`` (or all of them); after the last text comes the first.  NULL
     texts are empty, NULL ids come last, rows with equal ids follow each other
-    by text.  Other columns are ignored; an empty table gives no rows.
+    in the order of a hash of their texts.  Other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return _with_next(texts).mapInArrow(_compare, RESULT)
