@@ -13,7 +13,6 @@ task; the others are joined.
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cinestat.llm.common import saved, text_slices
-from cinestat.llm.tokens import spread, token_encoder
+from cinestat.llm.tokens import byte_level_tokens, spread, token_encoder
 
 FREQUENT = 1 << 20
 #: Windows that a task keeps at hand.
@@ -48,23 +47,6 @@ class TokenBytes:
         return self.data[spread(self.starts[ids], self.lengths[ids])]
 
 
-def byte_level_tokens(vocabulary: bytes) -> list[bytes]:
-    """Tokens of a byte-level vocabulary by id.
-
-    Printable characters of Latin-1 stand for their own byte; the other bytes
-    in order are written as the characters from U+0100 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    content = json.loads(vocabulary)
-    ids = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
-    tokens = [b""] * (max(ids.values()) + 1)
-    for token, i in ids.items():
-        tokens[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-    return tokens
-
-
 def piece_tokens(pieces: SentencePieceProcessor) -> list[bytes]:
     """Tokens of a sentence-piece vocabulary by id; U+2581 is a space, and a byte piece is its byte."""
     return [
@@ -121,7 +103,7 @@ class Aligner:
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Which texts both tokenizers reproduce byte by byte, and the ids and offsets of those."""
-        a, a_at = self.encoder.encode([f" {t}" for t in texts])
+        a, a_at = self.encoder.encode(pa.array([f" {t}" for t in texts], pa.string()))
         found = self.pieces.encode(texts, num_threads=1)
         b_at = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
         b = np.fromiter(chain.from_iterable(found), np.int64, b_at[-1])

@@ -137,8 +137,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, end: int =
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_range, encoder, number, size = TaskContext.get().partitionId(), token_encoder(vocabulary), 0, 0
         held: tuple[list, list, list] = ([], [], [])
-        for batch in (part for whole in batches for part in text_slices(whole)):
-            ids, offsets = encoder.encode(batch.column("text").to_pylist())
+        for batch in (part for whole in batches for part in text_slices(whole, size=1 << 22)):
+            ids, offsets = encoder.encode(batch.column("text"))
             held[0].extend(batch.column("doc_id").to_pylist())
             held[1].append(np.diff(offsets) + 1)
             held[2].append(np.insert(ids, offsets[1:], np.uint32(end)))

@@ -11,6 +11,7 @@ from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -38,13 +39,13 @@ def docs(spark):
 
 def test_words_give_the_tokens_of_whole_texts(vocabularies):
     draw = random.Random(3)
-    mixed = ["".join(draw.choices(["a", "Is", "'s", " ", "  ", "\n", "\t", "9", "é", "!", " ", "\x1d", "<|endoftext|>"], k=40)) for _ in range(400)]
+    mixed = ["".join(draw.choices(["a", "Is", "'s", " ", "  ", "\n", "\t", "9", "é", "!", " ", "\x1d", "<|endoftext|>", ".", "?!", "\u3000", "\u2029", "\x85", "ll"], k=40)) for _ in range(4000)]
     for plain in (False, True):
         whole = Tokenizer.from_buffer(vocabularies[0])
         whole.encode_special_tokens = plain
-        encoder = tokens.TokenEncoder(whole, most_words=50)
+        encoder = tokens.TokenEncoder(vocabularies[0], plain, most_words=50)
         for texts in (ODD, mixed, mixed[:50]):
-            ids, at = encoder.encode(texts)
+            ids, at = encoder.encode(pa.array(texts))
             assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -116,7 +117,7 @@ def aligned_plainly(texts, vocabularies):
     """Groups and links of every text from the byte ranges of all tokens."""
     first, second = Tokenizer.from_buffer(vocabularies[0]), SentencePieceProcessor(model_proto=vocabularies[1])
     first.encode_special_tokens = True
-    a_bytes, b_bytes = align_tokens.byte_level_tokens(vocabularies[0]), align_tokens.piece_tokens(second)
+    a_bytes, b_bytes = tokens.byte_level_tokens(vocabularies[0]), align_tokens.piece_tokens(second)
     for text in texts:
         a, b = first.encode(f" {text}", add_special_tokens=False).ids, second.encode(text)
         if not text or any(b"".join(table[i] for i in ids) != f" {text}".encode() for ids, table in ((a, a_bytes), (b, b_bytes))):
@@ -127,7 +128,7 @@ def aligned_plainly(texts, vocabularies):
         shared = sorted(set(ends[0]) & set(ends[1]))
         for low, high in zip([0, *shared], shared, strict=False):
             inside = [ids[bisect_right(own, low) : bisect_right(own, high)] for ids, own in ((a, ends[0]), (b, ends[1]))]
-        groups.append("|".join(",".join(map(str, ids)) for ids in inside))
+            groups.append("|".join(",".join(map(str, ids)) for ids in inside))
         j = 0
         for i, end in enumerate(ends[0]):
             start = ends[0][i - 1] if i else 0
