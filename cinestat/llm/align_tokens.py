@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cinestat.llm.common import saved, text_slices
-from cinestat.llm.tokens import byte_level_tokens, spread, token_encoder
+from cinestat.llm.tokens import PieceEncoder, byte_level_tokens, spread, token_encoder
 
 FREQUENT = 1 << 20
-#: Windows that a task keeps at hand.
-MOST_WINDOWS = 1 << 17
+#: Windows, and words of each tokenizer, that a task keeps at hand.
+MOST_WINDOWS = MOST_WORDS = 1 << 19
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
 COUNTED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, row long, n_best long, count_sum long, rare array<long>, rare_times array<long>"
@@ -55,65 +54,83 @@ def piece_tokens(pieces: SentencePieceProcessor) -> list[bytes]:
     ]
 
 
-def align(a: tuple[int, ...], b: tuple[int, ...], a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """Groups and links of two token rows over the same bytes.
+def align(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Groups and links of two rows of token ids over the same bytes, given where each token ends.
 
-    A group ends where both rows end a token; tokens that share a byte are linked.
+    Returns the place of every link's A and B token (tokens that share a byte
+    are linked) and the group of every A and B token (a group ends where both
+    rows end a token).  Between two neighbouring ends of either row lies
+    exactly one pair of tokens.
     """
-    groups, links, i, j, a_end, b_end = [([], [])], [], 0, 0, int(a_lengths[a[0]]), int(b_lengths[b[0]])
-    groups[0][0].append(a[0])
-    groups[0][1].append(b[0])
-    while True:
-        links.append((a[i], b[j]))
-        next_a, next_b = a_end <= b_end, b_end <= a_end
-        if next_a and next_b:
-            if i + 1 == len(a):
-                return groups, links
-            groups.append(([], []))
-        if next_a:
-            i += 1
-            a_end += int(a_lengths[a[i]])
-            groups[-1][0].append(a[i])
-        if next_b:
-            j += 1
-            b_end += int(b_lengths[b[j]])
-            groups[-1][1].append(b[j])
+    every = np.union1d(a_ends, b_ends)
+    shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    return np.searchsorted(a_ends, every), np.searchsorted(b_ends, every), np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+
+
+class Runs:
+    """Runs of numbers, one after the other, to be looked up for many at once."""
+
+    def __init__(self):
+        self.values, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def add(self, values: np.ndarray, counts: np.ndarray) -> None:
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        self.values = np.concatenate([self.values, values])
+
+    def sizes(self, at: np.ndarray) -> np.ndarray:
+        return self.ends[at + 1] - self.ends[at]
+
+    def join(self, at: np.ndarray) -> np.ndarray:
+        return self.values[spread(self.ends[at], self.sizes(at))]
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of the values between neighbouring bounds."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
 
 class Aligner:
     """Both tokenizers of a worker, with the alignments of recent windows."""
 
     def __init__(self, byte_vocabulary: bytes, piece_vocabulary: bytes):
-        self.encoder = token_encoder(byte_vocabulary, plain=True)
-        self.pieces = SentencePieceProcessor(model_proto=piece_vocabulary)
-        self.a, self.b = TokenBytes(byte_level_tokens(byte_vocabulary)), TokenBytes(piece_tokens(self.pieces))
+        self.encoder = token_encoder(byte_vocabulary, plain=True, most_words=MOST_WORDS)
+        self.piece_encoder = PieceEncoder(piece_vocabulary, MOST_WORDS)
+        self.a, self.b = TokenBytes(byte_level_tokens(byte_vocabulary)), TokenBytes(piece_tokens(self.piece_encoder.pieces))
+        self.n_a, self.n_b = len(self.a.lengths), len(self.b.lengths)
+        # How an id is written in a group: a comma, a bar or a semicolon follows it.
+        self.written = TokenBytes([b"%d%c" % (i, mark) for mark in b",|;" for i in range(max(self.n_a, self.n_b))])
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
-        self.names, self.n_groups, self.links, self.ends = [], [], [], [0]
-
-    def _learn(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        groups, links = align(*window, self.a.lengths, self.b.lengths)
-        self.names.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-        self.n_groups.append(len(groups))
-        self.links += [x * len(self.b.lengths) + y for x, y in links]
-        self.ends.append(len(self.links))
-        return self.known.setdefault(window, len(self.known))
+        self.known: dict[bytes, int] = {}
+        self.n_groups, self.links, self.names = np.zeros(0, np.int64), Runs(), Runs()
+
+    def _learn(self, windows: list[bytes]) -> None:
+        """Align new windows, given as the 32-bit ids of A and then those of B, which are counted on from A's."""
+        ids = np.frombuffer(b"".join(windows), np.uint32).astype(np.int64)
+        ends = np.cumsum(np.fromiter(map(len, windows), np.int64, len(windows)) // 4)
+        is_b, window = ids >= self.n_a, np.repeat(np.arange(len(windows)), np.diff(ends, prepend=0))
+        a, b = ids[~is_b], ids[is_b] - self.n_a
+        i, j, a_group, b_group = align(a, np.cumsum(self.a.lengths[a]), b, np.cumsum(self.b.lengths[b]))
+        a_window, b_window = window[~is_b], window[is_b]
+        self.links.add(a[i] * self.n_b + b[j], np.bincount(a_window[i], minlength=len(windows)))
+        last_a, last_b = (np.diff(g, append=g[-1] + 1) > 0 for g in (a_group, b_group))
+        step = max(self.n_a, self.n_b)
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        self.names.add(np.concatenate([a + step * last_a, b + 2 * step * last_b])[order], np.bincount(window, minlength=len(windows)))
+        self.n_groups = np.append(self.n_groups, np.bincount(a_window[last_a], minlength=len(windows)))
+        self.known.update(zip(windows, range(len(self.known), len(self.known) + len(windows)), strict=True))
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Which texts both tokenizers reproduce byte by byte, and the ids and offsets of those."""
-        a, a_at = self.encoder.encode(pa.array([f" {t}" for t in texts], pa.string()))
-        found = self.pieces.encode(texts, num_threads=1)
-        b_at = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
-        b = np.fromiter(chain.from_iterable(found), np.int64, b_at[-1])
-        raw = [f" {t}".encode("utf-8", "surrogatepass") for t in texts]
-        raw_at = np.concatenate([[0], np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)))])
-        data, good = np.frombuffer(b"".join(raw), np.uint8), np.fromiter(map(bool, texts), bool, len(texts))
+        spaced = pa.array([f" {t}" for t in texts], pa.large_string())
+        (a, a_at), (b, b_at) = self.encoder.encode(spaced), self.piece_encoder.encode(spaced)
+        _, raw_at, data = spaced.buffers()
+        raw_at, data, good = np.frombuffer(raw_at, np.int64)[: len(texts) + 1], np.frombuffer(data, np.uint8), np.fromiter(map(bool, texts), bool, len(texts))
         for ids, at, table in ((a, a_at, self.a), (b, b_at, self.b)):
             ends = np.concatenate([[0], np.cumsum(table.lengths[ids])])[at]
             joined = table.join(ids)
-            if np.array_equal(ends, raw_at) and np.array_equal(joined, data):
+            if np.array_equal(ends, raw_at) and np.array_equal(joined, data[: raw_at[-1]]):
                 continue
             for k in np.flatnonzero(good):
                 good[k] = np.array_equal(joined[ends[k] : ends[k + 1]], data[raw_at[k] : raw_at[k + 1]])
@@ -123,36 +140,54 @@ class Aligner:
             kept += [ids[np.repeat(good, n)].astype(np.int64), np.concatenate([[0], np.cumsum(n[good])])]
         return good, *kept
 
-    def rows(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
-        """n_a, n_b, n_groups, n_links, groups_sha256, linked id pairs (one number each) and how often each occurs."""
-        if len(self.known) > MOST_WINDOWS:
-            self._forget()
-        good, a, a_at, b, b_at = self._encoded(texts)
+    def _windows(self, a: np.ndarray, a_at: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of every window, and the offsets of the texts among them."""
         a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         at = np.searchsorted(b_ends, a_ends)  # all texts are joined, so both rows end at the same byte
         a_next, b_next = self.a.spaced[np.append(a[1:], 0)], self.b.spaced[np.append(b[1:], 0)]
         cut = (b_ends[at] == a_ends) & a_next & b_next[at]
         cut[a_at[1:] - 1] = True
-        a_cuts = np.flatnonzero(cut) + 1
-        b_cuts = (at[cut] + 1).tolist()
-        first = np.concatenate([[0], np.searchsorted(a_cuts, a_at[1:], "right")])  # windows ahead of each text
-        a_ids, b_ids, numbers, i, j = tuple(a.tolist()), tuple(b.tolist()), [], 0, 0
-        for i_end, j_end in zip(a_cuts.tolist(), b_cuts, strict=True):
-            window = a_ids[i:i_end], b_ids[j:j_end]
-            number = self.known.get(window)
-            numbers.append(self._learn(window) if number is None else number)
-            i, j = i_end, j_end
-        ends, n_groups, links = np.array(self.ends), np.array(self.n_groups, np.int64), np.array(self.links, np.int64)
-        numbers_at, k = np.array(numbers, np.int64), 0
+        a_cuts, b_cuts = np.flatnonzero(cut) + 1, at[cut] + 1
+        # A window's ids stand together, first those of A, then those of B.
+        ids = np.zeros(len(a) + len(b), np.uint32)
+        ids[np.arange(len(a)) + np.repeat(np.append(0, b_cuts[:-1]), np.diff(a_cuts, prepend=0))] = a
+        ids[np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))] = b + self.n_a
+        bounds = pa.py_buffer(4 * np.append(0, a_cuts + b_cuts))
+        windows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(a_cuts), [None, bounds, pa.py_buffer(ids)]).dictionary_encode()
+        distinct = windows.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in distinct if w not in self.known]:
+            self._learn(new)
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        return numbers[windows.indices.to_numpy()], np.append(0, np.searchsorted(a_cuts, a_at[1:], "right"))
+
+    def rows(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
+        """n_a, n_b, n_groups, n_links, groups_sha256, linked id pairs (one number each) and how often each occurs."""
+        if len(self.known) > MOST_WINDOWS:
+            self._forget()
+        good, a, a_at, b, b_at = self._encoded(texts)
+        nothing = 0, 0, 0, 0, "", a[:0], a[:0]
+        if not len(a):
+            yield from (nothing for _ in texts)
+            return
+        windows, at = self._windows(a, a_at, b)
+        n_groups, n_links = _sums(self.n_groups[windows], at), _sums(self.links.sizes(windows), at)
+        names = self.names.join(windows)
+        name_at = np.concatenate([[0], np.cumsum(self.written.lengths[names])])[np.concatenate([[0], np.cumsum(_sums(self.names.sizes(windows), at))])]
+        written = memoryview(self.written.join(names))
+        # The pairs of all texts are sorted at once, with the text's number in the upper bits.
+        text = np.repeat(np.arange(len(at) - 1), n_links)
+        linked, times = np.unique(text << 44 | self.links.join(windows), return_counts=True)
+        pair_at = np.searchsorted(linked, np.arange(len(at)) << 44)
+        pairs = linked & ((1 << 44) - 1)
+        facts = [x.tolist() for x in (np.diff(a_at), np.diff(b_at), n_groups, n_links)]
+        k = 0
         for is_good in good.tolist():
             if not is_good:
-                yield 0, 0, 0, 0, "", links[:0], links[:0]
+                yield nothing
                 continue
-            own = numbers_at[first[k] : first[k + 1]]
-            linked = links[spread(ends[own], ends[own + 1] - ends[own])]
-            pairs, times = np.unique(linked, return_counts=True)
-            names = ";".join([self.names[x] for x in own.tolist()])
-            yield int(a_at[k + 1] - a_at[k]), int(b_at[k + 1] - b_at[k]), int(n_groups[own].sum()), len(linked), hashlib.sha256(names.encode()).hexdigest(), pairs, times
+            digest = hashlib.sha256(written[name_at[k] : name_at[k + 1] - 1]).hexdigest()  # without the last semicolon
+            own = slice(pair_at[k], pair_at[k + 1])
+            yield *(x[k] for x in facts), digest, pairs[own], times[own]
             k += 1
 
 
@@ -181,7 +216,7 @@ def align_documents(docs: DataFrame, byte_vocabulary: bytes, piece_vocabulary: b
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_vocabulary, piece_vocabulary)
         names, kinds = [c.split()[0] for c in ALIGNED.split(", ")], [pa.int64()] * 5 + [pa.string(), pa.binary(), pa.binary()]
-        for batch in (part for whole in batches for part in text_slices(whole)):
+        for batch in (part for whole in batches for part in text_slices(whole, size=1 << 22)):
             *facts, pairs, times = zip(*aligner.rows(batch.column("text").to_pylist()), strict=True)
             packed = [[x.astype("<i8").tobytes() for x in pairs], [x.astype("<u4").tobytes() for x in times]]
             columns = [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip([*facts, *packed], kinds[1:], strict=True))]

@@ -9,11 +9,12 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cinestat.llm.words import text_pieces
@@ -79,37 +80,43 @@ def _strings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends[1:] - ends[0]
 
 
-class TokenEncoder:
-    """Ids of whole texts by a byte-level tokenizer, with the ids of recent words at hand.
+def single_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte positions where texts begin, and of single spaces between other characters."""
+    start = np.zeros(len(data), bool)
+    # What follows may be any character but those whose first byte also begins wide spaces and marks.
+    after = ((_KIND[data[2:]] & _SOLID) > 0) & ~np.isin(data[2:], [0xC2, 0xE1, 0xE2, 0xE3, 0xEF])
+    start[1:-1] = (data[1:-1] == 0x20) & _solid(data)[:-2] & after
+    start[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(start)
 
-    Special tokens, where they are read as such, must not hold white space or punctuation marks.
-    """
 
-    def __init__(self, vocabulary: bytes, plain: bool = False, most_words: int = 1 << 20):
-        self.tokenizer, self.most_words = Tokenizer.from_buffer(vocabulary), most_words
-        self.tokenizer.encode_special_tokens = plain
-        tokens = byte_level_tokens(vocabulary)
-        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+class WordMemory:
+    """Ids of whole texts, word by word, with the ids of recent words at hand."""
+
+    def __init__(self, most_words: int):
+        self.most_words = most_words
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where texts can be cut into words without changing their tokens."""
+        raise NotImplementedError
+
     def _learn(self, words: pa.Array) -> None:
-        """Encode new words; those that begin with a space and end without one are encoded as one text."""
-        data, ends = _strings(words)
-        apart = pa.array((data[np.concatenate([[0], ends[:-1]])] == 0x20) & _solid(data)[ends - 1])
-        joined, others = words.filter(apart), words.filter(pc.invert(apart))
-        data, ends = _strings(joined) if len(joined) else (np.zeros(0, np.uint8), np.zeros(0, np.int64))
-        whole, *found = (e.ids for e in self.tokenizer.encode_batch_fast([data.tobytes().decode(), *others.to_pylist()], add_special_tokens=False))
-        ids = np.array(whole, np.uint32)
-        ends = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
-        more = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        for part in (joined, others):
-            self.known.update(zip(part.to_numpy(zero_copy_only=False), range(len(self.known), len(self.known) + len(part)), strict=True))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + ends, self.ends[-1] + len(ids) + more])
-        self.ids = np.concatenate([self.ids, ids, np.array([i for x in found for i in x], np.uint32)])
+        """Add the ids of new words."""
+        raise NotImplementedError
+
+    def _add(self, words: pa.Array, ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(words.to_numpy(zero_copy_only=False), range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _add_lists(self, words: pa.Array, found: list[list[int]]) -> None:
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self._add(words, np.fromiter(chain.from_iterable(found), np.uint32, ends[-1] if len(ends) else 0), ends)
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         return np.fromiter(map(self.known.get, words.to_numpy(zero_copy_only=False), repeat(-1)), np.int64, len(words))
@@ -120,7 +127,7 @@ class TokenEncoder:
         for _, data, offsets in text_pieces(texts, 1 << 22):
             if len(self.known) > self.most_words:
                 self._forget()
-            starts = word_starts(data, offsets)
+            starts = self._starts(data, offsets)
             bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
             words = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
             numbers = self._numbers(words.dictionary)
@@ -137,11 +144,55 @@ class TokenEncoder:
         return np.concatenate(ids), np.cumsum(np.concatenate(counts))
 
 
+class TokenEncoder(WordMemory):
+    """A byte-level tokenizer; ``plain`` reads special tokens inside a text as ordinary text.
+
+    Special tokens that are read as such must not hold white space or punctuation marks.
+    """
+
+    def __init__(self, vocabulary: bytes, plain: bool = False, most_words: int = 1 << 20):
+        super().__init__(most_words)
+        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.tokenizer.encode_special_tokens = plain
+        tokens = byte_level_tokens(vocabulary)
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return word_starts(data, offsets)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Words that begin with a space and end without one are encoded as one text."""
+        data, ends = _strings(words)
+        apart = pa.array((data[np.concatenate([[0], ends[:-1]])] == 0x20) & _solid(data)[ends - 1])
+        joined, others = words.filter(apart), words.filter(pc.invert(apart))
+        data, ends = _strings(joined) if len(joined) else (np.zeros(0, np.uint8), np.zeros(0, np.int64))
+        whole, *found = (e.ids for e in self.tokenizer.encode_batch_fast([data.tobytes().decode(), *others.to_pylist()], add_special_tokens=False))
+        ids = np.array(whole, np.uint32)
+        self._add(joined, ids, np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)
+        self._add_lists(others, found)
+
+
+class PieceEncoder(WordMemory):
+    """A sentence-piece tokenizer that adds a space before every text; texts are given with that space."""
+
+    def __init__(self, vocabulary: bytes, most_words: int = 1 << 20):
+        super().__init__(most_words)
+        self.pieces = SentencePieceProcessor(model_proto=vocabulary)
+        # No token may reach over a single space; else only whole texts are encoded.
+        self.by_word = not any("▁" in self.pieces.id_to_piece(i).lstrip("▁") for i in range(self.pieces.get_piece_size()))
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return single_spaces(data, offsets) if self.by_word else offsets[:-1][np.diff(offsets) > 0]
+
+    def _learn(self, words: pa.Array) -> None:
+        self._add_lists(words, self.pieces.encode([w[1:] for w in words.to_numpy(zero_copy_only=False)], num_threads=1))
+
+
 @lru_cache(4)
-def token_encoder(vocabulary: bytes, plain: bool = False) -> TokenEncoder:
-    """The worker's encoder for a vocabulary; ``plain`` reads special tokens inside a text as ordinary text."""
+def token_encoder(vocabulary: bytes, plain: bool = False, most_words: int = 1 << 20) -> TokenEncoder:
+    """The worker's byte-level encoder for a vocabulary."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-    return TokenEncoder(vocabulary, plain)
+    return TokenEncoder(vocabulary, plain, most_words)
 
 
 def read_vocabulary(path: str) -> bytes:

@@ -49,6 +49,13 @@ def test_words_give_the_tokens_of_whole_texts(vocabularies):
             assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+    encoder = tokens.PieceEncoder(vocabularies[1], most_words=50)
+    assert encoder.by_word
+    for texts in (ODD, mixed):
+        ids, at = encoder.encode(pa.array([f" {t}" for t in texts]))
+        assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == encoder.pieces.encode(texts)
+
+
 @pytest.mark.parametrize("n", [1, 511, 512, 513, 1024, 5000])
 def test_every_token_is_read_directly(n):
     draw = np.random.default_rng(n)
