@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.calendar import calendar_parts
@@ -42,6 +42,15 @@ MOVIE_SIDE_COLUMNS = [
 USER_SIDE_COLUMNS = ["user_id", "user_n", "user_mean", "user_se", "user_sd"]
 
 
+# Features whose missing values become the sentinel.
+FILLED = ("item_se", "item_sd", "user_se", "user_sd", "genre_mean", "genre_se")
+
+
+def filled(feature: str) -> Column:
+    """A feature of joined lookup rows, the sentinel in place of an undefined spread."""
+    return (F.coalesce(feature, F.lit(SENTINEL)) if feature in FILLED else F.col(feature)).alias(feature)
+
+
 def _key_stats(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-movie and per-user rating statistics of the train rows.
 
@@ -88,21 +97,13 @@ class FeatureModel:
         parts = calendar_parts(F.col("ts"))
         with_movie = rows.join(self.movie_side, "movie_id", "left")
         joined = with_movie.join(self.user_side, "user_id", "left")
-        filled = joined.select(
+        dated = joined.select(
             "*",
             *[c.alias(n) for n, c in parts.items()],
         )
-        fill = {
-            "item_se": F.coalesce("item_se", F.lit(SENTINEL)),
-            "item_sd": F.coalesce("item_sd", F.lit(SENTINEL)),
-            "user_se": F.coalesce("user_se", F.lit(SENTINEL)),
-            "user_sd": F.coalesce("user_sd", F.lit(SENTINEL)),
-            "genre_mean": F.coalesce("genre_mean", F.lit(SENTINEL)),
-            "genre_se": F.coalesce("genre_se", F.lit(SENTINEL)),
-        }
         lead = [c for c in ("event_id", "split") if c in rows.columns] + ["rating"]
-        extra = [c for c in keep if c in filled.columns and c not in lead]
-        return filled.select(*lead, *[fill.get(f, F.col(f)).alias(f) for f in FEATURES], *extra)
+        extra = [c for c in keep if c in dated.columns and c not in lead]
+        return dated.select(*lead, *[filled(f) for f in FEATURES], *extra)
 
     def save(self, path: str) -> None:
         self.movie_side.write.mode("overwrite").parquet(f"{path}/movie_side")
@@ -121,8 +122,32 @@ class FeatureModel:
 def fit_features(train: DataFrame, movies: DataFrame, share=GENRE_SHARE) -> FeatureModel:
     """Learn the movie, user and genre lookups from train rows
     (user_id, movie_id, rating)."""
+    return _lookups(*_key_stats(train), movies, share)
+
+
+def refresh_features(model: FeatureModel, new: DataFrame, movies: DataFrame, share=GENRE_SHARE) -> FeatureModel:
+    """The lookups that ``fit_features`` would learn from the model's train rows and ``new`` ones together.
+
+    Counts, sums and sums of squares of the old ratings follow from the
+    stored statistics (exactly, as ratings are halves), so the old rows are
+    not read again.
+    """
+
+    def merged(stored: DataFrame, fresh: DataFrame, key: str, prefix: str) -> DataFrame:
+        n, mean, sd = (F.col(f"{prefix}_{c}") for c in ("n", "mean", "sd"))
+        squares = n * mean * mean + F.coalesce(sd * sd * (n - 1), F.lit(0.0))
+        old = stored.where(n > 0).dropDuplicates([key]).select(key, n.alias("n"), (F.rint(n * mean * 2) / 2).alias("total"), (F.rint(squares * 4) / 4).alias("total_sq"))
+        more = fresh.select(key, *[F.col(f"{prefix}_{c}").alias(c) for c in ("n", "total", "total_sq")])
+        sums = checkpointed(old.unionByName(more).groupBy(key).agg(*[F.sum(c).alias(c) for c in ("n", "total", "total_sq")]))
+        stats = sums.withColumns({"mean": F.col("total") / F.col("n"), "sd": F.when(F.col("n") > 1, sd_from_sums("n", "total", "total_sq"))})
+        return stats.select(key, *[F.col(c).alias(f"{prefix}_{c}") for c in ("n", "mean", "sd", "total", "total_sq")])
+
+    items, users = _key_stats(new)
+    return _lookups(merged(model.movie_side, items, "movie_id", "item"), merged(model.user_side, users, "user_id", "user"), movies, share)
+
+
+def _lookups(items: DataFrame, users: DataFrame, movies: DataFrame, share) -> FeatureModel:
     share = as_fraction(share)
-    items, users = _key_stats(train)
     users = users.select(
         "user_id",
         "user_n",

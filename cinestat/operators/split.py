@@ -232,3 +232,28 @@ def strata_report(split_rows: DataFrame, bins: DataFrame) -> DataFrame:
             F.coalesce("holdout", F.lit(0)).cast("bigint").alias("holdout"),
         )
     )
+
+
+def mark_latest(rows: DataFrame, share=HOLDOUT_SHARE, time: str = "ts", id_col: str = "event_id") -> DataFrame:
+    """``rows`` with ``latest``: true for the last ceil(share * n) rows in order of (time, id).
+
+    The radix selection finds the border, so no task sorts the table.
+    ``rows`` should be written before, as they are scanned once per level.
+    """
+    n = rows.count()
+    # Sixteen hexadecimal digits per number, in the order of the numbers.
+    digits = [F.lpad(F.hex(F.col(c).bitwiseXOR(F.lit(-(2**63)))), 16, "0") for c in (time, id_col)]
+    placed = rows.withColumns({"bin": F.lit(1), "place": F.concat(*digits)})
+    earlier = select_smallest(placed, "bin", "place", id_col, {1: n}, {1: n - quota(n, as_fraction(share))})
+    return placed.withColumn("latest", ~earlier).drop("bin", "place")
+
+
+def draw_share(rows: DataFrame, share=HOLDOUT_SHARE, seed: int = SPLIT_SEED, id_col: str = "event_id") -> DataFrame:
+    """``rows`` with ``drawn``: true for ceil(share * n) rows at random, the same ones in every run.
+
+    ``rows`` should be written before, as they are scanned once per level.
+    """
+    n = rows.count()
+    keyed = rows.withColumns({"bin": F.lit(1), "draw_key": draw_key(seed, id_col)})
+    drawn = select_smallest(keyed, "bin", "draw_key", id_col, {1: n}, {1: quota(n, as_fraction(share))})
+    return keyed.withColumn("drawn", drawn).drop("bin", "draw_key")

@@ -17,7 +17,7 @@ from cinestat.plans.common import load_movies, load_valid
 from cinestat.session import checkpointed, new_run_dir
 from cinestat.sources import lines as parse
 from cinestat.sources import tables, versions
-from cinestat.sources.artifacts import load_table
+from cinestat.sources.artifacts import load_table, save_table
 
 
 def _unseen(rows: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
@@ -43,6 +43,23 @@ def ratings_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select("line_id", "file_name", "line_no", "user_id", "movie_id", "rating", "ts")
 
 
+def load_raw_files(spark: SparkSession, ratings: str, catalog: str, path: str) -> DataFrame:
+    """Load text files of ratings and a catalog file, however large, into one table below ``path``.
+
+    Every good rating line gives a row with its file, its line number (from
+    1, bad lines counted) and title and genres of its movie as the catalog
+    writes them, NULL for an unknown movie.  Bad lines go to ``quarantine``.
+    Many tasks read one file in blocks; the rows don't depend on the blocks.
+    """
+    parsed = parse.parse_rating_lines(parse.with_line_ids(parse.read_text_lines(spark, ratings)))
+    save_table(parse.quarantined_lines(parsed), f"{path}/quarantine")
+    movies = parse.movie_line_fields(parse.with_line_ids(parse.read_text_lines(spark, catalog)))
+    named = movies.where("movie_id is not null").select("movie_id", F.col("f2").alias("title"), F.col("f3").alias("genres"))
+    good = parse.good_rating_lines(parsed).join(named, "movie_id", "left")
+    save_table(good.select("file_name", "line_no", "user_id", "movie_id", "rating", "ts", "title", "genres"), f"{path}/ratings")
+    return load_table(spark, f"{path}/ratings")
+
+
 def rating_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines that fail parsing, with the first reason."""
     return parse.quarantined_lines(parse.parse_rating_lines(tables.rating_lines(spark, folder)))

@@ -95,8 +95,8 @@ def write_features(spark: SparkSession, movies: DataFrame, root: str) -> None:
     save_table(model.transform(split), f"{root}/features", partition_by="split")
 
 
-def write_model(spark: SparkSession, root: str, features=FEATURES, base=BASE_TERMS) -> None:
-    """Select and fit the linear model on ``features``; write it with its trace, coefficients, scores and errors."""
+def write_fit(spark: SparkSession, root: str, features=FEATURES, base=BASE_TERMS) -> linear.LinearFit:
+    """Select and fit the linear model on the train rows of ``features``; write it with its trace and coefficients."""
     feats = load_table(spark, f"{root}/features")
     moments = linear.compute_moments(feats.where(F.col("split") == "train"), features)
     selection = linear.forward_select(moments, base, [f for f in features if f not in base])
@@ -104,7 +104,12 @@ def write_model(spark: SparkSession, root: str, features=FEATURES, base=BASE_TER
     save_document(spark, fit.to_json(), f"{root}/model")
     save_table(linear.trace_table(spark, selection), f"{root}/trace")
     save_table(linear.coefficient_table(spark, fit), f"{root}/coefficients")
+    return fit
+
 
+def write_model(spark: SparkSession, root: str, features=FEATURES, base=BASE_TERMS) -> None:
+    """Write the linear model with its scores of all rows and its errors."""
+    fit, feats = write_fit(spark, root, features, base), load_table(spark, f"{root}/features")
     scored = linear.predict(feats, fit).select(
         "event_id", "split", "user_id", "movie_id", "title", "rating", "raw", "prediction"
     )
