@@ -42,8 +42,10 @@ class TokenBytes:
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
         self.spaced = np.fromiter((t[:1] == b" " for t in tokens), bool, len(tokens))
 
-    def join(self, ids: np.ndarray) -> np.ndarray:
-        return self.data[spread(self.starts[ids], self.lengths[ids])]
+    def join(self, ids: np.ndarray, step: int = 1 << 16) -> np.ndarray:
+        """Bytes of all tokens in a row; the places of few bytes at a time are worked out."""
+        runs = (ids[i : i + step] for i in range(0, len(ids), step))
+        return np.concatenate([self.data[:0], *(self.data[spread(self.starts[run], self.lengths[run])] for run in runs)])
 
 
 def piece_tokens(pieces: SentencePieceProcessor) -> list[bytes]:
