@@ -9,10 +9,11 @@ twice; a file that arrives in parts keeps its earlier lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.operators import clean, upsert
+from cinestat.functions.text import strip_space
+from cinestat.operators import clean, spelling, upsert
 from cinestat.plans.common import load_movies, load_valid
 from cinestat.session import checkpointed, new_run_dir
 from cinestat.sources import lines as parse
@@ -76,6 +77,25 @@ def catalog_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "line", "reason")
 
 
+def match_titles(lines: DataFrame, movies: DataFrame) -> DataFrame:
+    """Movies that update lines without a known movie id may mean: titles at most two typing errors apart.
+
+    Case and white space at the ends don't count.  Every line and movie gives a row.
+    """
+    def plain(title: str) -> Column:
+        return strip_space(F.lower(title))
+
+    unknown = parse.parse_movie_lines(lines).where("title != ''").join(movies.select("movie_id"), "movie_id", "left_anti")
+    asked, known = unknown.select("line_id", "title", plain("title").alias("asked")), movies.select("movie_id", F.col("title").alias("catalog_title"), plain("title").alias("known"))
+    pairs = spelling.similar_texts(asked, known, "asked", "known")
+    return asked.join(pairs, "asked").join(known, "known").select("line_id", "movie_id", "title", "catalog_title", "distance")
+
+
+def catalog_title_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog movies that update lines without a known movie id may mean, despite typing errors."""
+    return match_titles(tables.movie_lines(spark, folder), load_movies(spark, folder))
+
+
 def apply_catalog_updates(movies: DataFrame, lines: DataFrame, path: str) -> DataFrame:
     """Upsert good update lines into the catalog; quarantine the rest.
 
