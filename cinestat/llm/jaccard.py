@@ -36,6 +36,8 @@ from cinestat.llm.words import mix, shingle_hashes, text_pieces, word_hashes
 SKETCH_BITS = 18
 #: Shingles that one search task holds at most (one set may exceed it alone).
 TASK_SHINGLES = 1 << 20
+#: Stands for a missing id while texts are looked up.
+NO_ID = -(2**63)
 #: Weight of a merge step against a binary search, as DivideSkip's paper sets it.
 MERGE_COST = 0.0085
 
@@ -171,12 +173,14 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, doc_id
     smallest doc_id reachable by links, ``n_links`` the number of other rows
     directly linked.  NULL texts and texts without words have no shingles,
     no links and themselves as component.  Rows that repeat an id are rows of
-    their own; other columns are ignored; an empty table gives no rows.
+    their own, and so are rows without one: they link others, but their id is
+    no component's unless all of its rows lack one (NULL); other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows = saved(_prefixes(texts, size, percent, shingle_sketch(texts, size)), "shingle-prefixes")
     filled = rows.where("n > 0")
-    sets = saved(filled.groupBy("set_id", "n").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "shingle-sets")
+    first = F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("first_id")
+    sets = saved(filled.groupBy("set_id", "n").agg(first, F.min("doc_id").alias("least_id"), F.count("*").alias("copies")), "shingle-sets")
 
     blocks = saved(connected_components(_shared_files(filled, sets, percent), "set_id", "hub"), "shingle-blocks")
     members = sets.join(blocks, sets.set_id == blocks.node).select("set_id", "n", "first_id", "copies", F.col("component").alias("block"))
@@ -188,8 +192,8 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, doc_id
     groups = connected_components(found.where("set_id != other"), "set_id", "other")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
 
-    labelled = sets.join(groups, sets.set_id == groups.node, "left").select("set_id", "n", "first_id", "copies", F.coalesce("component", "set_id").alias("group"))
-    smallest = labelled.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    labelled = sets.join(groups, sets.set_id == groups.node, "left").select("set_id", "n", "least_id", "copies", F.coalesce("component", "set_id").alias("group"))
+    smallest = labelled.groupBy("group").agg(F.min("least_id").alias("component_id"))
     labelled = labelled.join(smallest, "group").join(links, "set_id", "left")
     result = labelled.select("set_id", "n", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return rows.join(result, ["set_id", "n"], "left").select(
@@ -224,6 +228,7 @@ def _search(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Da
                 ids = mix(set_sums[bounds[1:]] - set_sums[bounds[:-1]]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(ids)), pa.array(ids), lists], ["first_id", "set_id", "shingles"])
 
+    texts = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     wanted = texts.where(might_contain(bloom_filter(members, "first_id"), F.col("doc_id")))
     full = wanted.mapInArrow(shingles, "first_id long, set_id long, shingles array<long>")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

@@ -31,6 +31,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title svg iframe object select option button textarea".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: A list item ends no item of an outer list, and nothing inside a table ends what lies around it.
+ITEMS, LISTS, TABLE = frozenset(["li", "dt", "dd"]), frozenset(["ul", "ol", "dl", "menu", "table"]), frozenset(["table"])
 CONTENT_TAGS, ASIDE_TAGS = frozenset(["article", "main"]), frozenset("nav aside footer header form menu dialog fieldset".split())
 TEXT_TAGS, LIST_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre td dd".split()), frozenset("ul ol li dl dt".split())
 #: Words of class and id attributes that name page furniture, and those that name content.
@@ -75,8 +77,15 @@ class PageTree(HTMLParser):
             self.anchors -= tag == "a"
         del self.open[index:]
 
-    def _last(self, tags: set[str] | frozenset[str]) -> int:
-        return next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] in tags), 0)
+    def _open_places(self, tags: set[str], around: frozenset[str]) -> list[int]:
+        """Places of open elements with these tags, innermost first, up to the nearest element of ``around``."""
+        places = []
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i][0] in tags:
+                places.append(i)
+            if self.open[i][0] in around:
+                break
+        return places
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -85,8 +94,8 @@ class PageTree(HTMLParser):
             self._close_until(1)  # a head that was left open
         if tag not in INLINE:
             self._break()
-            if at := self._last({"p"} if tag not in CLOSES else CLOSES[tag] | {"p"}):
-                self._close_until(at)
+            if ended := self._open_places(CLOSES.get(tag, set()) | {"p"}, LISTS if tag in ITEMS else TABLE):
+                self._close_until(ended[-1])
         if tag in VOID:
             return
         node = self.open[-1][1]
@@ -106,8 +115,8 @@ class PageTree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._break()
-        if at := self._last({tag}):
-            self._close_until(at)
+        if ended := self._open_places({tag}, LISTS if tag in ITEMS else frozenset() if tag == "body" else TABLE):
+            self._close_until(ended[0])
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -189,7 +198,11 @@ def choose(parents: list[int], log_odds: np.ndarray) -> np.ndarray:
 def fit_main_text(pages: DataFrame, html: str = "html") -> BoostedTrees:
     """Fit the trees to a bounded sample of pages that name their main part."""
     named = pages.select(F.col(html).alias("html")).where((F.length("html") <= TRAINING_CHARS) & F.lower("html").rlike("<(article|main)[ >]"))
-    sample = [page for (page,) in named.orderBy(F.xxhash64("html")).limit(TRAINING_PAGES).collect()]
+    # The hashes choose first, so no more than the chosen pages move.
+    keyed = named.withColumn("hash", F.xxhash64("html"))
+    chosen = [h for (h,) in keyed.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).collect()]
+    found = keyed.where(F.col("hash") <= max(chosen, default=0)).groupBy("hash").agg(F.min("html").alias("html"))
+    sample = [page for _, page in sorted(found.collect())]
     rows, labels, words, prose = [np.zeros((0, 14))], [np.zeros(0)], sorted(ASIDE_WORDS), "<p>"
     for i, page in enumerate(sample):
         tree = PageTree(page)

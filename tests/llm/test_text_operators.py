@@ -60,6 +60,31 @@ def test_similar_components_equal_brute_force(docs):
     assert jaccard.similar_components(docs.limit(0)).count() == 0
 
 
+def test_texts_without_an_id_link_others(spark):
+    # The text without an id is the only bridge between the other two.
+    base = [f"w{i}" for i in range(200)]
+    texts = [base, ["x", *base[20:]], ["x", *base[20:-20], "y"]]
+    rows = [(1, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (None, ["alone"] * 9), (None, ["other"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id bigint, text string")
+    got = jaccard.similar_components(docs, size=5, percent=85).collect()
+    assert sorted(((r.doc_id, r.component_id, r.n_links) for r in got), key=str) == sorted([(1, 1, 2), (None, 1, 3), (None, 1, 3), (3, 1, 2), (None, None, 0), (None, None, 0)], key=str)
+
+
+@pytest.mark.parametrize("nested", ["<ul><li>{0}<li>{0}</ul>", "<ol><li><p>{0}</li></ol>", "<dl><dt>{0}<dd>{0}</dl>", "<table><tr><td>{0}<td>{0}<tr><td>{0}</table>"])
+@pytest.mark.parametrize("outer", [("<ul><li>", "</li></ul>"), ("<table><tr><td>", "</td></tr></table>"), ("<dl><dd>", "</dd></dl>")])
+def test_nested_lists_and_tables_stay_inside(outer, nested):
+    for around in ("article", "aside", "nav"):
+        page = f"<body><{around}>{outer[0]}before {nested.format('inner')} after{outer[1]} end</{around}><p>beyond</p>"
+        tree = main_text.PageTree(page)
+
+        def above(node):
+            return [] if node < 0 else [tree.tags[node], *above(tree.parents[node])]
+
+        places = {word: above(o) for p, o in zip(tree.pieces, tree.owners, strict=True) for word in p.split()}
+        assert all(around in places[word] for word in ("before", "inner", "after", "end")) and around not in places["beyond"]
+        assert places["after"] == places["before"] and len(places["inner"]) > len(places["before"])
+
+
 def test_chunks_of_a_large_block_lose_no_link(docs, monkeypatch):
     whole = sorted(map(tuple, jaccard.similar_components(docs.where("doc_id >= 100")).collect()))
     monkeypatch.setattr(jaccard, "TASK_SHINGLES", 300)
