@@ -218,7 +218,7 @@ def align_documents(docs: DataFrame, byte_vocabulary: bytes, piece_vocabulary: b
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_vocabulary, piece_vocabulary)
         names, kinds = [c.split()[0] for c in ALIGNED.split(", ")], [pa.int64()] * 5 + [pa.string(), pa.binary(), pa.binary()]
-        for batch in (part for whole in batches for part in text_slices(whole, size=1 << 22)):
+        for batch in (part for whole in batches for part in text_slices(whole, size=1 << 21)):
             *facts, pairs, times = zip(*aligner.rows(batch.column("text").to_pylist()), strict=True)
             packed = [[x.astype("<i8").tobytes() for x in pairs], [x.astype("<u4").tobytes() for x in times]]
             columns = [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip([*facts, *packed], kinds[1:], strict=True))]
