@@ -63,7 +63,7 @@ def compare_models(spark: SparkSession, stored: ModelRun, refreshed: ModelRun) -
     rows = refreshed.table(spark, "split").where("split = 'holdout'").select(*COLUMNS)
     for name, run in (("stored", stored), ("refreshed", refreshed)):
         featured = run.feature_model(spark).transform(rows, keep=("user_id", "movie_id", "ts", "stored"))
-        rows = linear.predict(featured, run.fit(spark)).withColumnRenamed("prediction", name).select(*[c for c in (*COLUMNS, "stored", "refreshed") if c in (*COLUMNS, name) or c in rows.columns])
+        rows = linear.predict(featured, run.fit(spark)).withColumnRenamed("prediction", name).select(*rows.columns, name)
     both = F.col("stored").isNotNull() & F.col("refreshed").isNotNull()
     errors = [F.sqrt(F.avg(F.when(both, F.pow(F.col(m) - F.col("rating"), 2)))).alias(m) for m in ("stored", "refreshed")]
     found = rows.agg(F.count("*").alias("test_rows"), F.count(F.when(both, 1)).alias("scored"), *errors).first()
