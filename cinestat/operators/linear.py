@@ -241,6 +241,15 @@ def _adds_rank(m: Moments, terms, candidate: str) -> bool:
     return resid > RANK_TOLERANCE * own
 
 
+def independent_terms(m: Moments, terms) -> list:
+    """``terms`` in order without those that are constant or a combination of earlier ones."""
+    kept = []
+    for term in terms:
+        if _adds_rank(m, kept, term):
+            kept.append(term)
+    return kept
+
+
 @dataclass
 class Selection:
     trace: list  # (step, term, terms, rss, aic)
@@ -250,12 +259,12 @@ class Selection:
 def forward_select(m: Moments, base, candidates) -> Selection:
     """Add the candidate with the lowest AIC while it lowers AIC.
 
-    Base terms always stay; candidates adding no rank are skipped; ties go
-    to the earlier candidate in ``candidates`` order."""
-    terms = list(base)
+    Base terms always stay; base terms and candidates that add no rank are
+    skipped; ties go to the earlier candidate in ``candidates`` order."""
+    terms = independent_terms(m, base)
     current = fit_from_moments(m, terms)
     trace = [(0, "base", len(terms), current.rss, current.aic())]
-    remaining = [c for c in candidates if c not in terms]
+    remaining = [c for c in candidates if c not in base]
     step = 0
     while remaining:
         best = None

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.text import strip_space
-from cinestat.operators import clean, spelling, upsert
+from cinestat.operators import clean, duplicates, spelling, upsert
 from cinestat.plans.common import load_movies, load_valid
 from cinestat.session import checkpointed, new_run_dir
 from cinestat.sources import lines as parse
@@ -115,6 +115,26 @@ def catalog_update_merge(spark: SparkSession, folder: str) -> DataFrame:
     return apply_catalog_updates(load_movies(spark, folder), tables.movie_lines(spark, folder), root)
 
 
+def merge_duplicate_movies(movies: DataFrame, valid: DataFrame, path: str) -> DataFrame:
+    """Merge movies listed under one title; each remaining movie with its number of entries and its rating statistics.
+
+    Writes three tables below ``path``: ``replaced`` (movie_id, successor),
+    ``movies`` (the merged catalog) and ``ratings`` (``valid`` under the new
+    ids).  Ratings of movies that the catalog lacks keep their id.
+    """
+    spark = movies.sparkSession
+    save_table(duplicates.replaced_movies(movies), f"{path}/replaced")
+    replaced = load_table(spark, f"{path}/replaced")
+    save_table(movies.join(replaced, "movie_id", "left_anti").select(*movies.columns), f"{path}/movies")
+    save_table(duplicates.with_successors(valid, replaced), f"{path}/ratings")
+    return duplicates.merged_statistics(load_table(spark, f"{path}/movies"), replaced, load_table(spark, f"{path}/ratings"))
+
+
+def duplicate_movies_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog without repeated movies, and the statistics of the ratings that moved to those that remain."""
+    return merge_duplicate_movies(load_movies(spark, folder), load_valid(spark, folder), new_run_dir(spark, "duplicate-movies"))
+
+
 def clean_load(log: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write one row per valid event and quarantine invalid events once."""
     clean.valid_ratings(log).write.mode("overwrite").parquet(table_path)

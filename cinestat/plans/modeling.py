@@ -85,7 +85,8 @@ def base_fit(spark: SparkSession, folder: str) -> linear.LinearFit:
     """Base model of rating on item mean, user mean and item count over train; saved as ``base_model``."""
     run = model_run(spark, folder, "features")
     train = run.table(spark, "features").where(F.col("split") == "train")
-    fit = linear.fit_from_moments(linear.compute_moments(train, BASE_TERMS), BASE_TERMS)
+    moments = linear.compute_moments(train, BASE_TERMS)
+    fit = linear.fit_from_moments(moments, linear.independent_terms(moments, BASE_TERMS))
     save_document(spark, fit.to_json(), run.path("base_model"))
     return fit
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinestat.session import new_run_dir
 from cinestat.sources.tables import table_path
-from cinestat.streaming import jobs
+from cinestat.streaming import charts, jobs
 
 
 def _log_source(folder: str) -> str:
@@ -37,3 +37,10 @@ def stream_movie_stats(spark: SparkSession, folder: str) -> DataFrame:
     stream = jobs.log_stream(spark, _log_source(folder))
     jobs.movie_stats_stream(stream, f"{root}/stats", f"{root}/checkpoint")
     return jobs.read_movie_stats(spark, f"{root}/stats")
+
+
+def trending_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies that most users rated in the week up to each day, kept by a stream."""
+    root = new_run_dir(spark, "trending-movies")
+    charts.chart_stream(jobs.log_stream(spark, _log_source(folder)), root)
+    return charts.read_charts(spark, root)

@@ -143,6 +143,14 @@ def test_constant_candidate_adds_no_rank():
     assert len(sel.trace) == 1
 
 
+def test_base_terms_without_rank_are_skipped():
+    x1 = np.arange(1, 9, dtype=float)
+    y = 2 * x1 + np.array([0.1, -0.2, 0.3, 0.0, -0.1, 0.2, -0.3, 0.1])
+    m = _moments_of(np.column_stack([np.full(8, 3.0), x1, 2 * x1 + 1]), y, ["c", "x1", "x2"])
+    sel = forward_select(m, ["c", "x1", "x2"], [])
+    assert sel.fit.terms == ["x1"] and sel.fit.coef == pytest.approx(np.polyfit(x1, y, 1)[:1])
+
+
 def test_student_t_p_values_against_integration():
     for t, df in [(2.0, 10), (0.5, 3), (3.1, 45767), (-1.2, 7)]:
         grid = np.linspace(abs(t), abs(t) + 200, 400001)

@@ -9,7 +9,7 @@ from cinestat.operators.clean import valid_ratings
 from cinestat.operators.stats import rating_stats
 from cinestat.plans import exploration, ingest, streams
 from cinestat.schema import RATINGS_LOG
-from cinestat.streaming import jobs
+from cinestat.streaming import charts, jobs
 from tests.helpers import assert_same_rows
 from cinestat.plans.common import read_sql
 
@@ -69,6 +69,28 @@ def test_stream_queries_equal_batch_queries(spark, sf_small):
     assert_same_rows(streams.stream_movie_stats(spark, sf_small), sf_small, read_sql(exploration.__file__, "movie_rating_stats"))
 
 
+def test_charts_equal_sql(spark, sf_small):
+    assert_same_rows(streams.trending_movies(spark, sf_small), sf_small, read_sql(ingest.__file__, "trending_movies"))
+
+
+def test_late_ratings_correct_charts_after_a_restart(spark, tmp_path):
+    # Made-up log: user 1 rates movie 7 twice in a week; a late file adds day 1 again and a copy.
+    t, day = dt.datetime(2001, 1, 1, tzinfo=dt.timezone.utc), 86400
+    first = [(1, 1, 7, 4.0, day, t), (2, 1, 7, 2.0, 3 * day, t), (3, 2, 8, 5.0, 9 * day, t), (4, 2, 8, 5.0, 0, t)]
+    late = [(5, 3, 9, 1.0, day, t), (6, 4, 9, 2.0, day, t), (1, 1, 7, 4.0, day, t), (7, 1, None, 3.0, day, t)]
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for rows in (first, late):
+        _land(spark, src, [rows])
+        charts.chart_stream(jobs.log_stream(spark, src, batch_bytes=1), out, size=2)
+    rated = {e: (u, m, r, ts // day) for e, u, m, r, ts, _ in first + late if m and ts}.values()
+    expected = []
+    for d in range(1, 17):
+        week = {m: [(u, r) for u, x, r, at in rated if x == m and d - 7 < at <= d] for m in (7, 8, 9)}
+        ranked = sorted((-len({u for u, _ in v}), m, sum(r for _, r in v) / len(v)) for m, v in week.items() if v)[:2]
+        expected += [(dt.date(1970, 1, 1) + dt.timedelta(d), k + 1, m, -n, mean) for k, (n, m, mean) in enumerate(ranked)]
+    assert sorted(map(tuple, charts.read_charts(spark, out).collect())) == expected
+
+
 def test_latest_per_key_takes_the_newest_batch(spark):
     # Made-up change rows: key 1 changes in batches 0, 3 and 1 (out of order),
     # key 2 is hot with a change in every one of 200 batches.
