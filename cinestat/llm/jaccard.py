@@ -139,8 +139,8 @@ def search_chunk(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     here, and one neighbour in its group (itself for the group's first set).
     """
     rows = rows.drop_duplicates("set_id").sort_values(["n", "set_id"], ignore_index=True)
-    ids, sizes, copies, part = rows["set_id"].tolist(), rows["n"].tolist(), rows["copies"].tolist(), rows["part"].tolist()
-    across = bool((rows["low"] != rows["high"]).any())  # then only pairs from different chunks are new
+    ids, sizes, copies = rows["set_id"].tolist(), rows["n"].tolist(), rows["copies"].tolist()
+    across = int((rows["low"] != rows["high"]).any())  # then only pairs from different chunks are new
     parent, links = list(range(len(ids))), [0] * len(ids)
 
     def root(i: int) -> int:
@@ -148,19 +148,26 @@ def search_chunk(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             parent[i] = i = parent[parent[i]]
         return i
 
-    shingles, owners = np.concatenate(rows["shingles"].tolist()), np.repeat(np.arange(len(ids)), rows["shingles"].str.len())
-    order = np.argsort(shingles, kind="stable")
-    names, begins, counts = np.unique(shingles[order], return_index=True, return_counts=True)
-    owners, shared = owners[order], counts > 1
-    lists = {x: owners[b : b + c] for x, b, c in zip(names[shared].tolist(), begins[shared].tolist(), counts[shared].tolist(), strict=True)}
-    for i, shingles in enumerate(rows["shingles"]):
+    # Every shingle has an inverted list for each of the two chunks; the lists grow as the sets are searched.
+    lengths = rows["shingles"].str.len().to_numpy()
+    names, shingles = np.unique(np.concatenate(rows["shingles"].tolist()), return_inverse=True)
+    shingles = 2 * shingles + np.repeat((rows["part"] == rows["high"]).to_numpy() * across, lengths)
+    owners = np.repeat(np.arange(len(ids)), lengths)[np.argsort(shingles, kind="stable")]
+    begins = np.cumsum(np.bincount(shingles, minlength=2 * len(names))) - np.bincount(shingles, minlength=2 * len(names))
+    filled = np.zeros(2 * len(names), np.int64)
+    for i, own in enumerate(np.split(shingles, np.cumsum(lengths)[:-1])):
+        asked = own ^ across
+        asked = asked[filled[asked] > 0]
         least = -(-percent * sizes[i] // 100)  # a partner of any size shares at least this much
-        for j, shared in t_occurrence(shingles, least, lists).items():
-            if j < i and 100 * shared >= percent * (sizes[i] + sizes[j] - shared) and not (across and part[i] == part[j]):
-                links[i] += copies[j]
-                links[j] += copies[i]
-                a, b = root(i), root(j)
-                parent[max(a, b)] = min(a, b)
+        if len(asked) >= least:
+            lists = {x: owners[b : b + n] for x, b, n in zip(asked.tolist(), begins[asked].tolist(), filled[asked].tolist(), strict=True)}
+            for j, shared in t_occurrence(asked, least, lists).items():
+                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                    links[i] += copies[j]
+                    links[j] += copies[i]
+                    a, b = root(i), root(j)
+                    parent[max(a, b)] = min(a, b)
+        filled[own] += 1
     return pd.DataFrame({"set_id": ids, "other": [ids[root(i)] for i in range(len(ids))], "links": links})
 
 
