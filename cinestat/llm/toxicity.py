@@ -80,13 +80,21 @@ def character_model(texts: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(chance).ravel().astype(np.float32)
 
 
+def _letters(path: tuple) -> str:
+    found = []
+    while path:
+        letter, path = path
+        found.append(letter)
+    return "".join(reversed(found))
+
+
 def restore(written: str, model: np.ndarray) -> str:
     """Most likely intended text of a disguised stretch, by Viterbi decoding.
 
     The lattice keeps, for every three last letters, the best reading so far;
     the work grows with the length of ``written`` only.
     """
-    best: dict[int, tuple[float, str]] = {0: (0.0, "")}
+    best: dict[int, tuple[float, tuple]] = {0: (0.0, ())}  # a path is its last letter and the path before
     before = ""
     for character in written:
         if character in STANDS_FOR:
@@ -96,17 +104,19 @@ def restore(written: str, model: np.ndarray) -> str:
         else:
             readings = [("", SEPARATED), (" ", SEPARATED)]
         before = character
-        reached: dict[int, tuple[float, str]] = {}
-        for context, (score, text) in best.items():
+        reached: dict[int, tuple[float, tuple]] = {}
+        for context, (score, path) in best.items():
             for letter, cost in readings:
                 after, total = context, score + cost
                 if letter and not (letter == " " and context % _CODES == 0):
                     at = context * _CODES + (ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter != " " else 0)
                     after, total = at % _CONTEXT, total + float(model[at])
                 if after not in reached or total > reached[after][0]:
-                    reached[after] = (total, text + letter)
+                    reached[after] = (total, (letter, path) if letter else path)
         best = reached
-    return max((score + float(model[context * _CODES]), text) for context, (score, text) in best.items())[1].strip()
+    ends = [(score + float(model[context * _CODES]), path) for context, (score, path) in best.items()]
+    top = max(score for score, _ in ends)
+    return max(_letters(path) for score, path in ends if score == top).strip()
 
 
 def outline(written: str) -> str:
