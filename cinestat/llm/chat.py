@@ -2,18 +2,35 @@
 
 In a participant's rendering their own turns are the assistant's and are
 trained on; everybody else is a user with a name; system turns stay system
-turns.  Results have one row per turn, so a conversation of any length is
-spread over many tasks; ``assemble`` joins them to whole training texts.
+turns.  Results have one row per turn with its place in the dialogue, so a
+conversation of any length is spread over many tasks; ``assemble`` joins them
+to whole training texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinestat.llm.common import saved
+from cinestat.llm.mixing import running_sums
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
+def _without_marks(text: Column) -> Column:
+    # Looking for a mark costs less than replacing, and few texts have one.
+    mark = F.lit("<|")
+    return F.when(F.contains(text, mark), F.replace(text, mark, F.lit("< |"))).otherwise(text)
+
+
+def _on_one_line(name: Column) -> Column:
+    """A name as a header shows it: backslash, line breaks and marks are escaped, so different names stay different."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("<|", "<\\|")):
+        name = F.replace(name, F.lit(plain), F.lit(escaped))
+    return name
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -22,45 +39,59 @@ def rotate_perspectives(
     text: str = "text",
     system: str = "system",
 ) -> DataFrame:
-    """conv_id, perspective, turn, role, name, segment, mask_start, mask_chars.
-
-    ``segment`` is the turn as rendered for ``perspective``.  Its training
-    mask covers ``mask_chars`` characters from the 0-based ``mask_start``: the
-    words and the closing mark of the perspective's own turns, nothing of
-    other turns (0 characters).  A NULL speaker takes part as ``unknown``, a
-    NULL text is empty, and NULL conversation ids form one conversation.  A
-    conversation with system turns only has no participant and no rows.
-    Repeated turns are all rendered.  Marks inside a text are broken up by a
-    space after ``<``, so no text can pose as another speaker.
+    """conv_id, perspective, turn, role, name, start, segment, mask_start, mask_chars.
+
+    ``segment`` is the turn as rendered for ``perspective``; it begins at
+    character ``start`` (from 0) of that perspective's dialogue, which is all
+    its segments in order.  The training mask covers ``mask_chars`` characters
+    from ``mask_start`` of the dialogue: the words and the closing mark of the
+    perspective's own turns, nothing of other turns (0 characters).
+
+    A NULL speaker takes part as ``unknown``, a NULL text is empty, and NULL
+    conversation ids form one conversation.  A conversation with system turns
+    only has no participant and no rows.  Turns with equal numbers follow each
+    other in a fixed order; repeated turns are all rendered.  Marks inside a
+    text are broken up by a space after ``<``, and names are escaped, so
+    neither can pose as another speaker.
     """
-    words, mark = F.coalesce(F.col(text), F.lit("")), F.lit("<|")
     said = turns.select(
         F.col(conversation).alias("conv_id"),
         F.col(turn).alias("turn"),
         F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"),
-        # Looking for a mark costs less than replacing, and few texts have one.
-        F.when(F.contains(words, mark), F.replace(words, mark, F.lit("< |"))).otherwise(words).alias("said"),
+        _without_marks(F.coalesce(F.col(text), F.lit(""))).alias("said"),
     )
-    people = said.where(F.col("speaker") != system).select(F.col("conv_id").alias("conv"), F.col("speaker").alias("perspective")).distinct()
+    # Two hashes stand for a turn while places are found; its words follow at the end.
+    place = F.xxhash64(F.isnull("conv_id"), "conv_id", F.isnull("turn"), "turn", "speaker")
+    said = said.withColumns({"turn_key": place, "text_key": F.xxhash64("said")})
+    keys = ["turn_key", "text_key"]
+    sizes = said.groupBy(*keys, "conv_id", "turn", "speaker", F.length("said").alias("chars")).agg(F.count("*").alias("copies"))
+    sizes = saved(sizes, "dialogue-turns")
+
+    people = sizes.where(F.col("speaker") != system).select(F.col("conv_id").alias("conv"), F.col("speaker").alias("perspective")).distinct()
     own = F.col("speaker") == F.col("perspective")
     role = F.when(F.col("speaker") == system, system).when(own, "assistant").otherwise("user")
     name = F.when(F.col("role") == "user", F.col("speaker"))
-    head = F.concat(F.lit(OPEN), F.col("role"), F.coalesce(F.concat(F.lit(" name="), F.col("name")), F.lit("")), F.lit("\n"))
-    trained = F.col("role") == "assistant"
-    return (
-        said.join(people, F.col("conv_id").eqNullSafe(F.col("conv")))
-        .withColumn("role", role)
-        .withColumn("name", name)
-        .select(
-            "conv_id",
-            "perspective",
-            "turn",
-            "role",
-            "name",
-            F.concat(head, "said", F.lit(CLOSE)).alias("segment"),
-            F.length(head).alias("mask_start"),
-            F.when(trained, F.length("said") + len(CLOSE)).otherwise(0).alias("mask_chars"),
-        )
+    head = F.concat(F.lit(OPEN), F.col("role"), F.coalesce(F.concat(F.lit(" name="), _on_one_line(F.col("name"))), F.lit("")), F.lit("\n"))
+    seen = sizes.join(people, F.col("conv_id").eqNullSafe(F.col("conv"))).drop("conv")
+    seen = seen.withColumn("role", role).withColumn("name", name).withColumn("head", head)
+    seen = seen.withColumn("length", (F.length("head") + F.col("chars") + len(CLOSE)).cast("long")).withColumn("all_copies", F.col("length") * F.col("copies"))
+    placed = saved(running_sums(seen, ["conv_id", "perspective", "turn", *keys], "all_copies"), "dialogue-places")
+    begins = placed.groupBy(F.col("conv_id").alias("conv"), F.col("perspective").alias("person")).agg(F.min("before").alias("begin"))
+    placed = placed.join(begins, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("perspective") == F.col("person")))
+    placed = placed.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+    placed = placed.withColumn("start", F.col("before") - F.col("begin") + F.col("copy") * F.col("length"))
+
+    words = said.groupBy(*keys).agg(F.first("said").alias("said"))
+    return placed.join(words, keys).select(
+        "conv_id",
+        "perspective",
+        "turn",
+        "role",
+        "name",
+        "start",
+        F.concat("head", "said", F.lit(CLOSE)).alias("segment"),
+        (F.col("start") + F.length("head")).alias("mask_start"),
+        F.when(F.col("role") == "assistant", F.col("chars") + len(CLOSE)).otherwise(0).alias("mask_chars"),
     )
 
 
@@ -68,20 +99,11 @@ def assemble(segments: DataFrame) -> DataFrame:
     """Whole dialogues: conv_id, perspective, text and its trained spans.
 
     A span is (start, end) in characters of the text.  For conversations
-    whose text fits one row; turns with equal numbers follow by segment.
+    whose text fits one row.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("turn", "segment", "mask_start", "mask_chars")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def add(state, x):
-        begin = state["at"] + x["mask_start"]
-        span = F.struct(begin.alias("start"), (begin + x["mask_chars"]).alias("end"))
-        spans = F.when(x["mask_chars"] > 0, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct((state["at"] + F.length(x["segment"])).alias("at"), spans.alias("spans"))
-
+    ordered = F.array_sort(F.collect_list(F.struct("start", "segment", "mask_start", "mask_chars")))
+    trained = F.filter("turns", lambda x: x["mask_chars"] > 0)
+    span = F.transform(trained, lambda x: F.struct(x["mask_start"].alias("start"), (x["mask_start"] + x["mask_chars"]).alias("end")))
     return segments.groupBy("conv_id", "perspective").agg(ordered.alias("turns")).select(
-        "conv_id",
-        "perspective",
-        F.array_join(F.transform("turns", lambda x: x["segment"]), "").alias("text"),
-        F.aggregate("turns", start, add)["spans"].alias("spans"),
+        "conv_id", "perspective", F.array_join(F.transform("turns", lambda x: x["segment"]), "").alias("text"), span.alias("spans")
     )
