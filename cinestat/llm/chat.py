@@ -72,13 +72,18 @@ def rotate_perspectives(
     role = F.when(F.col("speaker") == system, system).when(own, "assistant").otherwise("user")
     name = F.when(F.col("role") == "user", F.col("speaker"))
     head = F.concat(F.lit(OPEN), F.col("role"), F.coalesce(F.concat(F.lit(" name="), _on_one_line(F.col("name"))), F.lit("")), F.lit("\n"))
-    seen = sizes.join(people, F.col("conv_id").eqNullSafe(F.col("conv"))).drop("conv")
-    seen = seen.withColumn("role", role).withColumn("name", name).withColumn("head", head)
-    seen = seen.withColumn("length", (F.length("head") + F.col("chars") + len(CLOSE)).cast("long")).withColumn("all_copies", F.col("length") * F.col("copies"))
+
+    def rendered(rows: DataFrame) -> DataFrame:
+        length = (F.length("head") + F.col("chars") + len(CLOSE)).cast("long")
+        return rows.withColumn("role", role).withColumn("name", name).withColumn("head", head).withColumn("length", length)
+
+    seen = rendered(sizes.join(people, F.col("conv_id").eqNullSafe(F.col("conv"))).drop("conv"))
+    # Headers are left out of the sort and made again afterwards.
+    seen = seen.select(*sizes.columns, "perspective", (F.col("length") * F.col("copies")).alias("all_copies"))
     placed = saved(running_sums(seen, ["conv_id", "perspective", "turn", *keys], "all_copies"), "dialogue-places")
     begins = placed.groupBy(F.col("conv_id").alias("conv"), F.col("perspective").alias("person")).agg(F.min("before").alias("begin"))
     placed = placed.join(begins, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("perspective") == F.col("person")))
-    placed = placed.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+    placed = rendered(placed).withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
     placed = placed.withColumn("start", F.col("before") - F.col("begin") + F.col("copy") * F.col("length"))
 
     words = said.groupBy(*keys).agg(F.first("said").alias("said"))
