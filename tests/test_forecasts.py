@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +152,14 @@ def test_regressions_equal_plain_ridge_fits(spark):
         assert got[user] == pytest.approx(np.linalg.solve(x.T @ x + 0.5 * np.eye(3), x.T @ y).tolist())
 
 
+def test_a_block_sends_on_the_sums_of_its_edge_keys_only():
+    ratings = pa.table({"id": [k // 4 for k in range(80)], "other": [k % 9 for k in range(80)], "rest": [0.5 * (k % 3) for k in range(80)]})
+    sent = pa.table({"other": list(range(9)), "own": [[0.1 * k, 0.3, 0.0] for k in range(9)]})
+    found = preferences._solve_block(2, [0.5])(ratings, sent).to_pylist()
+    assert [r["id"] for r in found if r["sums"] is not None] == [0, 19]
+    assert sorted(r["id"] for r in found if r["own"] is not None) == list(range(1, 19))
+
+
 def test_preference_model_beats_the_mean(spark, sf_mid):
     rows = {r.split: r for r in forecasts.preference_model_run(spark, sf_mid).collect()}
     split_rows = {r.split: r["count"] for r in modeling.holdout_split(spark, sf_mid).groupBy("split").count().collect()}
