@@ -224,6 +224,18 @@ def test_network_gradient_matches_finite_differences(monkeypatch):
     assert neural.Network.n_params((17, 64, 64, 1)) == 5377
 
 
+def test_large_batches_pass_in_parts_with_the_same_gradient(monkeypatch):
+    rng = np.random.default_rng(1)
+    net = neural.Network.glorot((5, 8, 1))
+    x, y = rng.normal(size=(700, 5)), rng.normal(size=700)
+    whole, predicted = neural.loss_and_gradient(net, net.params, x, y), neural.forward(net, x)
+    monkeypatch.setattr(neural, "ROWS_AT_ONCE", 150)
+    parts = neural.loss_and_gradient(net, net.params, x, y)
+    assert parts[0] == pytest.approx(whole[0], rel=1e-5)
+    assert np.allclose(parts[1], whole[1], atol=1e-5)
+    assert np.allclose(neural.forward(net, x), predicted, atol=1e-5)
+
+
 def test_network_learns(spark, sf_small):
     from cinestat.plans import network
 
