@@ -24,6 +24,10 @@ INVALID_REASONS = ["null_user", "null_movie", "null_rating", "null_ts", "off_sca
 LATE_AFTER_SECONDS = 3600
 
 
+# Records that one task compares for copies, about: its memory is the same for any size of the log.
+ROWS_PER_TASK = 250_000
+
+
 def is_valid_rating() -> Column:
     """True for a valid record; NULL or False otherwise, so as a filter it
     keeps exactly the valid rows and every part reaches the Parquet scan."""
@@ -52,7 +56,9 @@ def invalid_reason() -> Column:
 
 def valid_ratings(log: DataFrame) -> DataFrame:
     """One row per valid event_id with the six log columns."""
-    return log.where(is_valid_rating()).dropDuplicates(["event_id"]).select(*LOG_COLUMNS)
+    # Copies are rare: looking for them while scanning would only hold a whole file's ids in memory.
+    parts = log.count() // ROWS_PER_TASK + 1
+    return log.where(is_valid_rating()).repartition(parts, "event_id").dropDuplicates(["event_id"]).select(*LOG_COLUMNS)
 
 
 def invalid_events(log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ idempotence and batch-order laws of the merges."""
 import pytest
 from pyspark.sql import functions as F
 
-from cinestat.operators import upsert
+from cinestat.operators import clean, upsert
 from cinestat.plans import ingest
 from cinestat.plans.common import read_sql
 from tests.helpers import assert_same_rows
@@ -178,3 +178,14 @@ def test_large_text_file_is_read_in_blocks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len({r.file_name for r in rows}) == 2
     assert sorted((r.line_no, r.line) for r in rows) == sorted((i + 1, line) for i, line in enumerate(text) for _ in "ab")
+
+
+def test_copies_are_found_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 50)
+    ids = [*range(400), *range(0, 400, 7)]
+    rows = [(i, i % 9, i % 5, 3.5, 1000 + i, None) for i in ids]
+    log = spark.createDataFrame(rows, "event_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint, logged_at timestamp")
+    valid = clean.valid_ratings(log.coalesce(1))
+    sizes = [r["count"] for r in valid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400
+    assert len(sizes) > 5 and max(sizes) < 100
