@@ -95,8 +95,9 @@ class FeatureModel:
         """Add the 17 features to rows holding event_id, user_id, movie_id,
         rating and ts (and optionally split).  Row count is unchanged."""
         parts = calendar_parts(F.col("ts"))
-        with_movie = rows.join(self.movie_side, "movie_id", "left")
-        joined = with_movie.join(self.user_side, "user_id", "left")
+        # The movie side is wider, so it joins last and is not shuffled again.
+        with_user = rows.join(self.user_side, "user_id", "left")
+        joined = with_user.join(self.movie_side, "movie_id", "left")
         dated = joined.select(
             "*",
             *[c.alias(n) for n, c in parts.items()],

@@ -58,6 +58,14 @@ def test_features_ignore_holdout_ratings(spark, sf_small):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_the_wide_movie_side_joins_last(spark):
+    rows = spark.createDataFrame([(1, 2, 3, 4.0, 5)], "event_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint")
+    movies = spark.createDataFrame([(3, "Made Up (1999)", "Drama")], "movie_id bigint, title string, genres string")
+    plan = fx.fit_features(rows, movies).transform(rows)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "movie_id" in joins[0] and "user_id" in joins[1]
+
+
 def test_rank_equals_window_ranking(spark, sf_mid):
     holdout = modeling.model_run(spark, sf_mid).table(spark, "scored").where("split = 'holdout'")
     got = recommend.rank_recommendations(holdout)
