@@ -7,11 +7,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folders that a task writes to at the same time.
+OPEN_FOLDERS = 4
+
+
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df``.  A task keeps a file open for each of its first few values
+    of ``partition_by``, instead of sorting all its rows by them."""
     writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, str(OPEN_FOLDERS))
+    try:
+        writer.partitionBy(partition_by).parquet(path)
+    finally:
+        conf.set(name, before)
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:

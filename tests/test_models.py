@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from cinestat.operators import features as fx
@@ -14,6 +14,7 @@ from cinestat.operators.clean import valid_ratings
 from cinestat.plans import modeling, reports
 from cinestat.schema import BASE_TERMS, FEATURES
 from cinestat.sources import tables
+from cinestat.sources.artifacts import load_table, save_table
 
 
 def test_split_properties(spark, sf_mid):
@@ -66,6 +67,15 @@ def test_the_wide_movie_side_joins_last(spark):
     assert "movie_id" in joins[0] and "user_id" in joins[1]
 
 
+def test_tables_are_parted_without_sorting_their_rows(spark, tmp_path, monkeypatch):
+    name, parquet, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: seen.append(int(spark.conf.get(name))) or parquet(self, *a, **b))
+    before = spark.conf.get(name)
+    save_table(spark.range(100).withColumn("part", F.col("id") % 7), str(tmp_path / "t"), partition_by="part")
+    assert seen[0] > 1 and spark.conf.get(name) == before
+    assert sorted((r.id, r.part) for r in load_table(spark, str(tmp_path / "t")).collect()) == [(i, i % 7) for i in range(100)]
+
+
 def test_rank_equals_window_ranking(spark, sf_mid):
     holdout = modeling.model_run(spark, sf_mid).table(spark, "scored").where("split = 'holdout'")
     got = recommend.rank_recommendations(holdout)
