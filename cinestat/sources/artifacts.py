@@ -16,7 +16,7 @@ OPEN_FOLDERS = 4
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``df``.  A task keeps a file open for each of its first few values
     of ``partition_by``, instead of sorting all its rows by them."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if not partition_by:
         with small_tasks(df.sparkSession):
             writer.parquet(path)
