@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     # Streaming de-duplication and per-key state grow with distinct keys;
     # RocksDB keeps that state off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Bytes that one task reads from files or from a shuffle while a step is

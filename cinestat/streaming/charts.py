@@ -64,7 +64,7 @@ def chart_stream(stream: DataFrame, path: str, size: int = SIZE) -> None:
         charts = weekly_charts(near, size).join(_days_around(new, 0, WEEK - 1), "day", "left_semi")
         _write_batch_partition(charts, batch_id, f"{path}/charts")
 
-    _run(rows.writeStream.foreachBatch(write), f"{path}/checkpoint")
+    _run(stream.sparkSession, rows.writeStream.foreachBatch(write), f"{path}/checkpoint")
 
 
 def read_charts(spark: SparkSession, path: str) -> DataFrame:

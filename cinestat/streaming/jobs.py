@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from cinestat.functions.numeric import sd_from_sums
 from cinestat.operators.clean import LOG_COLUMNS, invalid_reason, is_invalid_rating, is_valid_rating
 from cinestat.schema import RATINGS_LOG, SENTINEL
+from cinestat.session import RECOMMENDED_CONF
 from cinestat.sources.artifacts import load_document, save_document
 
 
@@ -44,11 +45,27 @@ def log_stream(spark: SparkSession, source: str, batch_bytes: int = 64 << 30) ->
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True) -> None:
+# State has an entry per event, too many for the executors' memory, so RocksDB
+# keeps it on disk; counting the entries would read each key before it is written.
+STATE_SETTINGS = {
+    name: RECOMMENDED_CONF[name]
+    for name in ("spark.sql.streaming.stateStore.providerClass", "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows")
+}
+
+
+def _run(spark: SparkSession, writer, checkpoint: str, available_now: bool = True) -> None:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
+        query = writer.start()  # keeps the settings of this moment
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    query.awaitTermination()
 
 
 def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
@@ -73,7 +90,7 @@ def ingest_stream(stream: DataFrame, table: str, quarantine: str, checkpoint: st
         _write_batch_partition(invalid, batch_id, quarantine)
         batch.unpersist()
 
-    _run(events.writeStream.foreachBatch(write), checkpoint)
+    _run(stream.sparkSession, events.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -132,7 +149,7 @@ def current_ratings_stream(stream: DataFrame, table: str, checkpoint: str) -> No
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(batch, batch_id, table)
 
-    _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(stream.sparkSession, rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_current_ratings(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
@@ -151,7 +168,7 @@ def movie_stats_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(batch, batch_id, table)
 
-    _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(stream.sparkSession, state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_movie_stats(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
