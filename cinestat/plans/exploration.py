@@ -26,7 +26,7 @@ EXCLUDED_RATING_YEARS = (1995,)
 
 def user_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: n, mean, sd, se; a single rating gives the sentinel 5."""
-    return stats.rating_stats(load_valid(spark, folder), "user_id")
+    return checkpointed(stats.rating_stats(load_valid(spark, folder), "user_id"))
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def movie_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def _calendar_interval(spark: SparkSession, folder: str, part: str) -> DataFrame:
     valid = load_valid(spark, folder)
-    return stats.interval_by(valid, calendar_parts(F.col("ts"))[part], part)
+    return checkpointed(stats.interval_by(valid, calendar_parts(F.col("ts"))[part], part))
 
 
 def interval_by_month(spark: SparkSession, folder: str) -> DataFrame:
