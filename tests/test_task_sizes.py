@@ -8,7 +8,7 @@ from cinestat.sources.artifacts import load_table, save_table
 def test_written_steps_read_little_per_task(spark, tmp_path, monkeypatch):
     spark.range(0, 600, numPartitions=12).write.parquet(f"{tmp_path}/in")
     before = [spark.conf.get(name) for name in TASK_SIZES]
-    monkeypatch.setattr(session, "TASK_BYTES", 1)
+    monkeypatch.setattr(session, "TASK_BYTES", 1 << 20)
     rows = load_table(spark, f"{tmp_path}/in")
     assert checkpointed(rows).rdd.getNumPartitions() >= 12
     save_table(rows, f"{tmp_path}/out")
