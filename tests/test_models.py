@@ -292,3 +292,22 @@ def test_split_fits_no_model_and_follows_the_tables(spark, sf_small, tmp_path, m
     half = modeling.holdout_split(spark, str(tmp_path)).count()
     log.where("event_id % 2 = 1").write.mode("append").parquet(str(tmp_path / "ratings_log.parquet"))
     assert 0 < half < modeling.holdout_split(spark, str(tmp_path)).count() == valid_ratings(log).count()
+
+
+def test_a_task_trains_several_shards_alike(spark, monkeypatch):
+    # Made up for the test.
+    data = spark.range(0, 9600).select((F.rand(1) * 5).alias("rating"), (F.col("id") % 10 > 0).alias("is_train"), F.randn(2).alias("x0"), F.randn(3).alias("x1"))
+    data = data.localCheckpoint()
+    tasks, epoch = [], neural._epoch
+    monkeypatch.setattr(neural, "_epoch", lambda rows, *rest: tasks.append(rows.rdd.getNumPartitions()) or epoch(rows, *rest))
+
+    def trained():
+        return neural.train_network(data, hidden=(4,), epochs=2, batch_size=40)
+
+    few = trained()
+    monkeypatch.setattr(neural, "SHARDS_PER_TASK", 1)
+    many = trained()
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks == [min(27, max(3, 2 * cores))] * 3 + [27] * 3
+    assert np.allclose(few.network.params, many.network.params, rtol=1e-6, atol=1e-9)
+    assert np.allclose(few.history, many.history, rtol=1e-6)
