@@ -12,6 +12,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinestat.session import small_tasks
+
 MARKER = "_PUBLISHED"
 
 
@@ -30,8 +32,9 @@ def publish(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> Non
     """Write ``tables`` as the next version and publish it."""
     taken = [int(re.search(r"/v(\d+)$", f)[1]) for f in _found(spark, f"{path}/v*")]
     folder = f"{path}/v{max(taken, default=0) + 1:012d}"
-    for name, table in tables.items():
-        table.write.parquet(f"{folder}/{name}")
+    with small_tasks(spark):
+        for name, table in tables.items():
+            table.write.parquet(f"{folder}/{name}")
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{MARKER}")
     marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, False).close()
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cinestat import session
 from cinestat.session import TASK_SIZES, checkpointed
+from cinestat.sources import versions
 from cinestat.sources.artifacts import load_table, save_table
 
 
@@ -24,4 +25,6 @@ def test_large_shuffles_of_written_steps_are_cut_further(spark, tmp_path, monkey
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = spark.range(0, 1_500_000, numPartitions=4).groupBy(F.rand(1).alias("key")).count()
     assert checkpointed(groups).rdd.getNumPartitions() > parts
+    versions.publish(spark, f"{tmp_path}/stored", {"groups": groups})
+    assert len(list((tmp_path / "stored").glob("v*/groups/part-*"))) > parts
     assert spark.conf.get(session.FIRST_PARTS, None) is None
