@@ -39,18 +39,18 @@ MAGIC = b"TOKENDAC"
 LEVELS = 4
 BLOCK = 512
 #: A file is closed once it holds so many tokens.
-FILE_TOKENS = 1 << 24
+FILE_TOKENS = 1 << 22
 
 
 def pack(values: np.ndarray) -> tuple[list[int], bytes]:
     """Directly addressable codes of 32-bit ids: sizes of the levels, and their bytes."""
-    values, sizes, parts = values.astype(np.uint32), [], []
+    values, sizes, parts = values.astype(np.uint32, copy=False), [], []
     while len(values):
         sizes.append(len(values))
-        parts.append((values & np.uint32(255)).astype(np.uint8).tobytes())
-        values = values >> np.uint32(8)
-        more = values > 0
+        parts.append(values.astype(np.uint8).tobytes())  # the lowest eight bits
+        more = values > 255
         values = values[more]
+        values >>= np.uint32(8)
         if len(values):
             parts.append(np.packbits(more, bitorder="little").tobytes())
             ends = np.add.reduceat(more, np.arange(0, len(more), BLOCK), dtype=np.int64)
@@ -118,9 +118,11 @@ class TokenFile:
 
 
 def _file(of_range: int, number: int, ids: list, counts: list[np.ndarray], tokens: list[np.ndarray]) -> bytes:
-    tokens, offsets = np.concatenate(tokens), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
-    sizes, codes = pack(tokens)
-    head = np.array([of_range, number, len(ids), len(tokens), *sizes], "<i8")
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+    joined = np.concatenate(tokens)
+    tokens.clear()  # so that a file's tokens are held once
+    sizes, codes = pack(joined)
+    head = np.array([of_range, number, len(ids), len(joined), *sizes], "<i8")
     missing = np.array([i is None for i in ids], np.uint8)
     return b"".join([MAGIC, head.tobytes(), np.array([i or 0 for i in ids], "<i8").tobytes(), missing.tobytes(), offsets.astype("<i8").tobytes(), codes])
 
@@ -137,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, end: int =
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_range, encoder, number, size = TaskContext.get().partitionId(), token_encoder(vocabulary), 0, 0
         held: tuple[list, list, list] = ([], [], [])
-        for batch in (part for whole in batches for part in text_slices(whole, size=1 << 22)):
+        for batch in (part for whole in batches for part in text_slices(whole, size=1 << 21)):
             ids, offsets = encoder.encode(batch.column("text"))
             held[0].extend(batch.column("doc_id").to_pylist())
             held[1].append(np.diff(offsets) + 1)

@@ -90,6 +90,10 @@ def single_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+#: Words whose tokens are looked up in one call: a tokenizer holds many times their size until it returns.
+LEARNT_AT_ONCE = 1 << 14
+
+
 class WordMemory:
     """Ids of whole texts, word by word, with the ids of recent words at hand."""
 
@@ -134,7 +138,8 @@ class WordMemory:
             new = numbers < 0
             if new.any():
                 fresh = words.dictionary.filter(pa.array(new))
-                self._learn(fresh)
+                for first in range(0, len(fresh), LEARNT_AT_ONCE):
+                    self._learn(fresh.slice(first, LEARNT_AT_ONCE))
                 numbers[new] = self._numbers(fresh)
             at = numbers[words.indices.to_numpy()]
             lengths = self.ends[at + 1] - self.ends[at]
@@ -150,7 +155,7 @@ class TokenEncoder(WordMemory):
     Special tokens that are read as such must not hold white space or punctuation marks.
     """
 
-    def __init__(self, vocabulary: bytes, plain: bool = False, most_words: int = 1 << 20):
+    def __init__(self, vocabulary: bytes, plain: bool = False, most_words: int = 1 << 19):
         super().__init__(most_words)
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.tokenizer.encode_special_tokens = plain
@@ -175,7 +180,7 @@ class TokenEncoder(WordMemory):
 class PieceEncoder(WordMemory):
     """A sentence-piece tokenizer that adds a space before every text; texts are given with that space."""
 
-    def __init__(self, vocabulary: bytes, most_words: int = 1 << 20):
+    def __init__(self, vocabulary: bytes, most_words: int = 1 << 19):
         super().__init__(most_words)
         self.pieces = SentencePieceProcessor(model_proto=vocabulary)
         # No token may reach over a single space; else only whole texts are encoded.
@@ -189,7 +194,7 @@ class PieceEncoder(WordMemory):
 
 
 @lru_cache(4)
-def token_encoder(vocabulary: bytes, plain: bool = False, most_words: int = 1 << 20) -> TokenEncoder:
+def token_encoder(vocabulary: bytes, plain: bool = False, most_words: int = 1 << 19) -> TokenEncoder:
     """The worker's byte-level encoder for a vocabulary."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
     return TokenEncoder(vocabulary, plain, most_words)

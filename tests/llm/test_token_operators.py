@@ -56,6 +56,16 @@ def test_words_give_the_tokens_of_whole_texts(vocabularies):
         assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == encoder.pieces.encode(texts)
 
 
+def test_new_words_are_encoded_in_small_runs(vocabularies, monkeypatch):
+    encoder, runs = tokens.TokenEncoder(vocabularies[0]), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (runs.append(len(words)), learn(words)))
+    text = " ".join(f"w{i}" for i in range(50_000))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(runs) >= 50_000 and max(runs) <= 1 << 14
+
+
 @pytest.mark.parametrize("n", [1, 511, 512, 513, 1024, 5000])
 def test_every_token_is_read_directly(n):
     draw = np.random.default_rng(n)
